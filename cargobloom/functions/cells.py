@@ -1,28 +1,45 @@
-"""Coercion of hand-typed spreadsheet cells into integers and decimals."""
+"""Coercion of hand-typed spreadsheet cells into integers and decimals.
 
-from pyspark.sql import Column
+The work is staged over three projections (strip, recognize, convert) so the
+regular expressions run once per cell: Catalyst keeps a projection separate
+when collapsing it would repeat a costly expression.
+"""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargobloom.functions.text import numeric_text
+from cargobloom.functions.text import NUMBER_PATTERN, strip_ws
 from cargobloom.schema import LINE_AMOUNT
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def integer_cell(col: Column) -> Column:
-    """Integral numbers become an int ("2026.0" -> 2026, "1e3" -> 1000).
-
-    Fractional, unreadable, blank, null or out-of-range cells give null.
-    """
-    d = numeric_text(col).try_cast("decimal(38,18)")
+def integral_value(d: Column) -> Column:
+    """An int from a decimal when it is integral and in range, else null."""
     return F.when((d == F.floor(d)) & d.between(_INT_MIN, _INT_MAX), d.cast("int"))
 
 
-def decimal_cell(col: Column) -> Column:
-    """A measure cell as decimal(18,4), rounded half up; anything unreadable is 0.
-
-    NaN, infinities, thousands separators, currency signs, hexadecimal and
-    values too large for decimal(18,4) all give 0. Negative values stay.
+def coerce_cells(
+    df: DataFrame, int_cols: Sequence[str], dec_cols: Sequence[str], suffix: str = ""
+) -> DataFrame:
+    """Adds `<col><suffix>` for each cell column: integers for `int_cols`
+    ("2026.0" -> 2026, "1e3" -> 1000; fractional or unreadable -> null) and
+    decimal(18,4) rounded half up for `dec_cols` (unreadable, NaN, infinite,
+    "1,250", hexadecimal or too large -> 0; negatives stay).
     """
-    d = numeric_text(col).try_cast(LINE_AMOUNT)
-    return F.coalesce(d, F.lit(0).cast(LINE_AMOUNT))
+    cols = list(int_cols) + list(dec_cols)
+    s = df.withColumns({f"_s_{c}": strip_ws(F.col(c)) for c in cols})
+    n = s.withColumns({
+        f"_n_{c}": F.when(F.col(f"_s_{c}").rlike(NUMBER_PATTERN), F.col(f"_s_{c}")) for c in cols
+    })
+    d = n.withColumns({f"_d_{c}": F.col(f"_n_{c}").try_cast("decimal(38,18)") for c in int_cols})
+    out = d.withColumns({
+        **{f"{c}{suffix}": integral_value(F.col(f"_d_{c}")) for c in int_cols},
+        **{f"{c}{suffix}": F.coalesce(F.col(f"_n_{c}").try_cast(LINE_AMOUNT), F.lit(0).cast(LINE_AMOUNT))
+           for c in dec_cols},
+    })
+    return out.drop(*[f"_{p}_{c}" for c in cols for p in "sn"], *[f"_d_{c}" for c in int_cols])

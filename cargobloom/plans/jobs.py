@@ -1,35 +1,41 @@
 """Packaged jobs: one function per report, taking (spark, data folder).
 
 Each reads the raw tables of the folder, normalizes the order lines and runs
-one operator with the standard settings. The order-line normalization is the
-same lazy plan everywhere, so Catalyst prunes it to the columns and rows each
-report needs.
+one operator with the standard settings (`cargobloom.plans.settings`). The
+normalization is the same lazy plan everywhere, so Catalyst prunes it to the
+columns and rows each report needs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cargobloom.operators import commercial, customers, scope as scope_ops
-from cargobloom.plans.settings import STANDARD
+from cargobloom.operators import alerts, calendar, commercial, customers, logistics, products
+from cargobloom.operators import scope as scope_ops
+from cargobloom.operators import seasonality, shipments, targets
+from cargobloom.plans.settings import STANDARD as S
+from cargobloom.plans.warehouse import normalized_lines
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources import uploads
 from cargobloom.sources.tables import Tables
+from cargobloom.sources.targets import load_targets as _load_targets
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return ol.load_order_lines(t.order_lines, t.upload_files, t.airports)
+    """Normalized order lines of the folder's raw tables (materialized once per session)."""
+    return normalized_lines(spark, folder)
 
 
 def scoped(spark: SparkSession, folder: str) -> DataFrame:
-    return scope_ops.commercial_scope(lines(spark, folder), STANDARD.scope())
+    """Lines inside the standard commercial scope."""
+    return scope_ops.commercial_scope(lines(spark, folder), S.scope())
 
 
-_Y = STANDARD.scope().current_year
+Y = S.scope().current_year
 
 
-# Sources
+# Sources and normalization
 
 def load_order_lines(spark, folder):
     return lines(spark, folder)
@@ -53,7 +59,295 @@ def airport_country(spark, folder):
     return ol.airport_country(t.order_lines, t.airports, t.country_flags)
 
 
+def shipment_ids(spark, folder):
+    return shipments.shipment_ids(lines(spark, folder))
+
+
+def shipment_summary(spark, folder):
+    return shipments.shipment_summary(lines(spark, folder))
+
+
+def shipment_count(spark, folder):
+    return shipments.shipment_count(lines(spark, folder))
+
+
+def iso_week_calendar(spark, folder):
+    return calendar.iso_week_calendar(lines(spark, folder))
+
+
+def shift_iso_week(spark, folder):
+    return calendar.shift_iso_week(lines(spark, folder))
+
+
+def dimension_values(spark, folder):
+    return calendar.dimension_values(lines(spark, folder), S.excluded)
+
+
+# Filters
+
+def week_lines(spark, folder):
+    return scope_ops.week_lines(lines(spark, folder), S.alert_year, S.alert_week)
+
+
+def ytd_lines(spark, folder):
+    return scope_ops.ytd_lines(lines(spark, folder), S.alert_year, S.alert_week)
+
+
+# Origins used by the packaged logistics filter example.
+EXAMPLE_ORIGINS = ("Finca Altavista", "El Trébol")
+
+
+def origin_customer_lines(spark, folder):
+    return scope_ops.origin_customer_lines(lines(spark, folder), EXAMPLE_ORIGINS, ())
+
+
+def exclude_markets(spark, folder):
+    return scope_ops.exclude_markets(lines(spark, folder), S.excluded)
+
+
+def commercial_scope(spark, folder):
+    return scoped(spark, folder)
+
+
+def crop_lines(spark, folder):
+    return scope_ops.crop_lines(scoped(spark, folder))
+
+
 # Commercial
 
+def yoy_kpis(spark, folder):
+    return commercial.yoy_kpis(scoped(spark, folder), Y)
+
+
+def weekly_trend(spark, folder):
+    return commercial.weekly_trend(scoped(spark, folder))
+
+
+def country_year_totals(spark, folder):
+    return commercial.country_year_totals(scoped(spark, folder), Y)
+
+
+def year_pivot(spark, folder):
+    return commercial.year_pivot(scoped(spark, folder), S.commercial_years)
+
+
 def country_status(spark, folder):
-    return commercial.country_status(scoped(spark, folder), _Y)
+    return commercial.country_status(scoped(spark, folder), Y)
+
+
+def country_panel_totals(spark, folder):
+    return commercial.country_panel_totals(scoped(spark, folder), Y)
+
+
+def customer_country_status(spark, folder):
+    return commercial.customer_country_status(scoped(spark, folder), Y)
+
+
+def growth_focus(spark, folder):
+    return commercial.growth_focus(country_status(spark, folder))
+
+
+def top_customers_per_country(spark, folder):
+    return commercial.top_customers_per_country(scoped(spark, folder), Y)
+
+
+def period_compare(spark, folder):
+    return commercial.period_compare(scoped(spark, folder), Y)
+
+
+def weekly_run_rate(spark, folder):
+    return commercial.weekly_run_rate(scoped(spark, folder), Y)
+
+
+def top_n_share(spark, folder):
+    return commercial.top_n_share(scoped(spark, folder))
+
+
+# Customers
+
+def customer_pareto(spark, folder):
+    return customers.customer_pareto(scoped(spark, folder), Y)
+
+
+def pareto_count(spark, folder):
+    return customers.pareto_count(customers.customer_pareto_detail(scoped(spark, folder), Y))
+
+
+def top_customers(spark, folder):
+    return customers.top_customers(scoped(spark, folder), Y)
+
+
+def top_movers(spark, folder):
+    return customers.top_movers(scoped(spark, folder), Y)
+
+
+def new_customer_lines(spark, folder):
+    return customers.new_customer_lines(scoped(spark, folder), Y)
+
+
+def new_customer_summary(spark, folder):
+    return customers.new_customer_summary(new_customer_lines(spark, folder))
+
+
+def new_customer_trajectory(spark, folder):
+    return customers.new_customer_trajectory(new_customer_lines(spark, folder))
+
+
+def top_member_lines(spark, folder):
+    return customers.top_member_lines(scoped(spark, folder), "customer_name", 8, Y)
+
+
+# Targets
+
+def load_targets(spark, folder):
+    return _load_targets(Tables(spark, folder).target_saves)
+
+
+def resolve_targets(spark, folder):
+    t = Tables(spark, folder)
+    return targets.resolve_targets(
+        lines(spark, folder), _load_targets(t.target_saves), t.target_presets, S.target_year, S.excluded
+    )
+
+
+def target_base(spark, folder):
+    return targets.target_base(scoped(spark, folder), Y)
+
+
+def target_attainment(spark, folder):
+    return targets.target_attainment(
+        target_base(spark, folder), resolve_targets(spark, folder), S.commercial_week, S.ytd
+    )
+
+
+def target_summary(spark, folder):
+    return targets.target_summary(target_attainment(spark, folder))
+
+
+def cumulative_pace(spark, folder):
+    return targets.cumulative_pace(
+        scoped(spark, folder), target_attainment(spark, folder), Y, S.commercial_week, S.ytd
+    )
+
+
+# Products and seasonality
+
+def product_trend(spark, folder):
+    return products.product_trend(scope_ops.crop_lines(scoped(spark, folder)), S.commercial_years, Y)
+
+
+def product_trend_summary(spark, folder):
+    return products.product_trend_summary(product_trend(spark, folder))
+
+
+def product_trend_view(spark, folder):
+    return products.product_trend_view(product_trend(spark, folder))
+
+
+def seasonality_matrix(spark, folder):
+    return seasonality.seasonality_matrix(scoped(spark, folder), Y)
+
+
+def seasonality_shift(spark, folder):
+    return seasonality.seasonality_shift(scoped(spark, folder), Y)
+
+
+def strongest_weeks(spark, folder):
+    return seasonality.strongest_weeks(scoped(spark, folder), Y)
+
+
+# Alerts
+
+def _alert_targets(spark, folder):
+    return resolve_targets(spark, folder)
+
+
+def alert_customer_decline(spark, folder):
+    return alerts.alert_customer_decline(lines(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded)
+
+
+def alert_behind_target(spark, folder):
+    return alerts.alert_behind_target(
+        lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded
+    )
+
+
+def alert_missing_week(spark, folder):
+    return alerts.alert_missing_week(lines(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded)
+
+
+def alert_new_no_repeat(spark, folder):
+    return alerts.alert_new_no_repeat(lines(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded)
+
+
+def alert_concentration(spark, folder):
+    return alerts.alert_concentration(lines(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded)
+
+
+def alert_feed(spark, folder):
+    return alerts.alert_feed(
+        lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded
+    )
+
+
+def alert_summary(spark, folder):
+    return alerts.alert_summary(alert_feed(spark, folder))
+
+
+# Logistics
+
+def _logistics_lines(spark, folder):
+    return lines(spark, folder)
+
+
+def horizon_lines(spark, folder):
+    return logistics.horizon_lines(_logistics_lines(spark, folder), S.logistics_year, S.logistics_week)
+
+
+def horizon_kpis(spark, folder):
+    return logistics.horizon_kpis(horizon_lines(spark, folder))
+
+
+def horizon_weekly_breakdown(spark, folder):
+    return logistics.horizon_weekly_breakdown(horizon_lines(spark, folder), S.logistics_year, S.logistics_week)
+
+
+def destination_breakdown(spark, folder):
+    return logistics.destination_breakdown(horizon_lines(spark, folder))
+
+
+def destination_drilldown(spark, folder):
+    h = horizon_lines(spark, folder)
+    return logistics.destination_drilldown(h.where(F.col("week_offset") == 0))
+
+
+def shipment_line_detail(spark, folder):
+    h = horizon_lines(spark, folder)
+    return logistics.shipment_line_detail(h.where(F.col("week_offset") == 0))
+
+
+def history_lines(spark, folder):
+    return logistics.history_lines(_logistics_lines(spark, folder), S.logistics_year, S.logistics_week)
+
+
+def history_kpis(spark, folder):
+    return logistics.history_kpis(history_lines(spark, folder))
+
+
+def history_drilldown(spark, folder):
+    hist = logistics.history_lines(
+        _logistics_lines(spark, folder), S.logistics_year, S.logistics_week, only_year=S.history_year
+    )
+    return logistics.history_drilldown(hist)
+
+
+def future_lines(spark, folder):
+    return logistics.future_lines(_logistics_lines(spark, folder), S.logistics_year, S.logistics_week)
+
+
+def future_kpis(spark, folder):
+    return logistics.future_kpis(future_lines(spark, folder))
+
+
+def future_drilldown(spark, folder):
+    return logistics.future_drilldown(future_lines(spark, folder))

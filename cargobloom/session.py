@@ -26,12 +26,18 @@ def build_session(app_name: str = "cargobloom", master: str | None = None, **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
-    Written reports and extracts go below it when no output folder is given.
+    Materialized tables, written reports and extracts go below it. Only a
+    local-mode session without the setting gets a fresh scratch folder; on a
+    cluster the setting is required, since a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints and outputs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cargobloom-ck-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargobloom.functions.airports import airport_code
-from cargobloom.functions.cells import decimal_cell, integer_cell
+from cargobloom.functions.cells import coerce_cells
 from cargobloom.schema import (
     DEFAULT_FLAG,
     DERIVED_COLUMNS,
@@ -28,13 +28,10 @@ _NUMERIC = ("delivery_year", "delivery_week", "total_quantity", "total_price")
 
 def coerce_order_values(order_lines: DataFrame) -> DataFrame:
     """Typed year, week, quantity and price next to the raw cells they came from."""
-    return order_lines.select(
-        "file_id",
-        *[F.col(c).alias(f"{c}_raw") for c in _NUMERIC],
-        integer_cell(F.col("delivery_year")).alias("delivery_year"),
-        integer_cell(F.col("delivery_week")).alias("delivery_week"),
-        decimal_cell(F.col("total_quantity")).alias("total_quantity"),
-        decimal_cell(F.col("total_price")).alias("total_price"),
+    raw = order_lines.select("file_id", *[F.col(c).alias(f"{c}_raw") for c in _NUMERIC])
+    typed = coerce_cells(raw, [f"{c}_raw" for c in _NUMERIC[:2]], [f"{c}_raw" for c in _NUMERIC[2:]], "_typed")
+    return typed.select(
+        "file_id", *[f"{c}_raw" for c in _NUMERIC], *[F.col(f"{c}_raw_typed").alias(c) for c in _NUMERIC]
     )
 
 
@@ -67,15 +64,15 @@ def normalize_lines(raw_lines: DataFrame, airports: DataFrame) -> DataFrame:
     raw = _with_missing(raw_lines, REQUIRED_COLUMNS + OPTIONAL_COLUMNS)
     core = {"file_id", *REQUIRED_COLUMNS, *OPTIONAL_COLUMNS, *DERIVED_COLUMNS}
     extras = [c for c in raw.columns if c not in core]
-    typed = raw.select(
+    typed = coerce_cells(raw, _NUMERIC[:2], _NUMERIC[2:], "_typed").select(
         F.col("file_id").cast("bigint").alias("file_id"),
-        integer_cell(F.col("delivery_year")).alias("delivery_year"),
-        integer_cell(F.col("delivery_week")).alias("delivery_week"),
+        F.col("delivery_year_typed").alias("delivery_year"),
+        F.col("delivery_week_typed").alias("delivery_week"),
         "customer_name",
         "supply_source_name",
         "destination",
-        decimal_cell(F.col("total_quantity")).alias("total_quantity"),
-        decimal_cell(F.col("total_price")).alias("total_price"),
+        F.col("total_quantity_typed").alias("total_quantity"),
+        F.col("total_price_typed").alias("total_price"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in OPTIONAL_COLUMNS],
         *extras,
         airport_code(F.col("destination")).alias("iata_code"),
@@ -133,17 +130,15 @@ def airport_country(order_lines: DataFrame, airports: DataFrame, country_flags:
     )
 
 
-def write_order_lines(lines: DataFrame, path: str) -> None:
+def write_order_lines(lines: DataFrame, path: str, replace_years_only: bool = True) -> None:
     """Write the normalized table as Parquet partitioned by delivery_year.
 
-    Only the years present in `lines` are replaced (dynamic partition overwrite).
-    Each task sorts its own rows by year and writes one file per year it holds,
-    so no shuffle funnels a whole year into one task.
+    With `replace_years_only`, only the years present in `lines` are replaced
+    (dynamic partition overwrite) and other years stay; otherwise the folder
+    is written whole. Each task sorts its own rows by year and writes one file
+    per year it holds, so no shuffle funnels a whole year into one task.
     """
-    (
-        lines.sortWithinPartitions("delivery_year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delivery_year")
-        .parquet(path)
-    )
+    writer = lines.sortWithinPartitions("delivery_year").write.mode("overwrite")
+    if replace_years_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("delivery_year").parquet(path)

@@ -24,19 +24,26 @@ def validate_upload_headers(upload_files: DataFrame) -> DataFrame:
 
     Cells are stripped and compared case-sensitively. A file is valid exactly
     when no required column is missing; absent optional columns are reported
-    but never invalidate a file; extra columns are counted.
+    but never invalidate a file; extra columns are counted. The stripped
+    header is its own projection so it is computed once per file.
     """
-    cells = _stripped_header(F.col("header"))
     known = F.array(*[F.lit(n) for n in REQUIRED_COLUMNS + OPTIONAL_COLUMNS])
-    missing = _not_in(REQUIRED_COLUMNS, cells)
-    extras = F.array_except(F.filter(cells, lambda c: c.isNotNull()), known)
-    return upload_files.select(
+    cells = upload_files.select(
+        "file_id", "file_name", _stripped_header(F.col("header")).alias("_cells")
+    )
+    checked = cells.select(
+        "file_id", "file_name",
+        _not_in(REQUIRED_COLUMNS, F.col("_cells")).alias("_missing"),
+        _not_in(OPTIONAL_COLUMNS, F.col("_cells")).alias("_absent"),
+        F.array_except(F.filter("_cells", lambda c: c.isNotNull()), known).alias("_extra"),
+    )
+    return checked.select(
         "file_id",
         "file_name",
-        (F.size(missing) == 0).alias("valid"),
-        F.array_join(missing, ", ").alias("missing_columns"),
-        F.array_join(_not_in(OPTIONAL_COLUMNS, cells), ", ").alias("absent_optional"),
-        F.size(extras).cast("int").alias("extra_columns"),
+        (F.size("_missing") == 0).alias("valid"),
+        F.array_join("_missing", ", ").alias("missing_columns"),
+        F.array_join("_absent", ", ").alias("absent_optional"),
+        F.size("_extra").cast("int").alias("extra_columns"),
     )
 
 
