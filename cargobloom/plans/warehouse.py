@@ -19,6 +19,9 @@ from cargobloom.session import checkpoint_root
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources.tables import Tables
 
+# (application id, folder) -> (table path, schema) of tables written in this session.
+_WRITTEN: dict = {}
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -39,9 +42,20 @@ def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
     Inputs are taken as unchanged for the life of the session; a new session
     builds a new table.
     """
-    t = Tables(spark, folder)
-    plan = ol.load_order_lines(t.order_lines, t.upload_files, t.airports)
-    path = normalized_table_path(spark, folder)
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        ol.write_order_lines(plan, path, replace_years_only=False)
-    return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _WRITTEN:
+        t = Tables(spark, folder)
+        raw = t.order_lines
+        # Normalization is regex-bound: when the scan yields fewer splits than
+        # there are task slots (a few large row groups), spread the rows
+        # round-robin first. With many input files this never triggers.
+        slots = spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < slots:
+            raw = raw.repartition(slots)
+        plan = ol.load_order_lines(raw, t.upload_files, t.airports)
+        path = normalized_table_path(spark, folder)
+        if not _exists(spark, f"{path}/_SUCCESS"):
+            ol.write_order_lines(plan, path, replace_years_only=False)
+        _WRITTEN[key] = (path, plan.schema)
+    path, schema = _WRITTEN[key]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
