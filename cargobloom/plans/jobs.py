@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from cargobloom.operators import alerts, calendar, commercial, customers, logistics, products
 from cargobloom.operators import scope as scope_ops
 from cargobloom.operators import seasonality, shipments, targets
+from cargobloom.plans import reports
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.plans.warehouse import normalized_lines
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources import uploads
 from cargobloom.sources.tables import Tables
+from cargobloom.session import checkpoint_root
+from cargobloom.sources import targets as target_store
+from cargobloom.sources.outputs import new_run_id
 from cargobloom.sources.targets import load_targets as _load_targets
 
 
@@ -351,3 +355,50 @@ def future_kpis(spark, folder):
 
 def future_drilldown(spark, folder):
     return logistics.future_drilldown(future_lines(spark, folder))
+
+
+# Jobs that write tables below the shared checkpoint folder
+
+def _root(spark, family: str) -> str:
+    return f"{checkpoint_root(spark)}/cargobloom/{family}"
+
+
+def commercial_report(spark, folder):
+    """Write every commercial report of the standard scope; (output, rows)."""
+    return reports.write_commercial_report(
+        spark, lines(spark, folder), resolve_targets(spark, folder), S.scope(), _root(spark, "commercial")
+    )
+
+
+def logistics_report(spark, folder):
+    """Write every logistics view of the standard as-of week; (output, rows)."""
+    return reports.write_logistics_report(
+        spark, _logistics_lines(spark, folder), S.logistics_year, S.logistics_week, _root(spark, "logistics")
+    )
+
+
+def export_extracts(spark, folder):
+    """Write the week, history, future and full product-trend extracts; (extract, rows, fob)."""
+    ln = lines(spark, folder)
+    extracts = {
+        "week": scope_ops.week_lines(ln, S.logistics_year, S.logistics_week),
+        "history": logistics.history_lines(ln, S.logistics_year, S.logistics_week, only_year=S.history_year),
+        "future": logistics.future_lines(ln, S.logistics_year, S.logistics_week),
+        "trend": product_trend(spark, folder),
+    }
+    return reports.export_extracts(
+        spark, extracts, _root(spark, "extracts"), f"asof={S.logistics_year}-W{S.logistics_week:02d}"
+    )
+
+
+# The target set stored by the packaged save job.
+EXAMPLE_TARGETS = (2027, [("United States", 12.0), ("Mexico", 0.0), ("Japan", -5.0), ("Peru", 500.0)])
+
+
+def save_targets(spark, folder):
+    """Copy the target log into a new log of this run, save the example set, return the stored targets."""
+    log_path = f"{_root(spark, 'targets')}/log-{new_run_id()}"
+    Tables(spark, folder).target_saves.write.parquet(log_path)
+    year, pairs = EXAMPLE_TARGETS
+    target_store.save_targets(spark, log_path, year, pairs)
+    return _load_targets(spark.read.parquet(log_path)).select("year", "country", "target_pct")

@@ -6,6 +6,7 @@ The latest usable save of a year replaces all earlier saves of that year.
 
 from __future__ import annotations
 
+import json
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,30 +66,33 @@ def invalid_targets(pairs: Iterable[tuple[str, float]]) -> list[str]:
     return bad
 
 
-def write_target_store(targets: DataFrame, path: str) -> None:
-    """Write (year, country, target_pct) rows, replacing only the years present in `targets`."""
-    (
-        targets.select("year", "country", "target_pct")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
-
-
-def save_targets(spark: SparkSession, path: str, year: int, pairs: list[tuple[str, float]]) -> None:
-    """Store one year's complete set of targets, replacing that year and keeping the others.
+def save_targets(
+    spark: SparkSession, log_path: str, year: int, pairs: list[tuple[str, float]], saved_by: str = "cargobloom"
+) -> None:
+    """Store one year's complete set of targets by appending a save to the target log.
 
     The set is validated first (every value within -100..500, countries present
     and distinct); an invalid set raises ValueError naming the offending
     countries and nothing is written. Zeros are stored like any other value.
+    The new save gets the next save_id and a saved_at after every earlier save,
+    so load_targets makes it replace that year and leaves the other years as
+    they were. The log is only appended to; no earlier save is rewritten.
     """
     bad = invalid_targets(pairs)
     if bad:
         raise ValueError(f"invalid targets for {year}: {', '.join(bad)}")
-    rows = [(int(year), c, float(p)) for c, p in pairs]
-    write_target_store(spark.createDataFrame(rows, TARGET_SCHEMA), path)
-
-
-def read_target_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("year").cast("int"), "country", "target_pct")
+    body = json.dumps({c: float(p) for c, p in pairs}, ensure_ascii=False)
+    log = spark.read.parquet(log_path)
+    new = log.agg(
+        (F.coalesce(F.max("save_id"), F.lit(0)) + 1).cast("bigint").alias("save_id"),
+        F.greatest(
+            F.current_timestamp().cast(log.schema["saved_at"].dataType),
+            F.coalesce(F.max("saved_at") + F.expr("INTERVAL 1 MICROSECOND"),
+                       F.current_timestamp().cast(log.schema["saved_at"].dataType)),
+        ).alias("saved_at"),
+        F.lit(saved_by).alias("saved_by"),
+        F.lit(int(year)).cast("int").alias("year"),
+        F.lit(body).alias("targets"),
+    ).select(*log.columns)
+    rows = new.collect()
+    spark.createDataFrame(rows, log.schema).write.mode("append").parquet(log_path)
