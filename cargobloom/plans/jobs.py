@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobloom.operators import alerts, calendar, commercial, customers, logistics, products
+from cargobloom.operators import alerts, backfill, calendar, commercial, customers, logistics, products
 from cargobloom.operators import scope as scope_ops
 from cargobloom.operators import seasonality, shipments, targets
 from cargobloom.plans import reports
@@ -21,6 +21,7 @@ from cargobloom.sources import order_lines as ol
 from cargobloom.sources import uploads
 from cargobloom.sources.tables import Tables
 from cargobloom.session import checkpoint_root
+from cargobloom.streaming import order_lines as streaming
 from cargobloom.sources import targets as target_store
 from cargobloom.sources.outputs import new_run_id
 from cargobloom.sources.targets import load_targets as _load_targets
@@ -402,3 +403,22 @@ def save_targets(spark, folder):
     year, pairs = EXAMPLE_TARGETS
     target_store.save_targets(spark, log_path, year, pairs)
     return _load_targets(spark.read.parquet(log_path)).select("year", "country", "target_pct")
+
+
+def alert_backfill(spark, folder):
+    """Alert counts per category for every as-of week 1..52 of the alert year."""
+    return backfill.alert_backfill(lines(spark, folder), _alert_targets(spark, folder), S.alert_year, 52, S.excluded)
+
+
+def stream_order_lines(spark, folder):
+    """Ingest the folder's upload and line files as streams, then return the current lines."""
+    t = Tables(spark, folder)
+    run = f"{_root(spark, 'stream')}/run-{new_run_id()}"
+    paths = streaming.StreamPaths(
+        lines_source=folder, uploads_source=folder, sink=f"{run}/sink", checkpoint=f"{run}/checkpoint",
+        lines_glob="order_lines.parquet", uploads_glob="upload_files.parquet",
+    )
+    streaming.run_until_caught_up(streaming.start_ingestion(
+        spark, paths, t.order_lines.schema, t.upload_files.schema, t.airports
+    ))
+    return streaming.current_lines(spark, paths)
