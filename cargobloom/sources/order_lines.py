@@ -58,8 +58,10 @@ def shipment_id(customer: Column, year: Column, week: Column, origin: Column, ia
 def normalize_lines(raw_lines: DataFrame, airports: DataFrame) -> DataFrame:
     """Coerce, fill and enrich raw lines (no file selection).
 
-    The airport table is broadcast: its key is a unique three-letter code, so
-    it can never exceed 26^3 = 17,576 rows.
+    The airport lookup is a left equi-join on the unique airport code. The
+    planner broadcasts the airport table when its measured size is under the
+    broadcast threshold (a dimension table always is) and falls back to a
+    shuffle join otherwise; no hint forces it.
     """
     raw = _with_missing(raw_lines, REQUIRED_COLUMNS + OPTIONAL_COLUMNS)
     core = {"file_id", *REQUIRED_COLUMNS, *OPTIONAL_COLUMNS, *DERIVED_COLUMNS}
@@ -77,7 +79,7 @@ def normalize_lines(raw_lines: DataFrame, airports: DataFrame) -> DataFrame:
         *extras,
         airport_code(F.col("destination")).alias("iata_code"),
     )
-    dim = F.broadcast(airports.select("iata_code", F.col("country").alias("_country")))
+    dim = airports.select("iata_code", F.col("country").alias("_country"))
     return (
         typed.join(dim, "iata_code", "left")
         .withColumn("country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY)))
@@ -120,8 +122,8 @@ def airport_country(order_lines: DataFrame, airports: DataFrame, country_flags:
     """Airport code, country and flag of every distinct destination (null is one value)."""
     dests = order_lines.select("destination").distinct()
     coded = dests.withColumn("iata_code", airport_code(F.col("destination")))
-    dim = F.broadcast(airports.select("iata_code", F.col("country").alias("_country")))
-    flags = F.broadcast(country_flags.select(F.col("country").alias("_fc"), F.col("flag").alias("_flag")))
+    dim = airports.select("iata_code", F.col("country").alias("_country"))
+    flags = country_flags.select(F.col("country").alias("_fc"), F.col("flag").alias("_flag"))
     with_country = coded.join(dim, "iata_code", "left").withColumn(
         "country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY))
     )
