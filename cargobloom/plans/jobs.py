@@ -23,7 +23,7 @@ from cargobloom.sources.tables import Tables
 from cargobloom.session import checkpoint_root
 from cargobloom.streaming import order_lines as streaming
 from cargobloom.sources import targets as target_store
-from cargobloom.sources.outputs import new_run_id
+from cargobloom.sources.outputs import new_run_id, read_output
 from cargobloom.sources.targets import load_targets as _load_targets
 
 
@@ -54,6 +54,12 @@ def coerce_order_values(spark, folder):
     return ol.coerce_order_values(Tables(spark, folder).order_lines)
 
 
+def quarantined_order_lines(spark, folder):
+    """Raw lines of uploads that miss a required column, with the missing column names."""
+    t = Tables(spark, folder)
+    return ol.quarantined_lines(t.order_lines, t.upload_files)
+
+
 def dataset_profile(spark, folder):
     t = Tables(spark, folder)
     return uploads.dataset_profile(t.order_lines, t.upload_files)
@@ -290,13 +296,20 @@ def alert_concentration(spark, folder):
 
 
 def alert_feed(spark, folder):
-    return alerts.alert_feed(
-        lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded
+    """Run the five detectors for the standard as-of week, write the feed and its summary as
+    tables, and return the written feed."""
+    root = _root(spark, "alerts")
+    reports.write_alert_feed(
+        spark, lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, root
     )
+    return read_output(spark, root, "alert_feed", f"asof={S.alert_year}-W{S.alert_week:02d}")
 
 
 def alert_summary(spark, folder):
-    return alerts.alert_summary(alert_feed(spark, folder))
+    feed = alerts.alert_feed(
+        lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, excluded=S.excluded
+    )
+    return alerts.alert_summary(feed)
 
 
 # Logistics

@@ -114,10 +114,11 @@ def write_logistics_report(spark: SparkSession, lines: DataFrame, year: int, wee
 
 
 def write_alert_feed(
-    spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, year: int, week: int, root: str
+    spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, year: int, week: int, root: str,
+    excluded=DEFAULT_EXCLUDED_MARKETS,
 ) -> DataFrame:
     """Write the alert feed and its summary for one as-of week; returns (output, rows)."""
-    feed = alerts.alert_feed(lines, resolved_targets, year, week)
+    feed = alerts.alert_feed(lines, resolved_targets, year, week, excluded=excluded)
     return write_outputs(
         spark, {"alert_feed": feed, "alert_summary": alerts.alert_summary(feed)}, root,
         f"asof={year}-W{week:02d}",
@@ -139,7 +140,7 @@ def export_extracts(
         row = back.agg(
             F.lit(name).alias("extract"),
             F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.coalesce(F.sum(F.col(money).cast("decimal(18,4)")), F.lit(0)).cast("decimal(28,4)").alias("fob"),
+            F.coalesce(F.sum(money), F.lit(0)).cast("decimal(28,4)").alias("fob"),
         )
         out = row if out is None else out.unionByName(row)
     return out

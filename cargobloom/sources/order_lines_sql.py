@@ -124,3 +124,9 @@ SELECT c.destination, c.iata_code, COALESCE(a.country, 'Unknown') AS country,
 FROM c LEFT JOIN airports a ON a.iata_code = c.iata_code
 LEFT JOIN country_flags f ON f.country = COALESCE(a.country, 'Unknown')
 """
+
+QUARANTINED_ORDER_LINES_SQL = f"""
+WITH {UPLOAD_CHECK_CTES}
+SELECT o.*, array_to_string(h.missing, ', ') AS missing_columns
+FROM order_lines o JOIN header_check h USING (file_id) WHERE len(h.missing) > 0
+"""
