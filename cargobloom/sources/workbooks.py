@@ -1,0 +1,130 @@
+"""Reading uploaded workbooks (.xlsx) in bulk: one task per file, first sheet, first row as header.
+
+`spark.read.format("binaryFile")` lists and loads the files; `mapInPandas`
+turns each workbook into text cells with a small reader of the sheet XML
+(shared and inline strings, numbers, booleans, sparse cells). A workbook
+cannot be split, so the job scales with the number of files; each file is
+bounded by the sheet format's row limit.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+import zlib
+from typing import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cargobloom.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+# Columns kept from a sheet besides the required and optional ones.
+PASSTHROUGH_COLUMNS = ("awb_number", "notes")
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + ord(ch) - 64
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def read_first_sheet(content: bytes) -> tuple[str, list[list[str | None]]]:
+    """(sheet name, rows of cell text) of a workbook's first sheet; empty cells are None."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        sheet = book.find("m:sheets/m:sheet", _NS)
+        name, rid = sheet.get("name"), sheet.get(_REL)
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels if r.get("Id") == rid)
+        target = target.lstrip("/")
+        path = target if target.startswith("xl/") else f"xl/{target}"
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+        rows: list[list[str | None]] = []
+        for row in ElementTree.fromstring(z.read(path)).iterfind("m:sheetData/m:row", _NS):
+            index = int(row.get("r")) - 1 if row.get("r") else len(rows)
+            while len(rows) < index:
+                rows.append([])
+            cells: list[str | None] = []
+            for c in row.findall("m:c", _NS):
+                col = _column_index(_CELL_REF.match(c.get("r")).group(1)) if c.get("r") else len(cells)
+                kind, v = c.get("t", "n"), c.find("m:v", _NS)
+                if kind == "s":
+                    value = shared[int(v.text)] if v is not None else None
+                elif kind == "inlineStr":
+                    is_ = c.find("m:is", _NS)
+                    value = _text(is_) if is_ is not None else None
+                elif kind == "b":
+                    value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
+                else:
+                    value = v.text if v is not None else None
+                cells.extend([None] * (col - len(cells)))
+                cells.append(value)
+            rows.append(cells)
+    return name, rows
+
+
+def read_workbooks(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Raw lines of every .xlsx below `path`, with the file and its header on each line.
+
+    Output: file_id (from the file path), file_name, uploaded_at (file time),
+    sheet_name, header (first-row cells as typed), row_number, then one text
+    column per known column name (found by stripped header cell, exact case).
+    """
+    known = list(REQUIRED_COLUMNS) + list(OPTIONAL_COLUMNS) + list(PASSTHROUGH_COLUMNS) + list(extra_columns)
+    schema = ("file_id bigint, file_name string, uploaded_at timestamp, sheet_name string, "
+              "header array<string>, row_number int, " + ", ".join(f"`{c}` string" for c in known))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for p, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
+                sheet, rows = read_first_sheet(bytes(content))
+                header = [("" if h is None else h) for h in (rows[0] if rows else [])]
+                where = {}
+                for i, h in enumerate(header):
+                    where.setdefault(h.strip(), i)
+                fid = zlib.crc32(p.encode()) | (len(p) << 32)
+                for n, row in enumerate(rows[1:], start=2):
+                    if not any(v not in (None, "") for v in row):
+                        continue
+                    rec = {"file_id": fid, "file_name": p.rsplit("/", 1)[-1], "uploaded_at": mtime,
+                           "sheet_name": sheet, "header": header, "row_number": n}
+                    for c in known:
+                        i = where.get(c)
+                        rec[c] = row[i] if i is not None and i < len(row) else None
+                    out.append(rec)
+            yield pd.DataFrame(out, columns=["file_id", "file_name", "uploaded_at", "sheet_name", "header",
+                                             "row_number", *known])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option(
+        "recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", "content").mapInPandas(parse, schema)
+
+
+def workbook_uploads(raw: DataFrame) -> DataFrame:
+    """One upload row per workbook, in the layout of the upload table."""
+    return raw.groupBy("file_id").agg(
+        F.first("file_name").alias("file_name"), F.first("uploaded_at").alias("uploaded_at"),
+        F.lit(None).cast("string").alias("uploaded_by"), F.first("sheet_name").alias("sheet_name"),
+        F.first("header").alias("header"),
+    )
+
+
+def workbook_lines(raw: DataFrame) -> DataFrame:
+    """The workbook lines in the layout of the order-line table."""
+    return raw.drop("file_name", "uploaded_at", "sheet_name", "header", "row_number")

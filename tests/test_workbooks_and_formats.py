@@ -1,0 +1,75 @@
+"""Workbook reading and report formatting."""
+
+import os
+import tempfile
+import zipfile
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from cargobloom.functions.formatting import format_report
+from cargobloom.sources.order_lines import load_order_lines
+from cargobloom.sources.workbooks import read_workbooks, workbook_lines, workbook_uploads
+from tests.builders import airports
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def _xlsx(path, rows, sheet="Pedidos"):
+    """Write a minimal workbook; strings go to the shared table, numbers stay numbers (made-up data)."""
+    shared, xml_rows = [], []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, v in enumerate(row):
+            if v is None:
+                continue
+            ref = f"{chr(65 + c)}{r}"
+            if isinstance(v, str):
+                shared.append(v)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
+            else:
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+        xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_R}"><sheets>'
+                   f'<sheet name="{sheet}" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">' + "".join(
+            f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(xml_rows)}'
+                   f"</sheetData></worksheet>")
+
+
+def test_workbooks_become_order_lines(spark):
+    folder = tempfile.mkdtemp(prefix="books-")
+    header = ["delivery_year", "delivery_week", " customer_name ", "supply_source_name", "destination",
+              "total_quantity", "total_price", "crop_name", "awb_number"]
+    _xlsx(os.path.join(folder, "a.xlsx"), [header, [2026, 5, "Acme", "Farm", "City (AAA)", 100, 12.5, "Rose", None],
+                                           [None] * 9, ["2026.0", "wk6", "Beta", "Farm", "BBB", "1,200", None, None,
+                                                         "123-1"]])
+    _xlsx(os.path.join(folder, "b.xlsx"), [header[:4] + header[5:], [2026, 7, "Gamma", "Farm", 1, 2, "Rose", None]])
+    raw = read_workbooks(spark, folder)
+    rows = raw.orderBy("file_name", "row_number").collect()
+    assert [(r.file_name, r.row_number, r.customer_name) for r in rows] == [
+        ("a.xlsx", 2, "Acme"), ("a.xlsx", 4, "Beta"), ("b.xlsx", 2, "Gamma")]
+    assert rows[0].sheet_name == "Pedidos" and rows[0].total_price == "12.5" and rows[1].awb_number == "123-1"
+    assert rows[2].destination is None
+    lines = load_order_lines(workbook_lines(raw), workbook_uploads(raw), airports(spark)).collect()
+    # b.xlsx lacks destination, so only a.xlsx lines load.
+    assert sorted((r.customer_name, r.delivery_week, r.total_price, r.country) for r in lines) == [
+        ("Acme", 5, Decimal("12.5"), "Aland"), ("Beta", None, Decimal("0"), "Bland")]
+
+
+def test_report_formats(spark):
+    df = spark.createDataFrame(
+        [(Decimal("1234.5"), 12.345, None, Decimal("-99.6"), 5, Decimal("1234.9"))],
+        "fob decimal(28,4), pct double, missing double, diff decimal(28,4), delivery_week int, units decimal(28,4)")
+    r = format_report(df, {"fob": "money", "pct": "pct", "missing": "pct", "diff": "delta",
+                           "delivery_week": "week", "units": "count"}).first().asDict()
+    assert r == {"Fob": "$ 1,234", "Pct": "+12.3%", "Missing": "—", "Diff": "▼ $ 100", "Delivery Week": "W5",
+                 "Units": "1,234"}
+    money2 = format_report(df.select("fob"), {"fob": "money2"}, title_headers=False).first().fob
+    assert money2 == "$ 1,234.50"
