@@ -146,8 +146,9 @@ def alert_new_no_repeat(
     Fires when the YTD lines span one week, at least max(1, W - window) and
     at most W - quiet_weeks.
     """
-    earlier = lines.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull()).select(
-        "customer_name"
+    earlier = (
+        lines.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull())
+        .select("customer_name").distinct()
     )
     per = (
         lines.where(market_filter(excluded) & _ytd(lines, (year,), week) & F.col("customer_name").isNotNull())

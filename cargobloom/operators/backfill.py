@@ -89,7 +89,10 @@ def _missing_week(lines, year, weeks_last, excluded=()):
 
 
 def _new_no_repeat(lines, year, weeks_last, weeks_window=8, quiet_weeks=2, excluded=()):
-    earlier = lines.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull()).select("customer_name")
+    earlier = (
+        lines.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull())
+        .select("customer_name").distinct()
+    )
     weeks = (
         lines.where(market_filter(excluded) & (F.col("delivery_year") == year)
                     & F.col("delivery_week").isNotNull() & F.col("customer_name").isNotNull())
