@@ -246,3 +246,76 @@ UNION ALL SELECT 'week', country, delivery_year, delivery_week, NULL, NULL, {_ME
   GROUP BY country, delivery_year, delivery_week
 UNION ALL SELECT 'shipment', country, delivery_year, delivery_week, shipment_id, any_value(iata_code), {_MEASURES} FROM fut
   GROUP BY country, delivery_year, delivery_week, shipment_id""", _FUT)
+
+# Alert counts for every as-of week: each detector written once with the as-of week W as a column.
+
+_WEEKS = "ws AS (SELECT CAST(range AS INTEGER) AS W FROM range(1, 53))"
+
+_BF = f"""bf1 AS (
+  SELECT W, COUNT(*) AS alerts, COUNT(*) FILTER (WHERE (cur - prev) * 100 <= -50 * prev) AS critical FROM (
+    SELECT *, row_number() OVER (PARTITION BY W ORDER BY cur DESC, customer_name) AS r FROM (
+      SELECT W, customer_name,
+        COALESCE(SUM(total_price) FILTER (WHERE delivery_year = {AY}), 0) AS cur,
+        COALESCE(SUM(total_price) FILTER (WHERE delivery_year = {AY - 1}), 0) AS prev,
+        COUNT(*) FILTER (WHERE delivery_year = {AY}) AS n_cur
+      FROM det JOIN ws ON delivery_week <= W
+      WHERE customer_name IS NOT NULL AND delivery_year IN ({AY}, {AY - 1})
+      GROUP BY W, customer_name) WHERE n_cur > 0)
+  WHERE r <= 20 AND prev > 0 AND (cur - prev) * 100 <= -20 * prev GROUP BY W),
+bf2 AS (
+  SELECT W, COUNT(*) AS alerts, COUNT(*) FILTER (WHERE ratio < 0.7) AS critical FROM (
+    SELECT ws.W, r.country, CAST(COALESCE(c.fob, 0) AS DOUBLE) / (CAST(p.prev_full AS DOUBLE)
+             * (1 + r.target_pct / 100) * ws.W / 52.0) AS ratio,
+           CAST(p.prev_full AS DOUBLE) * (1 + r.target_pct / 100) * ws.W / 52.0 AS req
+    FROM resolved r CROSS JOIN ws
+    JOIN (SELECT country, SUM(total_price) AS prev_full FROM det WHERE delivery_year = {AY - 1} GROUP BY 1) p
+      USING (country)
+    LEFT JOIN (SELECT ws.W, country, SUM(total_price) AS fob FROM det JOIN ws ON delivery_week <= ws.W
+               WHERE delivery_year = {AY} GROUP BY 1, 2) c ON c.W = ws.W AND c.country = r.country
+    WHERE r.target_pct <> 0 AND p.prev_full > 0
+      AND EXISTS (SELECT 1 FROM lines WHERE delivery_year = {AY} AND delivery_week <= ws.W))
+  WHERE req > 0 AND ratio < 0.9 GROUP BY W),
+bf3 AS (
+  SELECT W, COUNT(*) AS alerts, 0 AS critical FROM (
+    SELECT delivery_week AS W, country FROM det WHERE delivery_year IN ({AY}, {AY - 1}, {AY - 2})
+      AND delivery_week BETWEEN 1 AND 52
+    GROUP BY delivery_week, country
+    HAVING COUNT(*) FILTER (WHERE delivery_year = {AY}) = 0
+       AND (COALESCE(SUM(total_price) FILTER (WHERE delivery_year = {AY - 1}), 0) > 0
+            OR COALESCE(SUM(total_price) FILTER (WHERE delivery_year = {AY - 2}), 0) > 0))
+  GROUP BY W),
+bf4 AS (
+  SELECT W, COUNT(*) AS alerts, 0 AS critical FROM (
+    SELECT W, customer_name, min(delivery_week) AS f, max(delivery_week) AS l
+    FROM det d JOIN ws ON delivery_week <= W
+    WHERE customer_name IS NOT NULL AND delivery_year = {AY}
+      AND NOT EXISTS (SELECT 1 FROM lines o WHERE o.customer_name = d.customer_name AND o.delivery_year < {AY})
+    GROUP BY W, customer_name)
+  WHERE f = l AND f >= greatest(1, W - 8) AND W - l >= 2 GROUP BY W),
+bfy AS (
+  SELECT W, delivery_year, SUM(total_price) AS total FROM det JOIN ws ON delivery_week <= W
+  WHERE delivery_year IN ({AY}, {AY - 1}) GROUP BY 1, 2),
+bfc AS (
+  SELECT W, delivery_year, SUM(fob) AS top_fob FROM (
+    SELECT *, row_number() OVER (PARTITION BY W, delivery_year ORDER BY fob DESC, customer_name) AS r FROM (
+      SELECT W, delivery_year, customer_name, SUM(total_price) AS fob FROM det JOIN ws ON delivery_week <= W
+      WHERE delivery_year IN ({AY}, {AY - 1}) AND customer_name IS NOT NULL GROUP BY 1, 2, 3))
+  WHERE r <= 5 GROUP BY 1, 2),
+bfs AS (
+  SELECT y.W, y.delivery_year, CAST(COALESCE(c.top_fob, 0) AS DOUBLE) / CAST(y.total AS DOUBLE) * 100 AS share
+  FROM bfy y LEFT JOIN bfc c USING (W, delivery_year) WHERE y.total > 0),
+bf5 AS (
+  SELECT a.W, COUNT(*) AS alerts, 0 AS critical FROM bfs a JOIN bfs b ON a.W = b.W
+  WHERE a.delivery_year = {AY} AND b.delivery_year = {AY - 1} AND a.share - b.share >= 5 GROUP BY a.W)"""
+
+ALERT_BACKFILL_SQL = _q(f"""
+SELECT ws.W AS as_of_week, c.category, CAST(COALESCE(n.alerts, 0) AS BIGINT) AS alerts,
+       CAST(COALESCE(n.critical, 0) AS BIGINT) AS critical
+FROM ws CROSS JOIN (SELECT unnest(['customer_decline', 'behind_target', 'missing_week', 'new_no_repeat',
+                                   'concentration']) AS category) c
+LEFT JOIN (SELECT W, 'customer_decline' AS category, alerts, critical FROM bf1
+           UNION ALL SELECT W, 'behind_target', alerts, critical FROM bf2
+           UNION ALL SELECT W, 'missing_week', alerts, critical FROM bf3
+           UNION ALL SELECT W, 'new_no_repeat', alerts, critical FROM bf4
+           UNION ALL SELECT W, 'concentration', alerts, critical FROM bf5) n
+  ON n.W = ws.W AND n.category = c.category""", _DET, LOAD_TARGETS_CTE, RESOLVED_CTE, _WEEKS, _BF)
