@@ -144,3 +144,55 @@ def write_order_lines(lines: DataFrame, path: str, replace_years_only: bool = Tr
     if replace_years_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("delivery_year").parquet(path)
+
+
+class MissingColumnsError(ValueError):
+    """Raised when an order-line snapshot lacks required columns; names all of them."""
+
+
+def conform_schema(raw: DataFrame) -> DataFrame:
+    """Strip white space from column names, check the required columns and add absent optional ones.
+
+    Raises MissingColumnsError naming every missing required column, in the
+    standard order. Absent optional columns are added as null (normalization
+    reads them as the empty string). Other columns pass through.
+    """
+    renamed = raw.toDF(*[c.strip() for c in raw.columns])
+    missing = [c for c in REQUIRED_COLUMNS if c not in renamed.columns]
+    if missing:
+        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+    return _with_missing(renamed, OPTIONAL_COLUMNS)
+
+
+def read_order_line_snapshot(spark, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a folder of order-line files (parquet, csv with a header row, or json) as text cells.
+
+    Every column is read as a string so that coercion sees the cells as typed.
+    A snapshot without file ids is treated as one upload (file_id 0).
+    """
+    reader = spark.read
+    if fmt == "csv":
+        raw = reader.option("header", "true").option("inferSchema", "false").csv(path)
+    elif fmt == "json":
+        raw = reader.option("primitivesAsString", "true").json(path)
+    else:
+        raw = reader.parquet(path)
+    raw = conform_schema(raw)
+    cols = [F.col(c).cast("string").alias(c) if c != "file_id" else F.col(c) for c in raw.columns]
+    out = raw.select(*cols)
+    if "file_id" not in out.columns:
+        out = out.withColumn("file_id", F.lit(0).cast("bigint"))
+    return out
+
+
+def load_order_line_snapshot(spark, path: str, airports: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Read and normalize one snapshot folder whose files all count (no upload log)."""
+    return normalize_lines(read_order_line_snapshot(spark, path, fmt), airports)
+
+
+def with_flag(lines: DataFrame, country_flags: DataFrame) -> DataFrame:
+    """Adds each line's country flag; countries without one get the default glyph."""
+    flags = country_flags.select(F.col("country").alias("_fc"), F.col("flag").alias("_flag"))
+    return lines.join(flags, F.col("country") == F.col("_fc"), "left").select(
+        *lines.columns, F.coalesce("_flag", F.lit(DEFAULT_FLAG)).alias("flag")
+    )
