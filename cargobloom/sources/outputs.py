@@ -39,17 +39,25 @@ def output_path(root: str, output: str, scope: str, run_id: str) -> str:
 
 
 def write_outputs(
-    spark: SparkSession, outputs: dict[str, DataFrame], root: str, scope: str, fmt: str = "parquet"
+    spark: SparkSession, outputs: dict[str, DataFrame], root: str, scope: str, fmt: str = "parquet",
+    partition_by: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Write every output of one run and commit them; returns (output, rows) per output.
 
-    Row counts are read back from the written files.
+    `partition_by` names partition columns per output; each task then writes
+    one file per partition value it holds, with no extra shuffle. Row counts
+    are read back from the written files.
     """
     run_id = new_run_id()
     log = []
+    partition_by = partition_by or {}
     for name, df in outputs.items():
         path = output_path(root, name, scope, run_id)
-        df.write.format(fmt).options(**_options(fmt)).save(path)
+        parts = partition_by.get(name, [])
+        writer = (df.sortWithinPartitions(*parts) if parts else df).write.format(fmt).options(**_options(fmt))
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.save(path)
         rows = spark.read.format(fmt).options(**_options(fmt)).load(path).count()
         log.append((name, scope, run_id, rows))
     spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(

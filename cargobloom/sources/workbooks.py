@@ -89,9 +89,11 @@ def read_workbooks(spark: SparkSession, path: str, extra_columns: Sequence[str]
     schema = ("file_id bigint, file_name string, uploaded_at timestamp, sheet_name string, "
               "header array<string>, row_number int, " + ", ".join(f"`{c}` string" for c in known))
 
+    columns = ["file_id", "file_name", "uploaded_at", "sheet_name", "header", "row_number", *known]
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One output frame per workbook, so a task holds at most one parsed sheet at a time.
         for batch in batches:
-            out = []
             for p, mtime, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
                 sheet, rows = read_first_sheet(bytes(content))
                 header = [("" if h is None else h) for h in (rows[0] if rows else [])]
@@ -99,17 +101,18 @@ def read_workbooks(spark: SparkSession, path: str, extra_columns: Sequence[str]
                 for i, h in enumerate(header):
                     where.setdefault(h.strip(), i)
                 fid = zlib.crc32(p.encode()) | (len(p) << 32)
+                name = p.rsplit("/", 1)[-1]
+                out = []
                 for n, row in enumerate(rows[1:], start=2):
                     if not any(v not in (None, "") for v in row):
                         continue
-                    rec = {"file_id": fid, "file_name": p.rsplit("/", 1)[-1], "uploaded_at": mtime,
+                    rec = {"file_id": fid, "file_name": name, "uploaded_at": mtime,
                            "sheet_name": sheet, "header": header, "row_number": n}
                     for c in known:
                         i = where.get(c)
                         rec[c] = row[i] if i is not None and i < len(row) else None
                     out.append(rec)
-            yield pd.DataFrame(out, columns=["file_id", "file_name", "uploaded_at", "sheet_name", "header",
-                                             "row_number", *known])
+                yield pd.DataFrame(out, columns=columns)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option(
         "recursiveFileLookup", "true").load(path)

@@ -69,3 +69,17 @@ def test_scope_key_is_stable():
     s = Scope(years=(2024, 2025, 2026), week=40, customers=("b", "a"))
     assert reports.commercial_scope_key(s) == reports.commercial_scope_key(
         Scope(years=(2026, 2025, 2024), week=40, customers=("a", "b")))
+
+
+def test_ingest_job_writes_lines_by_year(spark, small_folder):
+    from cargobloom.plans.ingest import ingest_uploads, ingested_lines
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    out = {r.output: r.rows for r in ingest_uploads(spark, small_folder, root).collect()}
+    expected = jobs.load_order_lines(spark, small_folder)
+    assert out["order_lines"] == expected.count()
+    back = ingested_lines(spark, root)
+    assert back.select(*expected.columns).exceptAll(expected).count() == 0
+    files = back.where("delivery_year = 2026").inputFiles()
+    assert files and all("/delivery_year=2026/" in f for f in files)
+    assert out["profile"] == jobs.dataset_profile(spark, small_folder).count()
