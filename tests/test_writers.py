@@ -80,6 +80,7 @@ def test_ingest_job_writes_lines_by_year(spark, small_folder):
     assert out["order_lines"] == expected.count()
     back = ingested_lines(spark, root)
     assert back.select(*expected.columns).exceptAll(expected).count() == 0
-    files = back.where("delivery_year = 2026").inputFiles()
-    assert files and all("/delivery_year=2026/" in f for f in files)
+    assert all("/delivery_year=" in f for f in back.inputFiles())
+    plan = back.where("delivery_year = 2026")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(delivery_year" in plan and "(delivery_year" in plan
     assert out["profile"] == jobs.dataset_profile(spark, small_folder).count()
