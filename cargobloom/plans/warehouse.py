@@ -12,6 +12,7 @@ the raw workbook text.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from cargobloom.sources.tables import Tables
 
 # (application id, folder) -> (table path, schema) of tables written in this session.
 _WRITTEN: dict = {}
+_LOCK = threading.Lock()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,19 +45,25 @@ def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
     builds a new table.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _WRITTEN:
-        t = Tables(spark, folder)
-        raw = t.order_lines
-        # Normalization is regex-bound: when the scan yields fewer splits than
-        # there are task slots (a few large row groups), spread the rows
-        # round-robin first. With many input files this never triggers.
-        slots = spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() < slots:
-            raw = raw.repartition(slots)
-        plan = ol.load_order_lines(raw, t.upload_files, t.airports)
-        path = normalized_table_path(spark, folder)
-        if not _exists(spark, f"{path}/_SUCCESS"):
-            ol.write_order_lines(plan, path, replace_years_only=False)
-        _WRITTEN[key] = (path, plan.schema)
+    with _LOCK:
+        if key not in _WRITTEN:
+            _WRITTEN[key] = _materialize(spark, folder)
     path, schema = _WRITTEN[key]
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _materialize(spark: SparkSession, folder: str):
+    """Write the normalized lines of `folder` (unless this session already did) -> (path, schema)."""
+    t = Tables(spark, folder)
+    raw = t.order_lines
+    # Normalization is regex-bound: when the scan yields fewer splits than
+    # there are task slots (a few large row groups), spread the rows
+    # round-robin first. With many input files this never triggers.
+    slots = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < slots:
+        raw = raw.repartition(slots)
+    plan = ol.load_order_lines(raw, t.upload_files, t.airports)
+    path = normalized_table_path(spark, folder)
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        ol.write_order_lines(plan, path, replace_years_only=False)
+    return path, plan.schema
