@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cargobloom.operators import alerts, commercial, customers, logistics, products, seasonality, targets
 from cargobloom.operators.scope import Scope, commercial_scope, crop_lines
 from cargobloom.schema import DEFAULT_EXCLUDED_MARKETS
+from cargobloom.session import checkpoint_root
 from cargobloom.sources.outputs import read_output, write_outputs
 
 
@@ -117,8 +118,13 @@ def write_alert_feed(
     spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, year: int, week: int, root: str,
     excluded=DEFAULT_EXCLUDED_MARKETS,
 ) -> DataFrame:
-    """Write the alert feed and its summary for one as-of week; returns (output, rows)."""
-    feed = alerts.alert_feed(lines, resolved_targets, year, week, excluded=excluded)
+    """Write the alert feed and its summary for one as-of week; returns (output, rows).
+
+    The feed (one row per alert, so small) is checkpointed once and both
+    tables are written from it, so the detectors run once.
+    """
+    checkpoint_root(spark)
+    feed = alerts.alert_feed(lines, resolved_targets, year, week, excluded=excluded).checkpoint(eager=True)
     return write_outputs(
         spark, {"alert_feed": feed, "alert_summary": alerts.alert_summary(feed)}, root,
         f"asof={year}-W{week:02d}",
