@@ -258,3 +258,33 @@ def test_country_status_ships_count_distinct_ids(spark):
             line(customer="b", year=2025, week=5)]
     r = commercial.country_status(lines(spark, rows), 2026).first()
     assert (r.ships_cur, r.ships_prev, r.status) == (2, 1, "Strong growth")
+
+
+def test_full_year_scope_counts_every_week(spark):
+    rows = [line(customer="a", year=2026, week=w, price=10) for w in (None, 0, 30, 53)]
+    rows += [line(customer="a", year=2025, week=5, price=100)]
+    df = lines(spark, rows)
+    ytd = commercial_scope(df, Scope(years=(2025, 2026), week=26))
+    full = commercial_scope(df, Scope(years=(2025, 2026), week=26, ytd=False))
+    assert ytd.where("delivery_year = 2026").count() == 1
+    assert full.where("delivery_year = 2026").count() == 4
+    tg = spark.createDataFrame([("Aland", 10.0)], "country string, target_pct double")
+    att = targets.target_attainment(targets.target_base(full, 2026), tg, 26, ytd=False)
+    r = att.first()
+    assert abs(r.target_fob - 110.0) < 1e-9 and r.on_track is False
+    pace = targets.cumulative_pace(full, att, 2026, 26, ytd=False).orderBy("delivery_week").collect()
+    assert [p.delivery_week for p in pace] == list(range(1, 54))
+    assert abs(pace[51].pace_fob - 110.0) < 1e-9 and pace[52].pace_fob is None
+    assert pace[29].fob == 10 and pace[29].cum_fob == 10 and pace[52].cum_fob == 20
+
+
+def test_pareto_with_ties_and_a_dominant_customer(spark):
+    # Invented: one customer with a third of the value, many customers tied at the same value.
+    rows = [line(customer="big", price=3000)] + [line(customer=f"t{i:04d}", price=1) for i in range(3000)]
+    detail = customers.customer_pareto_detail(lines(spark, rows), 2026, buckets=8)
+    got = detail.orderBy("rank").collect()
+    assert got[0].customer_name == "big" and got[0].rank == 1
+    assert [r.customer_name for r in got[1:]] == [f"t{i:04d}" for i in range(3000)]
+    assert [r.running_fob for r in got[:3]] == [3000, 3001, 3002]
+    # 3000 + 1800 tied customers reach exactly 80% of 6000; the count adds one.
+    assert customers.pareto_count(detail).first().customers_to_cutoff == 1802
