@@ -21,7 +21,7 @@ from cargobloom.schema import DEFAULT_EXCLUDED_MARKETS
 Markets = Sequence[str]
 
 
-def _ytd(lines: DataFrame, years: Sequence[int], week: int) -> Column:
+def _ytd(years: Sequence[int], week: int) -> Column:
     return F.col("delivery_year").isin(list(years)) & (F.col("delivery_week") <= week)
 
 
@@ -39,7 +39,7 @@ def alert_customer_decline(
     buying never alerts.
     """
     per = (
-        lines.where(market_filter(excluded) & _ytd(lines, (year, year - 1), week)
+        lines.where(market_filter(excluded) & _ytd((year, year - 1), week)
                     & F.col("customer_name").isNotNull())
         .groupBy("customer_name")
         .agg(
@@ -72,7 +72,7 @@ def alert_behind_target(
     The target grows the full prior year (every week) by the percentage and is
     prorated by week/52. Nothing fires when no market has YTD lines at all.
     """
-    has_ytd = lines.where(_ytd(lines, (year,), week)).exists()
+    has_ytd = lines.where(_ytd((year,), week)).exists()
     per = (
         lines.where(market_filter(excluded) & F.col("delivery_year").isin(year, year - 1))
         .groupBy("country")
@@ -151,7 +151,7 @@ def alert_new_no_repeat(
         .select("customer_name").distinct()
     )
     per = (
-        lines.where(market_filter(excluded) & _ytd(lines, (year,), week) & F.col("customer_name").isNotNull())
+        lines.where(market_filter(excluded) & _ytd((year,), week) & F.col("customer_name").isNotNull())
         .join(earlier, "customer_name", "left_anti")
         .groupBy("customer_name")
         .agg(
@@ -180,7 +180,7 @@ def alert_concentration(
 ) -> DataFrame:
     """One row when the top customers' share of YTD FOB rose by `delta_pp` points or more."""
     shares = top_n_share(
-        lines.where(market_filter(excluded) & _ytd(lines, (year, year - 1), week)), top_n
+        lines.where(market_filter(excluded) & _ytd((year, year - 1), week)), top_n
     )
     both = shares.agg(
         F.max(in_year(year, "share_pct")).alias("current_share"),

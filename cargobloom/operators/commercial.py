@@ -112,7 +112,7 @@ def year_pivot(scoped: DataFrame, years: Sequence[int], key: str = "country") ->
     return piv.select(key, *[amount(F.col(str(y))).alias(f"fob_{y}") for y in years])
 
 
-def _status_columns(year: int) -> list[Column]:
+def _status_columns() -> list[Column]:
     return [
         pct_change(F.col("fob_cur"), F.col("fob_prev")).alias("pct_vs_prev"),
         pct_change(F.col("fob_cur"), F.col("fob_prev2")).alias("pct_vs_prev2"),
@@ -135,7 +135,7 @@ def country_status(scoped: DataFrame, year: int) -> DataFrame:
         F.col("ships_prev").cast("bigint"),
         F.col("ships_prev2").cast("bigint"),
         "fob_cur", "fob_prev", "fob_prev2",
-        *_status_columns(year),
+        *_status_columns(),
     )
     return out.withColumn("status", growth_status(F.col("pct_vs_prev"), F.col("fob_cur")))
 
@@ -167,7 +167,7 @@ def customer_country_status(scoped: DataFrame, year: int) -> DataFrame:
     )
     out = agg.select(
         "country", "customer_name", "fob_cur", "fob_prev", "fob_prev2",
-        *_status_columns(year), "ships_cur", "ships_prev", "units_cur",
+        *_status_columns(), "ships_cur", "ships_prev", "units_cur",
     )
     return out.withColumn("status", growth_status(F.col("pct_vs_prev"), F.col("fob_cur")))
 

@@ -54,7 +54,7 @@ def horizon_lines(lines: DataFrame, year: int, week: int) -> DataFrame:
     ).select(*lines.columns, "week_offset", "stage")
 
 
-def _measures(keys: DataFrame, *extra) -> list:
+def _measures(*extra) -> list:
     return [
         F.count_if("complete").cast("bigint").alias("ships"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
@@ -67,14 +67,14 @@ def _measures(keys: DataFrame, *extra) -> list:
 def horizon_kpis(horizon: DataFrame) -> DataFrame:
     """One-row totals of the horizon: complete-key shipments, lines, units, FOB, countries."""
     keys = key_totals(horizon, ("country",))
-    return keys.agg(*_measures(keys, F.count_distinct("country").cast("bigint").alias("countries")))
+    return keys.agg(*_measures(F.count_distinct("country").cast("bigint").alias("countries")))
 
 
 def horizon_weekly_breakdown(horizon: DataFrame, year: int, week: int) -> DataFrame:
     """Per horizon week: stage, label and totals; always five rows."""
     keys = key_totals(horizon, ("week_offset", "country"))
     per = keys.groupBy("week_offset").agg(
-        *_measures(keys, F.count_distinct("country").cast("bigint").alias("countries"))
+        *_measures(F.count_distinct("country").cast("bigint").alias("countries"))
     )
     stages = stage_table(horizon.sparkSession, year, week)
     out = stages.join(F.broadcast(per), "week_offset", "left")
@@ -112,7 +112,7 @@ def _drilldown(keys: DataFrame, sets: list[list[str]], names: list[str], cols: l
         for c in cols:
             cond = cond & (F.col(c).isNotNull() if c in s else F.col(c).isNull())
         level = F.when(cond, name) if level is None else level.when(cond, name)
-    out = keys.groupingSets(sets, *cols).agg(*_measures(keys, *extra))
+    out = keys.groupingSets(sets, *cols).agg(*_measures(*extra))
     return out.withColumn("level", level)
 
 
@@ -140,7 +140,7 @@ def history_kpis(history: DataFrame) -> DataFrame:
     """Per history year: shipments, lines, units, FOB and active weeks."""
     keys = key_totals(history)
     return keys.groupBy("delivery_year").agg(
-        *_measures(keys, F.count_distinct("delivery_week").cast("bigint").alias("weeks"))
+        *_measures(F.count_distinct("delivery_week").cast("bigint").alias("weeks"))
     )
 
 
@@ -170,7 +170,7 @@ def future_lines(lines: DataFrame, year: int, week: int) -> DataFrame:
 def future_kpis(future: DataFrame) -> DataFrame:
     """One-row totals of future lines; weeks_ahead counts week numbers, ignoring the year."""
     keys = key_totals(future)
-    return keys.agg(*_measures(keys, F.count_distinct("delivery_week").cast("bigint").alias("weeks_ahead")))
+    return keys.agg(*_measures(F.count_distinct("delivery_week").cast("bigint").alias("weeks_ahead")))
 
 
 def future_drilldown(future: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from cargobloom.functions.isoweek import monday_of, shift_week
 from cargobloom.operators.commercial_sql import (
-    LOAD_TARGETS_CTE, RESOLVED_CTE, SCOPE_CTE, pct_sql, top_share_sql, week_label_sql, week_start_sql,
+    LOAD_TARGETS_CTE, RESOLVED_CTE, pct_sql, top_share_sql, week_label_sql, week_start_sql,
 )
 from cargobloom.operators.logistics import horizon_weeks
 from cargobloom.plans.settings import STANDARD as S
