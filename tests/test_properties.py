@@ -74,3 +74,24 @@ def test_snapshot_reader_formats_and_missing_columns(spark):
                                                   ("Beta", None, "2.0000", "Bland", "")]
     with pytest.raises(ol.MissingColumnsError, match="destination, total_price"):
         ol.conform_schema(df.drop("destination", "total_price"))
+
+
+# Keys whose number of values is bounded independently of the data volume: range buckets
+# (a parameter) and countries (from the airport table).
+BOUNDED_KEYS = ("keys=[_bucket]", "keys=[country")
+
+
+def test_single_task_windows_only_over_bounded_tables(spark, small_folder):
+    """A window without partitioning runs in one task; allow it only over bounded aggregates
+    (limited top-n results never reach a single-partition exchange at all)."""
+    skip = {"commercial_report", "logistics_report", "export_extracts", "save_targets", "stream_order_lines",
+            "alert_feed", "lines", "scoped"}
+    names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+             and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and n not in skip]
+    for name in names:
+        plan = getattr(jobs, name)(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+        rows = plan.split("\n")
+        for i, row in enumerate(rows):
+            if "Window [" in row and any("Exchange SinglePartition" in r for r in rows[i + 1:i + 3]):
+                j = next(k for k in range(i + 1, i + 3) if "Exchange SinglePartition" in rows[k])
+                assert any(key in rows[j + 1] for key in BOUNDED_KEYS), (name, rows[j + 1])
