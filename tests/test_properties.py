@@ -1,6 +1,7 @@
 """Properties of the reports that hold for any data."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -94,4 +95,5 @@ def test_single_task_windows_only_over_bounded_tables(spark, small_folder):
         for i, row in enumerate(rows):
             if "Window [" in row and any("Exchange SinglePartition" in r for r in rows[i + 1:i + 3]):
                 j = next(k for k in range(i + 1, i + 3) if "Exchange SinglePartition" in rows[k])
-                assert any(key in rows[j + 1] for key in BOUNDED_KEYS), (name, rows[j + 1])
+                below = re.sub(r"#\d+L?", "", rows[j + 1])
+                assert any(key in below for key in BOUNDED_KEYS), (name, rows[j + 1])
