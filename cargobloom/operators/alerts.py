@@ -138,16 +138,17 @@ def alert_missing_week(
 
 def alert_new_no_repeat(
     lines: DataFrame, year: int, week: int, weeks_window: int = 8, quiet_weeks: int = 2,
-    excluded: Markets = DEFAULT_EXCLUDED_MARKETS,
+    excluded: Markets = DEFAULT_EXCLUDED_MARKETS, history: DataFrame | None = None,
 ) -> DataFrame:
     """Recent first-time customers with a single active week and no reorder since.
 
-    New means no line before `year` in any market, excluded ones included.
-    Fires when the YTD lines span one week, at least max(1, W - window) and
-    at most W - quiet_weeks.
+    New means no line before `year` in any market, excluded ones included
+    (looked up in `history`, by default `lines`). Fires when the YTD lines
+    span one week, at least max(1, W - window) and at most W - quiet_weeks.
     """
+    history = lines if history is None else history
     earlier = (
-        lines.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull())
+        history.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull())
         .select("customer_name").distinct()
     )
     per = (
