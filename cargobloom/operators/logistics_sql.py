@@ -201,11 +201,16 @@ SELECT country, iata_code, CAST(COUNT(DISTINCT shipment_id) AS BIGINT) AS ships,
   CAST(SUM(total_quantity) AS DECIMAL(28,4)) AS units, CAST(SUM(total_price) AS DECIMAL(28,4)) AS fob
 FROM hz GROUP BY country, iata_code""", _HZ)
 
-DESTINATION_DRILLDOWN_SQL = _q(f"""
-SELECT 'country' AS level, country, NULL AS iata_code, NULL AS shipment_id, {_MEASURES} FROM w0 GROUP BY country
-UNION ALL SELECT 'airport', country, iata_code, NULL, {_MEASURES} FROM w0 GROUP BY country, iata_code
-UNION ALL SELECT 'shipment', country, iata_code, shipment_id, {_MEASURES} FROM w0 GROUP BY country, iata_code, shipment_id""",
-    _HZ, "w0 AS (SELECT * FROM hz WHERE week_offset = 0)")
+def destination_drilldown_sql(offset: int) -> str:
+    """Country -> airport -> shipment drill-down of the horizon week at `offset`."""
+    return _q(f"""
+SELECT 'country' AS level, country, NULL AS iata_code, NULL AS shipment_id, {_MEASURES} FROM wk GROUP BY country
+UNION ALL SELECT 'airport', country, iata_code, NULL, {_MEASURES} FROM wk GROUP BY country, iata_code
+UNION ALL SELECT 'shipment', country, iata_code, shipment_id, {_MEASURES} FROM wk GROUP BY country, iata_code, shipment_id""",
+              _HZ, f"wk AS (SELECT * FROM hz WHERE week_offset = {offset})")
+
+
+DESTINATION_DRILLDOWN_SQL = destination_drilldown_sql(0)
 
 SHIPMENT_LINE_DETAIL_SQL = _q("""
 SELECT shipment_id, country, iata_code, crop_name, variety_name, product, total_quantity, total_price, order_type
@@ -227,13 +232,20 @@ SELECT delivery_year, {_MEASURES}, CAST(COUNT(DISTINCT delivery_week) AS BIGINT)
     _HIST)
 
 _W = "CAST(COUNT(DISTINCT delivery_week) AS BIGINT) AS weeks"
-HISTORY_DRILLDOWN_SQL = _q(f"""
+
+
+def history_drilldown_sql(year: int) -> str:
+    """Country -> airport -> week -> shipment drill-down of one history year."""
+    return _q(f"""
 SELECT 'country' AS level, country, NULL AS iata_code, CAST(NULL AS INTEGER) AS delivery_week, NULL AS shipment_id, {_MEASURES}, {_W} FROM h GROUP BY country
 UNION ALL SELECT 'airport', country, iata_code, NULL, NULL, {_MEASURES}, {_W} FROM h GROUP BY country, iata_code
 UNION ALL SELECT 'week', country, iata_code, delivery_week, NULL, {_MEASURES}, {_W} FROM h GROUP BY country, iata_code, delivery_week
 UNION ALL SELECT 'shipment', country, iata_code, delivery_week, shipment_id, {_MEASURES}, {_W} FROM h
   GROUP BY country, iata_code, delivery_week, shipment_id""",
-    _HIST, f"h AS (SELECT * FROM hist WHERE delivery_year = {S.history_year})")
+              _HIST, f"h AS (SELECT * FROM hist WHERE delivery_year = {year})")
+
+
+HISTORY_DRILLDOWN_SQL = history_drilldown_sql(S.history_year)
 
 FUTURE_LINES_SQL = _q("SELECT * FROM fut", _FUT)
 

@@ -15,6 +15,7 @@ from cargobloom.operators import alerts, backfill, calendar, commercial, custome
 from cargobloom.operators import scope as scope_ops
 from cargobloom.operators import seasonality, shipments, targets
 from cargobloom.plans import reports
+from cargobloom.plans.reports_sql import SAVED_TARGETS
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.plans.warehouse import normalized_lines
 from cargobloom.sources import order_lines as ol
@@ -406,7 +407,7 @@ def export_extracts(spark, folder):
 
 
 # The target set stored by the packaged save job.
-EXAMPLE_TARGETS = (2027, [("United States", 12.0), ("Mexico", 0.0), ("Japan", -5.0), ("Peru", 500.0)])
+EXAMPLE_TARGETS = (SAVED_TARGETS[0], list(SAVED_TARGETS[1]))
 
 
 def save_targets(spark, folder):
