@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cargobloom.sources.order_lines import normalize_lines
+from cargobloom.sources.outputs import write_outputs
 from cargobloom.sources.uploads import current_files, validate_upload_headers
 
 
@@ -98,3 +99,15 @@ def quarantined_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     lines, uploads = _stored(spark, paths)
     bad = validate_upload_headers(uploads).where(~F.col("valid")).select("file_id", "missing_columns")
     return lines.join(bad, "file_id")
+
+
+def write_current_snapshot(spark: SparkSession, paths: StreamPaths, root: str, scope: str = "current") -> DataFrame:
+    """Write the current lines as a plain table partitioned by delivery_year, as one committed run.
+
+    Readers of the snapshot (`cargobloom.sources.outputs.read_output`) see only
+    the current upload of each file; earlier snapshots stay until a newer one
+    is committed. Returns (output, rows).
+    """
+    return write_outputs(
+        spark, {"order_lines": current_lines(spark, paths)}, root, scope, partition_by={"order_lines": ["delivery_year"]}
+    )

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cargobloom.sources.order_lines import load_order_lines
+from cargobloom.sources.outputs import read_output
 from cargobloom.sources.tables import Tables
 from cargobloom.streaming.order_lines import (
-    StreamPaths, current_lines, quarantined_lines, run_until_caught_up, start_ingestion,
+    StreamPaths, current_lines, quarantined_lines, run_until_caught_up, start_ingestion, write_current_snapshot,
 )
 
 
@@ -49,5 +50,10 @@ def test_restarts_converge_to_batch_load(spark, odd_folder):
     assert got.count() == expected.count()
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
+    snap_root = os.path.join(work, "snapshots")
+    assert write_current_snapshot(spark, paths, snap_root).first().rows == expected.count()
+    snapshot = read_output(spark, snap_root, "order_lines", "current")
+    assert _rows(snapshot.select(*expected.columns)) == _rows(expected)
+
     invalid = quarantined_lines(spark, paths)
     assert invalid.where(F.col("missing_columns") == "").count() == 0
