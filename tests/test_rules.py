@@ -288,3 +288,48 @@ def test_pareto_with_ties_and_a_dominant_customer(spark):
     assert [r.running_fob for r in got[:3]] == [3000, 3001, 3002]
     # 3000 + 1800 tied customers reach exactly 80% of 6000; the count adds one.
     assert customers.pareto_count(detail).first().customers_to_cutoff == 1802
+
+
+def test_zero_target_kept_with_prior_fob_but_skipped_by_pace_and_alert(spark):
+    rows = [line(dest="AAA", year=2025, week=5, price=100), line(dest="AAA", year=2026, week=5, price=50),
+            line(dest="BBB", year=2026, week=5, price=70)]
+    df = lines(spark, rows)
+    tg = spark.createDataFrame([("Aland", 0.0), ("Bland", 0.0)], "country string, target_pct double")
+    att = targets.target_attainment(targets.target_base(df, 2026), tg, 26)
+    assert [r.country for r in att.collect()] == ["Aland"]
+    assert targets.cumulative_pace(df, att, 2026, 26).count() == 0
+    assert alerts.alert_behind_target(df, tg, 2026, 26).count() == 0
+
+
+def test_blank_and_spaced_crops(spark):
+    rows = [line(crop=None), line(crop="  "), line(crop=" Rose "), line(crop="rose")]
+    from cargobloom.operators.scope import crop_lines
+    assert sorted(r.crop_name for r in crop_lines(lines(spark, rows)).collect()) == ["Rose", "rose"]
+    assert sorted(r.crop_name for r in crop_lines(lines(spark, rows), ["Rose"]).collect()) == ["Rose"]
+
+
+def test_weeks_ahead_counts_week_numbers_only(spark):
+    rows = [line(year=2027, week=5), line(year=2028, week=5), line(year=2027, week=9)]
+    fut = logistics.future_lines(lines(spark, rows), 2026, 52)
+    assert logistics.future_kpis(fut).first().weeks_ahead == 2
+
+
+def test_empty_target_table_gives_typed_empty_results(spark):
+    tg = spark.createDataFrame([], "country string, target_pct double")
+    with_prior = lines(spark, [line(year=2025), line(year=2026)])
+    kept = targets.target_attainment(targets.target_base(with_prior, 2026), tg, 26).collect()
+    assert [(r.country, r.target_pct, r.target_fob) for r in kept] == [("Aland", 0.0, 100.0)]
+    df = lines(spark, [line(year=2026)])
+    att = targets.target_attainment(targets.target_base(df, 2026), tg, 26)
+    assert att.count() == 0 and "on_track" in att.columns
+    s = targets.target_summary(att).first()
+    assert (s.tracked, s.on_track, s.behind, s.total_gap, s.total_ahead) == (0, 0, 0, 0.0, 0.0)
+
+
+def test_lines_without_customer_count_in_share_totals_only_where_stated(spark):
+    rows = [line(customer="a", price=60), line(customer=None, price=40)]
+    df = lines(spark, rows)
+    pareto = customers.customer_pareto(df, 2026).first()
+    assert pareto.share_pct == 100.0
+    share = commercial.top_n_share(df).first()
+    assert share.share_pct == 60.0 and share.top_customers == ["a"]
