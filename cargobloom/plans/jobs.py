@@ -1,9 +1,10 @@
 """Packaged jobs: one function per report, taking (spark, data folder).
 
-Each reads the raw tables of the folder, normalizes the order lines and runs
-one operator with the standard settings (`cargobloom.plans.settings`). The
-normalization is the same lazy plan everywhere, so Catalyst prunes it to the
-columns and rows each report needs.
+Each reads the raw tables of the folder and runs one operator with the
+standard settings (`cargobloom.plans.settings`). Order lines are normalized
+once per session into a Parquet table partitioned by delivery_year
+(`cargobloom.plans.warehouse`); every report reads that table, so Catalyst
+prunes partitions and pushes its filters and columns into the scan.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from cargobloom.plans import reports
 from cargobloom.plans.reports_sql import SAVED_TARGETS
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.plans.warehouse import normalized_lines
-from cargobloom.sources import order_lines as ol
-from cargobloom.sources import uploads
-from cargobloom.sources.tables import Tables
 from cargobloom.session import checkpoint_root
-from cargobloom.streaming import order_lines as streaming
+from cargobloom.sources import order_lines as ol
 from cargobloom.sources import targets as target_store
+from cargobloom.sources import uploads
 from cargobloom.sources.outputs import new_run_id, read_output
+from cargobloom.sources.tables import Tables
 from cargobloom.sources.targets import load_targets as _load_targets
+from cargobloom.streaming import order_lines as streaming
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
