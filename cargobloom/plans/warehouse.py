@@ -1,4 +1,4 @@
-"""The normalized order-line table, materialized once per data folder and session.
+"""The normalized order-line table, materialized once per version of the inputs.
 
 Reports filter on coerced year and week. Run against the raw text, every such
 filter would be pushed below the normalization and repeat the regex
@@ -7,53 +7,76 @@ delivery_year and pushed filters do that work. The table is written below the
 shared checkpoint folder, which also cuts the normalization out of every
 report's lineage, so a lost executor recomputes from Parquet files, not from
 the raw workbook text.
+
+The table is keyed by a fingerprint of the input files (path, size and
+modification time of every file of the order-line, upload and airport tables)
+and of the normalization code, and committed through the run log of
+`cargobloom.sources.outputs`. Sessions that see the same inputs reuse it; a
+changed input or a changed rule builds a new one, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import inspect
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargobloom.functions import airports as airport_rules
+from cargobloom.functions import cells, isoweek, text
 from cargobloom.session import checkpoint_root
 from cargobloom.sources import order_lines as ol
+from cargobloom.sources import uploads
+from cargobloom.sources.outputs import current_run, output_path, write_outputs
 from cargobloom.sources.tables import Tables
 
-# (application id, folder) -> (table path, schema) of tables written in this session.
-_WRITTEN: dict = {}
+INPUT_TABLES = ("order_lines", "upload_files", "airports")
+_RULE_MODULES = (ol, uploads, cells, text, airport_rules, isoweek)
+_OUTPUT, _SCOPE = "order_lines", "all"
+
+# (application id, folder) -> (table path, schema) resolved in this session.
+_RESOLVED: dict = {}
 _LOCK = threading.Lock()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Digest of the input files' listing and of the normalization rules."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for module in _RULE_MODULES:
+        digest.update(inspect.getsource(module).encode())
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        files = []
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        for entry in sorted(files):
+            digest.update(repr(entry).encode())
+    return digest.hexdigest()[:24]
 
 
-def normalized_table_path(spark: SparkSession, folder: str) -> str:
-    """Where this session keeps the normalized lines of `folder`."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/cargobloom/{app}/order_lines-{digest}"
+def normalized_table_root(spark: SparkSession, folder: str) -> str:
+    return f"{checkpoint_root(spark)}/cargobloom/normalized/{input_fingerprint(spark, folder)}"
 
 
 def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized order lines of `folder`, built on first use in this session and then read back.
-
-    Inputs are taken as unchanged for the life of the session; a new session
-    builds a new table.
-    """
+    """Normalized order lines of `folder`: the committed table for the current inputs,
+    built first if no session has built it yet. Within one session the inputs
+    are checked once."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _LOCK:
-        if key not in _WRITTEN:
-            _WRITTEN[key] = _materialize(spark, folder)
-    path, schema = _WRITTEN[key]
+        if key not in _RESOLVED:
+            _RESOLVED[key] = _materialize(spark, folder)
+    path, schema = _RESOLVED[key]
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _materialize(spark: SparkSession, folder: str):
-    """Write the normalized lines of `folder` (unless this session already did) -> (path, schema)."""
     t = Tables(spark, folder)
     raw = t.order_lines
     # Normalization is regex-bound: when the scan yields fewer splits than
@@ -63,7 +86,10 @@ def _materialize(spark: SparkSession, folder: str):
     if raw.rdd.getNumPartitions() < slots:
         raw = raw.repartition(slots)
     plan = ol.load_order_lines(raw, t.upload_files, t.airports)
-    path = normalized_table_path(spark, folder)
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        ol.write_order_lines(plan, path, replace_years_only=False)
-    return path, plan.schema
+    root = normalized_table_root(spark, folder)
+    run = current_run(spark, root, _OUTPUT, _SCOPE)
+    if run is None:
+        write_outputs(spark, {_OUTPUT: plan}, root, _SCOPE, partition_by={_OUTPUT: ["delivery_year"]},
+                      count_rows=False)
+        run = current_run(spark, root, _OUTPUT, _SCOPE)
+    return output_path(root, _OUTPUT, _SCOPE, run), plan.schema

@@ -32,7 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is shared by all applications; the context's own
+    # checkpoint directory is a per-application subfolder of it.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")

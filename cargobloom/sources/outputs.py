@@ -40,7 +40,7 @@ def output_path(root: str, output: str, scope: str, run_id: str) -> str:
 
 def write_outputs(
     spark: SparkSession, outputs: dict[str, DataFrame], root: str, scope: str, fmt: str = "parquet",
-    partition_by: dict[str, list[str]] | None = None,
+    partition_by: dict[str, list[str]] | None = None, count_rows: bool = True,
 ) -> DataFrame:
     """Write every output of one run and commit them; returns (output, rows) per output.
 
@@ -58,7 +58,7 @@ def write_outputs(
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
-        rows = spark.read.format(fmt).options(**_options(fmt)).load(path).count()
+        rows = spark.read.format(fmt).options(**_options(fmt)).load(path).count() if count_rows else -1
         log.append((name, scope, run_id, rows))
     spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_runs"
@@ -66,9 +66,18 @@ def write_outputs(
     return spark.createDataFrame([(n, r) for n, _, _, r in log], "output string, rows bigint")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def current_run(spark: SparkSession, root: str, output: str, scope: str) -> str | None:
     """Run id of the current output of a scope, or None if it was never written."""
-    runs = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_runs")
+    log = f"{root.rstrip('/')}/_runs"
+    if not _exists(spark, log):
+        return None
+    runs = spark.read.schema(RUN_LOG_SCHEMA).parquet(log)
     row = (
         runs.where((F.col("output") == output) & (F.col("scope") == scope))
         .agg(F.max("run_id"))
