@@ -302,7 +302,8 @@ def alert_feed(spark, folder):
     tables, and return the written feed."""
     root = _root(spark, "alerts")
     reports.write_alert_feed(
-        spark, lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, root
+        spark, lines(spark, folder), _alert_targets(spark, folder), S.alert_year, S.alert_week, root,
+        count_rows=False,
     )
     return read_output(spark, root, "alert_feed", f"asof={S.alert_year}-W{S.alert_week:02d}")
 

@@ -116,7 +116,7 @@ def write_logistics_report(spark: SparkSession, lines: DataFrame, year: int, wee
 
 def write_alert_feed(
     spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, year: int, week: int, root: str,
-    excluded=DEFAULT_EXCLUDED_MARKETS,
+    excluded=DEFAULT_EXCLUDED_MARKETS, count_rows: bool = True,
 ) -> DataFrame:
     """Write the alert feed and its summary for one as-of week; returns (output, rows).
 
@@ -127,7 +127,7 @@ def write_alert_feed(
     feed = alerts.alert_feed(lines, resolved_targets, year, week, excluded=excluded).checkpoint(eager=True)
     return write_outputs(
         spark, {"alert_feed": feed, "alert_summary": alerts.alert_summary(feed)}, root,
-        f"asof={year}-W{week:02d}",
+        f"asof={year}-W{week:02d}", count_rows=count_rows,
     )
 
 

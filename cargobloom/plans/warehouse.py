@@ -23,6 +23,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+import cargobloom
+
 from cargobloom.functions import airports as airport_rules
 from cargobloom.functions import cells, isoweek, text
 from cargobloom.session import checkpoint_root
@@ -46,7 +48,11 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha1()
     for module in _RULE_MODULES:
-        digest.update(inspect.getsource(module).encode())
+        try:
+            digest.update(inspect.getsource(module).encode())
+        except (OSError, TypeError):
+            # Deployed without sources: the package version stands for the rules.
+            digest.update(f"{module.__name__}@{cargobloom.__version__}".encode())
     for name in INPUT_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
