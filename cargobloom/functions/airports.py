@@ -1,6 +1,6 @@
 """Airport code extraction from free-text destinations."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargobloom.functions.text import strip_ws
@@ -23,3 +23,8 @@ def airport_code(destination: Column) -> Column:
     s = normalized_destination(destination)
     found = F.regexp_extract(s, AIRPORT_CODE_PATTERN, 2)
     return F.when(found != "", found).otherwise(F.substring(s, 1, 3))
+
+
+def with_airport_code(df: DataFrame, destination: str = "destination") -> DataFrame:
+    """Adds `iata_code` derived from the destination text."""
+    return df.withColumn("iata_code", airport_code(F.col(destination)))

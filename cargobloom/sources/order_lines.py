@@ -196,3 +196,21 @@ def with_flag(lines: DataFrame, country_flags: DataFrame) -> DataFrame:
     return lines.join(flags, F.col("country") == F.col("_fc"), "left").select(
         *lines.columns, F.coalesce("_flag", F.lit(DEFAULT_FLAG)).alias("flag")
     )
+
+
+def with_shipment_id(lines: DataFrame) -> DataFrame:
+    """Adds `shipment_id` from customer, ISO year and week, origin and airport code."""
+    return lines.withColumn("shipment_id", shipment_id(
+        F.col("customer_name"), F.col("delivery_year"), F.col("delivery_week"),
+        F.col("supply_source_name"), F.col("iata_code"),
+    ))
+
+
+def enrich_country(lines: DataFrame, airports: DataFrame, country_flags: DataFrame | None = None) -> DataFrame:
+    """Adds `country` from the airport code ("Unknown" when the code is not in the table) and,
+    with a flag table, `flag`."""
+    dim = airports.select("iata_code", F.col("country").alias("_country"))
+    out = lines.join(dim, "iata_code", "left").withColumn(
+        "country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY))
+    ).drop("_country")
+    return with_flag(out, country_flags) if country_flags is not None else out

@@ -78,7 +78,7 @@ def read_first_sheet(content: bytes) -> tuple[str, list[list[str | None]]]:
     return name, rows
 
 
-def read_workbooks(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Raw lines of every .xlsx below `path`, with the file and its header on each line.
 
     Output: file_id (from the file path), file_name, uploaded_at (file time),

@@ -333,3 +333,16 @@ def test_lines_without_customer_count_in_share_totals_only_where_stated(spark):
     assert pareto.share_pct == 100.0
     share = commercial.top_n_share(df).first()
     assert share.share_pct == 60.0 and share.top_customers == ["a"]
+
+
+def test_transform_helpers(spark):
+    from cargobloom.functions.airports import with_airport_code
+    from cargobloom.functions.growth import with_growth_status, with_pct_change
+    df = spark.createDataFrame([("Acme", 2026, 5, "Farm", "City (AAA)", 120, 100)],
+                               "customer_name string, delivery_year int, delivery_week int, "
+                               "supply_source_name string, destination string, cur int, prev int")
+    out = with_growth_status(with_pct_change(
+        ol.enrich_country(ol.with_shipment_id(with_airport_code(df)), airports(spark)), "cur", "prev"),
+        "pct_change", "cur").first()
+    assert (out.iata_code, out.country, out.shipment_id, out.pct_change, out.status) == (
+        "AAA", "Aland", "Acme|2026-W05|Farm→AAA", 20.0, "Strong growth")

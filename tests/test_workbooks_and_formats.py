@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cargobloom.functions.formatting import format_report
 from cargobloom.sources.order_lines import load_order_lines
-from cargobloom.sources.workbooks import read_workbooks, workbook_lines, workbook_uploads
+from cargobloom.sources.workbooks import ingest_workbooks, workbook_lines, workbook_uploads
 from tests.builders import airports
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -51,7 +51,7 @@ def test_workbooks_become_order_lines(spark):
                                            [None] * 9, ["2026.0", "wk6", "Beta", "Farm", "BBB", "1,200", None, None,
                                                          "123-1"]])
     _xlsx(os.path.join(folder, "b.xlsx"), [header[:4] + header[5:], [2026, 7, "Gamma", "Farm", 1, 2, "Rose", None]])
-    raw = read_workbooks(spark, folder)
+    raw = ingest_workbooks(spark, folder)
     rows = raw.orderBy("file_name", "row_number").collect()
     assert [(r.file_name, r.row_number, r.customer_name) for r in rows] == [
         ("a.xlsx", 2, "Acme"), ("a.xlsx", 4, "Beta"), ("b.xlsx", 2, "Gamma")]
