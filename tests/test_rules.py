@@ -346,3 +346,16 @@ def test_transform_helpers(spark):
         "pct_change", "cur").first()
     assert (out.iata_code, out.country, out.shipment_id, out.pct_change, out.status) == (
         "AAA", "Aland", "Acme|2026-W05|Farm→AAA", 20.0, "Strong growth")
+
+
+def test_uncapped_trend_view_ranks_every_row(spark):
+    rows = []
+    for i in range(40):
+        rows += [line(customer=f"c{i:02d}", year=2025, price=100), line(customer=f"c{i:02d}", year=2026, price=i * 5)]
+    sc = commercial_scope(lines(spark, rows), Scope(years=(2024, 2025, 2026), week=40))
+    trend = products.product_trend(sc, (2024, 2025, 2026), 2026)
+    capped = products.product_trend_view(trend, limit=10).orderBy("rank").collect()
+    whole = products.product_trend_view(trend, limit=None).orderBy("rank").collect()
+    assert [r.rank for r in whole] == list(range(1, len(whole) + 1))
+    assert [r.customer_name for r in whole[:10]] == [r.customer_name for r in capped]
+    assert len(whole) == trend.where(F.col("flag").isin(*products.OUT_OF_TREND)).count()
