@@ -1,9 +1,9 @@
 """Normalization of raw workbook lines into the typed order-line table.
 
-Pipeline: keep lines of current, valid uploads -> coerce year, week and
+Steps: keep lines of current, valid uploads -> coerce year, week and
 measures -> fill optional text -> airport code and country -> shipment id.
 Everything is a column expression or an equi-join, so the work is one
-scan-side pipeline per partition; the only exchanges are the (usually
+scan-side stage per partition; the only exchanges are the (usually
 broadcast) joins to the upload list and the airport table.
 """
 

@@ -32,7 +32,7 @@ from cargobloom.sources.uploads import current_files, validate_upload_headers
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Source folders, sink and checkpoint folder of one ingestion pipeline."""
+    """Source folders, sink and checkpoint folder of one ingestion job."""
 
     lines_source: str
     uploads_source: str
