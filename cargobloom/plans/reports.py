@@ -37,10 +37,35 @@ def commercial_scope_key(scope: Scope) -> str:
     return "_".join(parts)
 
 
+# The grain every commercial report can be computed from: a shipment's lines per crop.
+COMMERCIAL_GRAIN = (
+    "customer_name", "country", "crop_name", "delivery_year", "delivery_week",
+    "supply_source_name", "iata_code", "shipment_id",
+)
+
+
+def commercial_base(lines: DataFrame, scope: Scope) -> DataFrame:
+    """Scoped lines reduced to FOB and units per shipment and crop, checkpointed.
+
+    The commercial reports only sum FOB and units and count distinct
+    shipments, customers, countries and weeks, all of which this grain keeps
+    exactly; it carries the line columns they read under the same names. So
+    the report set scans the scope once and its 22 outputs read a table a
+    fraction of the size of the lines.
+    """
+    checkpoint_root(lines.sparkSession)
+    return (
+        commercial_scope(lines, scope)
+        .groupBy(*COMMERCIAL_GRAIN)
+        .agg(F.sum("total_price").alias("total_price"), F.sum("total_quantity").alias("total_quantity"))
+        .checkpoint(eager=True)
+    )
+
+
 def commercial_reports(lines: DataFrame, resolved_targets: DataFrame, scope: Scope) -> dict[str, DataFrame]:
     """All commercial reports of one scope, by name."""
     y, w = scope.current_year, scope.week
-    sc = commercial_scope(lines, scope)
+    sc = commercial_base(lines, scope)
     status = commercial.country_status(sc, y)
     base = targets.target_base(sc, y)
     attain = targets.target_attainment(base, resolved_targets, w, scope.ytd)
