@@ -84,3 +84,21 @@ def test_ingest_job_writes_lines_by_year(spark, small_folder):
     plan = back.where("delivery_year = 2026")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(delivery_year" in plan and "(delivery_year" in plan
     assert out["profile"] == jobs.dataset_profile(spark, small_folder).count()
+
+
+def test_commercial_grain_gives_the_same_reports_as_lines(spark, odd_folder, monkeypatch):
+    from cargobloom.operators.scope import commercial_scope
+
+    lines = jobs.lines(spark, odd_folder)
+    tg = jobs.resolve_targets(spark, odd_folder)
+    scope = jobs.S.scope()
+    reduced = reports.commercial_reports(lines, tg, scope)
+    monkeypatch.setattr(reports, "commercial_base", lambda ln, sc: commercial_scope(ln, sc))
+    direct = reports.commercial_reports(lines, tg, scope)
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    for name in reduced:
+        assert reduced[name].columns == direct[name].columns, name
+        assert rows(reduced[name]) == rows(direct[name]), name
