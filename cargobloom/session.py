@@ -6,7 +6,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "cargobloom", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the reports assume: UTC, AQE on, no web UI."""
+    """A session with the settings the reports assume: UTC, AQE on, no web UI.
+
+    Shuffle sizing for large inputs: leave `spark.sql.shuffle.partitions` high
+    enough for the largest shuffle (about its size / 128 MB; the cluster's
+    setting, or pass it here) and let AQE coalesce small partitions to the
+    advisory size and split skewed ones (a customer or file holding a large
+    share of the lines) in sort-merge joins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -15,6 +22,9 @@ def build_session(app_name: str = "cargobloom", master: str | None = None, **con
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
