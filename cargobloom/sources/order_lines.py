@@ -132,18 +132,17 @@ def airport_country(order_lines: DataFrame, airports: DataFrame, country_flags:
     )
 
 
-def write_order_lines(lines: DataFrame, path: str, replace_years_only: bool = True) -> None:
-    """Write the normalized table as Parquet partitioned by delivery_year.
+def write_order_lines(lines: DataFrame, path: str) -> None:
+    """Write the normalized table to a new folder as Parquet partitioned by delivery_year.
 
-    With `replace_years_only`, only the years present in `lines` are replaced
-    (dynamic partition overwrite) and other years stay; otherwise the folder
-    is written whole. Each task sorts its own rows by year and writes one file
-    per year it holds, so no shuffle funnels a whole year into one task.
+    Each task sorts its own rows by year and writes one file per year it
+    holds, so no shuffle funnels a whole year into one task. The folder must
+    not exist yet; to replace a table, write a new folder and switch readers
+    to it (see `cargobloom.sources.outputs`).
     """
-    writer = lines.sortWithinPartitions("delivery_year").write.mode("overwrite")
-    if replace_years_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("delivery_year").parquet(path)
+    lines.sortWithinPartitions("delivery_year").write.mode("errorifexists").partitionBy(
+        "delivery_year"
+    ).parquet(path)
 
 
 class MissingColumnsError(ValueError):

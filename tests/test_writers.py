@@ -102,3 +102,15 @@ def test_commercial_grain_gives_the_same_reports_as_lines(spark, odd_folder, mon
     for name in reduced:
         assert reduced[name].columns == direct[name].columns, name
         assert rows(reduced[name]) == rows(direct[name]), name
+
+
+def test_write_order_lines_never_replaces_a_folder(spark, small_folder):
+    from cargobloom.sources.order_lines import write_order_lines
+
+    path = tempfile.mkdtemp(prefix="lines-") + "/table"
+    lines = jobs.load_order_lines(spark, small_folder)
+    write_order_lines(lines, path)
+    assert spark.read.parquet(path).count() == lines.count()
+    with pytest.raises(Exception):
+        write_order_lines(lines, path)
+    assert spark.read.parquet(path).count() == lines.count()
