@@ -10,6 +10,7 @@ current.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -34,8 +35,13 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _folder_name(name: str) -> str:
+    """A folder-safe form of an output or scope name: '+' becomes 'p', other unsafe characters '_'."""
+    return re.sub(r"[^A-Za-z0-9_.=-]", "_", name.replace("+", "p"))
+
+
 def output_path(root: str, output: str, scope: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/{output}/scope={scope}/run={run_id}"
+    return f"{root.rstrip('/')}/{_folder_name(output)}/scope={_folder_name(scope)}/run={run_id}"
 
 
 def write_outputs(

@@ -114,3 +114,12 @@ def test_write_order_lines_never_replaces_a_folder(spark, small_folder):
     with pytest.raises(Exception):
         write_order_lines(lines, path)
     assert spark.read.parquet(path).count() == lines.count()
+
+
+def test_output_names_map_to_safe_folders(spark):
+    root = tempfile.mkdtemp(prefix="names-")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_outputs(spark, {"drilldown_w+1": df, "drilldown_w-1": df}, root, "asof=2026-W52")
+    assert read_output(spark, root, "drilldown_w+1", "asof=2026-W52").count() == 1
+    import os
+    assert sorted(os.listdir(root)) == ["_runs", "drilldown_w-1", "drilldown_wp1"]
