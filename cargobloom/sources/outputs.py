@@ -64,7 +64,12 @@ def write_outputs(
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
-        rows = spark.read.format(fmt).options(**_options(fmt)).load(path).count() if count_rows else -1
+        rows = -1
+        if count_rows:
+            reader = spark.read.format(fmt).options(**_options(fmt))
+            if fmt != "parquet":
+                reader = reader.schema(df.schema)
+            rows = reader.load(path).count()
         log.append((name, scope, run_id, rows))
     spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_runs"

@@ -123,3 +123,13 @@ def test_output_names_map_to_safe_folders(spark):
     assert read_output(spark, root, "drilldown_w+1", "asof=2026-W52").count() == 1
     import os
     assert sorted(os.listdir(root)) == ["_runs", "drilldown_w-1", "drilldown_wp1"]
+
+
+def test_csv_outputs_including_empty_ones(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    full = spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string")
+    empty = full.where("x > 5")
+    got = {r.output: r.rows for r in write_outputs(spark, {"full": full, "empty": empty}, root, "s", fmt="csv")
+           .collect()}
+    assert got == {"full": 2, "empty": 0}
+    assert sorted(r.y for r in read_output(spark, root, "full", "s", fmt="csv").collect()) == ["a", "b"]
