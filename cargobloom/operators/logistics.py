@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cargobloom.functions.isoweek import iso_week_label, iso_week_start, monday_of, shift_week
 from cargobloom.operators.calendar import with_week_start
-from cargobloom.operators.shipments import key_totals
+from cargobloom.operators.shipments import key_totals, line_count
 from cargobloom.schema import SUM_AMOUNT
 
 # Horizon stages by week offset from the as-of week.
@@ -89,7 +89,7 @@ def horizon_weekly_breakdown(horizon: DataFrame, year: int, week: int) -> DataFr
 def destination_breakdown(horizon: DataFrame) -> DataFrame:
     """Horizon totals per (country, airport); shipments are distinct ids."""
     per = horizon.groupBy("country", "iata_code", "shipment_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("total_quantity").alias("units"),
+        line_count(horizon).alias("lines"), F.sum("total_quantity").alias("units"),
         F.sum("total_price").alias("fob"),
     )
     return per.groupBy("country", "iata_code").agg(

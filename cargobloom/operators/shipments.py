@@ -40,16 +40,38 @@ def shipment_summary(lines: DataFrame) -> DataFrame:
     ).withColumn("complete", complete_key()).select(*keys, "lines", "units", "fob", "complete")
 
 
+def line_count(df: DataFrame) -> Column:
+    """Number of order lines behind the rows of `df`: its `line_count` column summed when the
+    rows are already aggregated lines, else the row count."""
+    return F.sum("line_count") if "line_count" in df.columns else F.count(F.lit(1))
+
+
+def shipment_grain(lines: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """Lines aggregated per group and shipment (key parts, id, country and airport kept),
+    with `line_count`, and units and FOB under the line column names.
+
+    Every logistics view can be computed from this grain exactly, so a report
+    set can aggregate a line range once and derive all its views from it.
+    """
+    keys = tuple(dict.fromkeys(group + SHIPMENT_KEYS + ("shipment_id", "country")))
+    return lines.groupBy(*keys).agg(
+        line_count(lines).alias("line_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("total_price").alias("total_price"),
+    )
+
+
 def key_totals(lines: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Per group and shipment key: line count, units, FOB and key completeness.
 
     Counting shipments on this table is a plain count, so a report that needs
     shipments next to sums shuffles pre-aggregated keys rather than lines and
-    never needs several distinct aggregates at once.
+    never needs several distinct aggregates at once. Accepts lines or a
+    `shipment_grain` of them.
     """
     keys = tuple(dict.fromkeys(group + SHIPMENT_KEYS))
     return lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("lines"),
+        line_count(lines).alias("lines"),
         F.sum("total_quantity").alias("units"),
         F.sum("total_price").alias("fob"),
     ).withColumn("complete", complete_key())

@@ -12,10 +12,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobloom.operators import alerts, commercial, customers, logistics, products, seasonality, targets
+from cargobloom.operators import alerts, commercial, customers, logistics, products, seasonality, shipments, targets
 from cargobloom.operators.scope import Scope, commercial_scope, crop_lines
 from cargobloom.schema import DEFAULT_EXCLUDED_MARKETS
-from cargobloom.session import checkpoint_root
+from cargobloom.session import materialize
 from cargobloom.sources.outputs import read_output, write_outputs
 
 
@@ -45,7 +45,7 @@ COMMERCIAL_GRAIN = (
 
 
 def commercial_base(lines: DataFrame, scope: Scope) -> DataFrame:
-    """Scoped lines reduced to FOB and units per shipment and crop, checkpointed.
+    """Scoped lines reduced to FOB and units per shipment and crop, written once.
 
     The commercial reports only sum FOB and units and count distinct
     shipments, customers, countries and weeks, all of which this grain keeps
@@ -53,12 +53,11 @@ def commercial_base(lines: DataFrame, scope: Scope) -> DataFrame:
     the report set scans the scope once and its 22 outputs read a table a
     fraction of the size of the lines.
     """
-    checkpoint_root(lines.sparkSession)
-    return (
+    return materialize(
         commercial_scope(lines, scope)
         .groupBy(*COMMERCIAL_GRAIN)
-        .agg(F.sum("total_price").alias("total_price"), F.sum("total_quantity").alias("total_quantity"))
-        .checkpoint(eager=True)
+        .agg(F.sum("total_price").alias("total_price"), F.sum("total_quantity").alias("total_quantity")),
+        "commercial-grain",
     )
 
 
@@ -107,25 +106,33 @@ def write_commercial_report(
 
 
 def logistics_reports(lines: DataFrame, year: int, week: int) -> dict[str, DataFrame]:
-    """All logistics views and line extracts of one as-of week, by name."""
+    """All logistics views and line extracts of one as-of week, by name.
+
+    The views are computed from shipment grains of the horizon, history and
+    future lines (each aggregated once and written); the line
+    extracts are written from the lines themselves.
+    """
     horizon = logistics.horizon_lines(lines, year, week)
     history = logistics.history_lines(lines, year, week)
     future = logistics.future_lines(lines, year, week)
+    h_grain = materialize(shipments.shipment_grain(horizon, ("week_offset",)), "horizon-grain")
+    p_grain = materialize(shipments.shipment_grain(history), "history-grain")
+    f_grain = materialize(shipments.shipment_grain(future), "future-grain")
     out = {
-        "horizon_kpis": logistics.horizon_kpis(horizon),
-        "horizon_weekly_breakdown": logistics.horizon_weekly_breakdown(horizon, year, week),
-        "destination_breakdown": logistics.destination_breakdown(horizon),
+        "horizon_kpis": logistics.horizon_kpis(h_grain),
+        "horizon_weekly_breakdown": logistics.horizon_weekly_breakdown(h_grain, year, week),
+        "destination_breakdown": logistics.destination_breakdown(h_grain),
     }
     offsets = [d for d, _ in logistics.HORIZON_STAGES]
     for d in offsets:
         out[f"drilldown_w{d:+d}".replace("+0", "0")] = logistics.destination_drilldown(
-            horizon.where(F.col("week_offset") == d)
+            h_grain.where(F.col("week_offset") == d)
         )
-    out["history_kpis"] = logistics.history_kpis(history)
+    out["history_kpis"] = logistics.history_kpis(p_grain)
     for y in (year, year - 1):
-        out[f"history_{y}"] = logistics.history_drilldown(history.where(F.col("delivery_year") == y))
-    out["future_kpis"] = logistics.future_kpis(future)
-    out["future_drilldown"] = logistics.future_drilldown(future)
+        out[f"history_{y}"] = logistics.history_drilldown(p_grain.where(F.col("delivery_year") == y))
+    out["future_kpis"] = logistics.future_kpis(f_grain)
+    out["future_drilldown"] = logistics.future_drilldown(f_grain)
     for d in offsets:
         out[f"lines_w{d:+d}".replace("+0", "0")] = horizon.where(F.col("week_offset") == d)
     for y in (year, year - 1):
@@ -145,11 +152,10 @@ def write_alert_feed(
 ) -> DataFrame:
     """Write the alert feed and its summary for one as-of week; returns (output, rows).
 
-    The feed (one row per alert, so small) is checkpointed once and both
+    The feed (one row per alert, so small) is written once and both
     tables are written from it, so the detectors run once.
     """
-    checkpoint_root(spark)
-    feed = alerts.alert_feed(lines, resolved_targets, year, week, excluded=excluded).checkpoint(eager=True)
+    feed = materialize(alerts.alert_feed(lines, resolved_targets, year, week, excluded=excluded), "alert-feed")
     return write_outputs(
         spark, {"alert_feed": feed, "alert_summary": alerts.alert_summary(feed)}, root,
         f"asof={year}-W{week:02d}", count_rows=count_rows,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "cargobloom", master: str | None = None, **conf: str) -> SparkSession:
@@ -53,3 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cargobloom-ck-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once as Parquet below the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several outputs, or must not be
+    recomputed (a sampled bucket assignment). Unlike an RDD checkpoint it runs
+    the plan once, and later reads prune columns and filters. The folder is new
+    for every call and belongs to this application.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cargobloom/work/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -133,3 +133,29 @@ def test_csv_outputs_including_empty_ones(spark):
            .collect()}
     assert got == {"full": 2, "empty": 0}
     assert sorted(r.y for r in read_output(spark, root, "full", "s", fmt="csv").collect()) == ["a", "b"]
+
+
+def test_logistics_grain_gives_the_same_views_as_lines(spark, odd_folder):
+    from cargobloom.operators import logistics as lg
+
+    lines = jobs.lines(spark, odd_folder)
+    y, w = jobs.S.logistics_year, jobs.S.logistics_week
+    out = reports.logistics_reports(lines, y, w)
+    horizon, history, future = lg.horizon_lines(lines, y, w), lg.history_lines(lines, y, w), lg.future_lines(lines, y, w)
+    direct = {
+        "horizon_kpis": lg.horizon_kpis(horizon),
+        "horizon_weekly_breakdown": lg.horizon_weekly_breakdown(horizon, y, w),
+        "destination_breakdown": lg.destination_breakdown(horizon),
+        "drilldown_w+1": lg.destination_drilldown(horizon.where("week_offset = 1")),
+        "history_kpis": lg.history_kpis(history),
+        f"history_{y - 1}": lg.history_drilldown(history.where(f"delivery_year = {y - 1}")),
+        "future_kpis": lg.future_kpis(future),
+        "future_drilldown": lg.future_drilldown(future),
+    }
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    for name, df in direct.items():
+        assert out[name].columns == df.columns, name
+        assert rows(out[name]) == rows(df), name
