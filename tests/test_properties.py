@@ -97,3 +97,29 @@ def test_single_task_windows_only_over_bounded_tables(spark, small_folder):
                 j = next(k for k in range(i + 1, i + 3) if "Exchange SinglePartition" in rows[k])
                 below = re.sub(r"#\d+L?", "", rows[j + 1])
                 assert any(key in below for key in BOUNDED_KEYS), (name, rows[j + 1])
+
+
+def test_iso_week_start_matches_the_python_calendar(spark):
+    import datetime as dt
+    import random
+
+    from cargobloom.functions.isoweek import iso_week_label, iso_week_start
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(1, 9999), rng.randint(-2, 55)) for _ in range(3000)]
+    pairs += [(y, w) for y in (1, 2004, 2009, 2015, 2020, 2025, 2026, 2027, 9998, 9999) for w in (0, 1, 52, 53, 54)]
+    df = spark.createDataFrame(pairs, "y int, w int")
+    got = {(r.y, r.w): (r.d, r.label) for r in df.select(
+        "y", "w", iso_week_start(F.col("y"), F.col("w")).alias("d"),
+        iso_week_label(F.col("y"), F.col("w"), iso_week_start(F.col("y"), F.col("w"))).alias("label"),
+    ).collect()}
+    for (y, w), (d, label) in got.items():
+        try:
+            expected = dt.date.fromisocalendar(y, w, 1)
+        except ValueError:
+            expected = None
+        assert d == expected, (y, w)
+        if expected is not None:
+            assert label == f"Week {w}  ·  {expected.strftime('%b %d')}, {y}"
+        else:
+            assert label == f"Week {w} / {y}"
