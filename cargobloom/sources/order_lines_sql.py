@@ -21,9 +21,18 @@ def _num_text(expr: str) -> str:
 
 
 def int_cell_sql(expr: str) -> str:
-    d = f"TRY_CAST({_num_text(expr)} AS DECIMAL(38,18))"
-    return (f"(CASE WHEN {d} = floor({d}) AND {d} BETWEEN -2147483648 AND 2147483647 "
-            f"THEN CAST({d} AS INTEGER) END)")
+    t = _num_text(expr)
+    d = f"TRY_CAST({t} AS DECIMAL(38,18))"
+    ip = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
+    fr = f"regexp_replace(regexp_extract({t}, '^[+-]?[0-9]*\\.([0-9]*)', 1), '0+$', '')"
+    fr_raw = f"regexp_extract({t}, '^[+-]?[0-9]*\\.([0-9]*)', 1)"
+    et = f"regexp_extract({t}, '[eE]([+-]?[0-9]+)$', 1)"
+    e = f"(CASE WHEN {et} = '' THEN 0 ELSE TRY_CAST({et} AS BIGINT) END)"
+    iz = f"(length({ip}) - length(regexp_replace({ip}, '0+$', '')))"
+    fits = f"(CASE WHEN {fr} <> '' THEN {e} >= length({fr}) ELSE {e} + {iz} >= 0 END)"
+    integral = f"COALESCE({fits}, NOT starts_with({et}, '-'))"
+    return (f"(CASE WHEN {t} IS NOT NULL AND regexp_matches({ip} || {fr_raw}, '^0*$') THEN 0 "
+            f"WHEN {integral} AND {d} BETWEEN -2147483648 AND 2147483647 THEN CAST({d} AS INTEGER) END)")
 
 
 def dec_cell_sql(expr: str) -> str:

@@ -123,3 +123,47 @@ def test_iso_week_start_matches_the_python_calendar(spark):
             assert label == f"Week {w}  ·  {expected.strftime('%b %d')}, {y}"
         else:
             assert label == f"Week {w} / {y}"
+
+
+def _reference_cell(cell):
+    """Plain-Python statement of the cell rules: (int or None, Decimal) for one cell."""
+    import decimal
+    import re as _re
+
+    if cell is None:
+        return None, decimal.Decimal(0)
+    s = cell.strip()
+    if not _re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+        return None, decimal.Decimal(0)
+    try:
+        d = decimal.Decimal(s)
+    except decimal.InvalidOperation:
+        # An exponent beyond Python's decimal range: the value is zero or cannot fit any column.
+        mantissa = _re.sub(r"[eE].*$", "", s)
+        return (0 if _re.fullmatch(r"[+-]?[0.]*", mantissa) else None), decimal.Decimal(0)
+    as_int = int(d) if d == d.to_integral_value() and -(2**31) <= d <= 2**31 - 1 else None
+    try:
+        amount = d.quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+    except decimal.InvalidOperation:
+        amount = None
+    if amount is None or abs(amount) >= decimal.Decimal(10) ** 14:
+        amount = decimal.Decimal(0)
+    return as_int, amount
+
+
+def test_cell_coercion_matches_a_plain_python_statement(spark):
+    import random
+
+    from cargobloom.functions.cells import coerce_cells
+
+    rng = random.Random(11)
+    parts = ["", "-", "+", "0", "5", "12", "2026", "1,250", ".", ".5", "5.", "e3", "E-2", "e-30", "e400", "x",
+             " ", "\t", " ", "NaN", "inf", "0x1F", "99999999999999", "3.14159", "00", "1e3"]
+    cells = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 4))) for _ in range(4000)]
+    cells += [None, "2026.0", " 2026 ", "2026.5", "wk5", "1e-30", "12345678901234.56785", "0.00005", "-0.00005"]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    got = coerce_cells(df.withColumn("n", F.col("cell")), ["cell"], ["n"], "_typed").collect()
+    for r in got:
+        as_int, amount = _reference_cell(r.cell)
+        assert r.cell_typed == as_int, repr(r.cell)
+        assert r.n_typed == amount, repr(r.cell)
