@@ -1,12 +1,17 @@
 """Link documents whose sets of word shingles have a given Jaccard similarity, and group what is linked.
 
-The result is exact: every pair at or over the threshold is linked, none below it.
+From a threshold of 90 percent on the result is exact: every pair at or over it is linked, none below it.
+Under 90 percent no wrong pair is linked either, but a set with more than MANY_GROUPS * GROUP_SHINGLES
+shingles uses groups of GROUP_SHINGLES. Smaller ones would also be equal in texts that merely share a
+passage. A pair right at 80 percent then fails to meet in any of its groups about once in a hundred times,
+and practically never from 85 percent on.
 
 1. Each text becomes the set of its distinct shingle hashes. Equal sets share a signature and are one node
    from here on, so exact copies cost nothing further, however many there are.
 2. Two sets of similarity t with s shingles in the smaller one differ in at most s * (1 - t) / t shingles.
-   A set's shingles are hashed into one group more than that, so similar sets agree in at least one whole
-   group. Sets that share the hash of a whole group are candidates, and connected candidates a cluster.
+   A set's shingles are hashed into more groups than that. If more groups than may differ hold shingles,
+   one of them is equal in both; the few sets whose shingles crowd in fewer groups use as many of their
+   smallest shingles instead. Sets that share a group's hash are candidates, connected candidates a cluster.
    Group numbers depend on the size; a set that may match one of the next size class is keyed for both.
 3. Inside a cluster, shingles are hashed into COORDINATES groups. The group counts of a set are a point in a
    packed R-tree. The summed minima of two points' coordinates bound the shingles that two sets share, and
@@ -36,6 +41,8 @@ PERCENT = 80
 COORDINATES = 32
 LEAF_SETS = 32
 SLICE_SETS = 1000
+GROUP_SHINGLES = 8
+MANY_GROUPS = 30
 
 _NO_ID = -(2**63)
 
@@ -86,18 +93,28 @@ def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     keys, rows = [], []
     for step in (0, 1):
         kind = np.maximum(own, 0) + step
-        groups = (bounds[np.minimum(kind + 1, len(bounds) - 1)] - 1) * (100 - percent) // percent + 1
-        wanted = (own >= 0) & (groups > 1) & ((step == 0) | (size * 100 // percent >= bounds[np.minimum(kind, len(bounds) - 1)]))
+        differ = (bounds[np.minimum(kind + 1, len(bounds) - 1)] - 1) * (100 - percent) // percent
+        wanted = (own >= 0) & (differ > 0) & ((step == 0) | (size * 100 // percent >= bounds[np.minimum(kind, len(bounds) - 1)]))
         row = np.flatnonzero(wanted)
-        begin = np.concatenate([[0], np.cumsum(groups[row])])
-        member = np.repeat(wanted, size)
-        at = np.repeat(np.cumsum(wanted) - 1, size)[member]
-        group = ((hashes[member] >> np.uint64(32)) * groups[row][at].astype(np.uint64)) >> np.uint64(32)
-        group = begin[at] + group.astype(np.int64)  # ascends, as the hashes of a row do
-        content = _sums(mix(hashes[member]), np.cumsum(np.bincount(group, minlength=begin[-1])))
-        place = np.repeat(kind[row], groups[row]) << 32 | (np.arange(begin[-1]) - np.repeat(begin[:-1], groups[row]))
-        keys.append(mix(content ^ mix(place.astype(np.uint64))))
-        rows.append(np.repeat(row, groups[row]))
+        kind, differ = kind[row], differ[row]
+        exact = differ + 3 + differ * (100 - percent) * 4 // (3 * percent)
+        roomy = bounds[kind] // GROUP_SHINGLES
+        groups = np.where((percent < 90) & (roomy > MANY_GROUPS), np.minimum(exact, roomy), exact)
+        begin = np.concatenate([[0], np.cumsum(groups)])
+        member = hashes[np.repeat(wanted, size)]
+        at = np.repeat(np.arange(len(row)), size[row])
+        group = ((member >> np.uint64(32)) * groups[at].astype(np.uint64)) >> np.uint64(32)
+        sizes = np.bincount(begin[at] + group.astype(np.int64), minlength=begin[-1])  # hashes ascend, so groups do
+        of = np.repeat(np.arange(len(row)), groups)
+        place = kind[of] << 32 | (np.arange(begin[-1]) - begin[of])
+        content = _sums(mix(member), np.cumsum(sizes)) ^ mix(place.astype(np.uint64))
+        keys.append(mix(content[sizes > 0]))
+        rows.append(row[of][sizes > 0])
+        few = (groups == exact) & (np.bincount(of[sizes > 0], minlength=len(row)) <= differ)
+        rank = np.arange(len(member)) - np.concatenate([[0], np.cumsum(size[row])])[at]
+        least = few[at] & (rank <= differ[at])
+        keys.append(mix(member[least] ^ mix((~kind[at][least]).view(np.uint64))))
+        rows.append(row[at][least])
     return np.concatenate(keys), np.concatenate(rows)
 
 
@@ -209,10 +226,11 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
     large = clusters.groupBy("cluster").agg(
         F.ceil(F.count("node") / SLICE_SETS).cast("int").alias("slices"), F.max_by("node", F.struct("shared", "node")).alias("hub")
     )
-    members = materialize(_member_texts(keyed, clusters, shingle_words).join(large, "cluster"), "cluster-texts")
+    clusters = materialize(clusters.join(large, "cluster").drop("shared"), "cluster-hubs")
 
     def connect(table: pa.Table) -> pa.Table:
         """Component within the slice of each of its sets; the hub's component has the hub as its name."""
+        table = _one_row_each(table)
         node = table.column("node").to_numpy()
         points = Points(*shingle_sets(table.column("text").combine_chunks(), shingle_words), percent)
         label, every = np.arange(len(node)), np.arange(len(node))
@@ -224,8 +242,8 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
         return pa.table({"cluster": table.column("cluster"), "node": node, "root": root})
 
     in_slice = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(F.expr("cast(pmod(node, slices) as int)")))
-    local = members.withColumn("slice", F.explode(in_slice)).groupBy("cluster", "slice").applyInArrow(connect, "cluster long, node long, root long")
-    local = materialize(local, "slice-components")
+    dealt = _with_texts(keyed, clusters.withColumn("slice", F.explode(in_slice)), shingle_words)
+    local = materialize(dealt.groupBy("cluster", "slice").applyInArrow(connect, "cluster long, node long, root long"), "slice-components")
     links = local.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
     parted = large.where("slices > 1").select("cluster", "hub")
@@ -236,29 +254,31 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
 
     def across(table: pa.Table) -> pa.Table:
         """Links between the sets of one slice and a chunk of those that no slice connected to the hub."""
+        table = _one_row_each(table)
         node, root, asks = (table.column(c).to_numpy() for c in ("node", "root", "asks"))
         points = Points(*shingle_sets(table.column("text").combine_chunks(), shingle_words), percent)
         label = np.unique(root, return_inverse=True)[1]
         found = np.array(list(points.connect(np.flatnonzero(asks), np.flatnonzero(~asks), label)), np.int64).reshape(-1, 2)
         return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
 
-    labelled = members.join(chunks, "cluster").join(local.select("cluster", "node", "root").distinct(), ["cluster", "node"])
+    labelled = clusters.join(chunks, "cluster").join(local.select("cluster", "node", "root").distinct(), ["cluster", "node"])
     slice_of, chunk_of = F.expr("cast(pmod(node, slices) as int)"), F.expr("cast(pmod(shiftright(node, 20), chunks) as int)")
     asked = labelled.withColumns({"slice": slice_of, "asks": F.lit(False)}).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     asking = labelled.where("root != hub").withColumns({"chunk": chunk_of, "asks": F.lit(True)}).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    columns = ["cluster", "slice", "chunk", "node", "root", "asks", "text"]
-    tiles = asked.select(columns).unionAll(asking.select(columns)).groupBy("cluster", "slice", "chunk")
-    return links.unionAll(tiles.applyInArrow(across, "a long, b long"))
+    columns = ["cluster", "slice", "chunk", "doc_key", "node", "root", "asks"]
+    tiles = _with_texts(keyed, asked.select(columns).unionAll(asking.select(columns)), shingle_words)
+    return links.unionAll(tiles.groupBy("cluster", "slice", "chunk").applyInArrow(across, "a long, b long"))
 
 
-def _member_texts(keyed: DataFrame, clusters: DataFrame, shingle_words: int) -> DataFrame:
-    """One text for each clustered node: node, cluster, text."""
+def _with_texts(keyed: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """`nodes` (doc_key, node, ...) with the text of each; once for each row that repeats id and text."""
+    nodes = materialize(nodes, "nodes")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"hash": mix(batch.column("doc_key").to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64)})
 
-    wanted = materialize(clusters.select("doc_key").mapInArrow(hashed, "hash long"), "wanted")
+    wanted = materialize(nodes.select("doc_key").distinct().mapInArrow(hashed, "hash long"), "wanted")
     chosen = broadcast_filter(wanted, "hash", wanted.count())
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,8 +289,16 @@ def _member_texts(keyed: DataFrame, clusters: DataFrame, shingle_words: int) ->
                 node = signatures(*shingle_sets(part.column("text"), shingle_words)).view(np.int64)
                 yield pa.record_batch({"doc_key": part.column("doc_key"), "node": node, "text": part.column("text")})
 
-    found = keyed.mapInArrow(texts, "doc_key long, node long, text string").join(clusters.select("doc_key", "node", "cluster"), ["doc_key", "node"])
-    return found.dropDuplicates(["node"]).select("node", "cluster", "text")
+    found = keyed.mapInArrow(texts, "doc_key long, node long, text string")
+    return found.join(nodes, ["doc_key", "node"]).drop("doc_key")
+
+
+def _one_row_each(table: pa.Table) -> pa.Table:
+    """One row for each node, and for each side it stands on."""
+    node = table.column("node").to_numpy()
+    if "asks" in table.column_names:
+        node = np.rec.fromarrays([node, table.column("asks").to_numpy()])
+    return table.take(np.unique(node, return_index=True)[1])
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
