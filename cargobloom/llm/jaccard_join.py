@@ -41,8 +41,8 @@ PERCENT = 80
 COORDINATES = 32
 LEAF_SETS = 32
 SLICE_SETS = 1000
-GROUP_SHINGLES = 8
-MANY_GROUPS = 30
+GROUP_SHINGLES = 6
+MANY_GROUPS = 8
 
 _NO_ID = -(2**63)
 

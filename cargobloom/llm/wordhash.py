@@ -72,6 +72,11 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
+    values: np.ndarray
+
+    def stems(self, size: int) -> np.ndarray:
+        """Hash of the first `size` bytes of each word."""
+        return _spans(self.values, self.start, np.minimum(self.end, self.start + size))
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -124,7 +129,7 @@ def read_words(column: pa.Array, table: np.ndarray) -> Words:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(_spans(values, start, end), np.searchsorted(start, offsets), start, end, data)
+    return Words(_spans(values, start, end), np.searchsorted(start, offsets), start, end, data, values)
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
