@@ -26,8 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cargobloom.llm.bitfilter import broadcast_filter, may_hold
 from cargobloom.llm.wordhash import PLAIN, Words, mix, read_words, slices
@@ -142,8 +144,9 @@ def _later(found: DataFrame, firsts: DataFrame, key: list[str]) -> DataFrame:
     return found.join(firsts.where("copies > 1").select(*key, "first"), key).where(F.struct("doc_key", "place") > F.col("first"))
 
 
-def _cut(min_words: int):
+def _cut(min_words: int, keep_layout: bool):
     """Arrow function that cuts the words under the spans of each text and joins the rest by one space."""
+    own = ("text", "spans", "doc_key", "text_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,33 +162,38 @@ def _cut(min_words: int):
                 keep = np.cumsum(edge[:-1]) == 0
                 kept_before = np.concatenate([[0], np.cumsum(keep)])
                 kept = kept_before[words.first[1:]] - kept_before[words.first[:-1]]
-                text = words.joined(keep)
+                removed, text = pa.array(words.counts() - kept), words.joined(keep)
+                if keep_layout:
+                    text = pc.if_else(pc.equal(removed, 0), part.column("text"), text)
+                others = [c for c in part.schema.names if c not in own]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in part.schema.names if c not in ("text", "spans")] + [pa.array(words.counts()), pa.array(words.counts() - kept), text],
-                    [c for c in part.schema.names if c not in ("text", "spans")] + ["n_words", "n_removed", "kept"],
+                    [*(part.column(c) for c in others), pa.array(words.counts()), removed, text], [*others, "n_words", "n_removed", "kept"]
                 )
 
     return cut
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id, n_words, n_removed and the kept words, joined by one space.
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS, keep_layout: bool = False) -> DataFrame:
+    """`docs` (doc_id, text, ...) with n_words, n_removed and kept, the kept words joined by one space, in place of text.
 
-    Words are what ASCII white space separates. A null or empty text has none. A null doc_id comes before
-    all others. Rows that repeat both id and text are one document and lose the same words; other texts
-    under the same id are ordered by a hash of the text. Further columns of `docs` are left out.
+    With `keep_layout`, a text that loses nothing stays as it is. Words are what ASCII white space separates.
+    A null or empty text has none. A null doc_id comes before all others. Rows that repeat both id and text are
+    one document and lose the same words; other texts under the same id are ordered by a hash of the text.
     """
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_key"), F.hash("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.drop("n_words", "n_removed", "kept", "spans").withColumns({
+        "doc_key": F.coalesce("doc_id", F.lit(-(2**63))), "text_key": F.hash("text"), "text": F.coalesce("text", F.lit(""))
+    })
     spans = (
-        repeated_spans(keyed.drop("doc_id"), min_words, seed_words)
+        repeated_spans(keyed.select("doc_key", "text_key", "text"), min_words, seed_words)
         .groupBy("doc_key", "text_key")
         .agg(F.collect_set(F.expr("shiftleft(cast(start as bigint), 32) + runs")).alias("spans"))
     )
-    joined = keyed.join(spans, ["doc_key", "text_key"], "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_cut(min_words), "doc_id long, n_words long, n_removed long, kept string")
+    others = keyed.drop("text", "doc_key", "text_key").schema.fields
+    schema = StructType([*others, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
+    return keyed.join(spans, ["doc_key", "text_key"], "left").mapInArrow(_cut(min_words, keep_layout), schema)
 
 
 def corpus_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts before and after, and a digest of what stays, for every document of a corpus folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
