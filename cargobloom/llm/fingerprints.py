@@ -50,7 +50,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, band: list[int]) ->
 
     A text without terms in the band uses all its terms; one without any has a hash of the text itself.
     """
-    known = "element_at(array({}), cast(shiftright(x & {}, 6) as int) + 1)".format(", ".join(f"{w}L" if w > -(2**63) else "shiftleft(1L, 63)" for w in band), (1 << LEXICON_BITS) - 1)
+    words = ",".join(map(str, band))
+    known = f"element_at(cast(split('{words}', ',') as array<bigint>), cast(shiftright(x & {(1 << LEXICON_BITS) - 1}, 6) as int) + 1)"  # folded to a constant
     steps = {
         "_all": _HASHES.format(text),
         "_band": f"filter(_all, x -> (shiftright({known}, cast(x & 63 as int)) & 1) = 1)",
