@@ -90,13 +90,13 @@ def alert_behind_target(
         .withColumn("prev_full", amount("prev_full"))
         .withColumn("full_year_target", full)
         .withColumn("required_by_now", F.col("full_year_target") * week / 52.0)
-        .withColumn("pace_ratio", F.col("fob_cur").cast("double") / F.col("required_by_now"))
+        .withColumn("pace_ratio", F.try_divide(F.col("fob_cur").cast("double"), F.col("required_by_now")))
     )
     return joined.where(
         has_ytd & (F.col("prev_full") > 0) & (F.col("required_by_now") > 0) & (F.col("pace_ratio") < tolerance)
     ).select(
         "country", "target_pct", "full_year_target", "required_by_now", "fob_cur",
-        (F.col("fob_cur").cast("double") / F.col("full_year_target") * 100.0).alias("pct_done"),
+        (F.try_divide(F.col("fob_cur").cast("double"), F.col("full_year_target")) * 100.0).alias("pct_done"),
         "pace_ratio",
         (F.col("required_by_now") - F.col("fob_cur").cast("double")).alias("gap"),
         F.when(F.col("pace_ratio") < critical, "critical").otherwise("warning").alias("severity"),

@@ -66,7 +66,7 @@ def _behind_target(lines, targets, year, weeks_last, tolerance=0.9, critical=0.7
         "country", "target_pct", F.explode(F.sequence(F.lit(1), F.lit(weeks_last))).alias("as_of_week"))
     full = F.col("prev_full").cast("double") * (1.0 + F.col("target_pct") / 100.0)
     req = full * F.col("as_of_week") / 52.0
-    ratio = F.coalesce(F.col("fob_cur"), F.lit(0)).cast("double") / req
+    ratio = F.try_divide(F.coalesce(F.col("fob_cur"), F.lit(0)).cast("double"), req)
     joined = grid.join(prev, "country", "left").join(cur, ["country", "as_of_week"], "left")
     hits = joined.where(
         (F.col("as_of_week") >= first_ytd) & (F.col("prev_full") > 0) & (req > 0) & (ratio < tolerance))

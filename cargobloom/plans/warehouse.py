@@ -72,9 +72,9 @@ def normalized_table_root(spark: SparkSession, folder: str) -> str:
 
 def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized order lines of `folder`: the committed table for the current inputs,
-    built first if no session has built it yet. Within one session the inputs
-    are checked once."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    built first if no session has built it yet. The inputs are checked on every
+    call, so a changed upload shows in the same session."""
+    key = (spark.sparkContext.applicationId, normalized_table_root(spark, folder))
     with _LOCK:
         if key not in _RESOLVED:
             _RESOLVED[key] = _materialize(spark, folder)
@@ -85,12 +85,6 @@ def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _materialize(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     raw = t.order_lines
-    # Normalization is regex-bound: when the scan yields fewer splits than
-    # there are task slots (a few large row groups), spread the rows
-    # round-robin first. With many input files this never triggers.
-    slots = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < slots:
-        raw = raw.repartition(slots)
     plan = ol.load_order_lines(raw, t.upload_files, t.airports)
     root = normalized_table_root(spark, folder)
     run = current_run(spark, root, _OUTPUT, _SCOPE)

@@ -33,7 +33,9 @@ def load_targets(target_saves: DataFrame) -> DataFrame:
     or text reading as a number, become doubles; anything else is 0. When a
     key repeats inside one body, the last occurrence wins.
     """
-    parsed = target_saves.select(
+    # from_json stops after the first value; a list around the body shows whether it is just one, in standard JSON.
+    whole = F.from_json(F.concat(F.lit("["), "targets", F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    parsed = target_saves.where((F.size(whole) == 2) & (F.get(whole, F.lit(1)) == "end")).select(
         "save_id", "saved_at", "year", F.from_json("targets", "map<string,string>").alias("doc")
     ).where(F.col("doc").isNotNull())
     latest = parsed.groupBy("year").agg(

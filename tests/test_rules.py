@@ -359,3 +359,15 @@ def test_uncapped_trend_view_ranks_every_row(spark):
     assert [r.rank for r in whole] == list(range(1, len(whole) + 1))
     assert [r.customer_name for r in whole[:10]] == [r.customer_name for r in capped]
     assert len(whole) == trend.where(F.col("flag").isin(*products.OUT_OF_TREND)).count()
+
+
+def test_only_whole_json_objects_are_usable_saves(spark):
+    from datetime import datetime
+
+    from cargobloom.sources.targets import load_targets
+
+    # Made-up save bodies: the first is valid, the later ones are not JSON objects.
+    bodies = ['{"A": 1}', '{"A": 2} trailing', "{'A': 2}", '{"A": 2}{"B": 3}', "[]", "", None]
+    saves = spark.createDataFrame(
+        [(i, datetime(2026, 1, 1 + i), 2026, b) for i, b in enumerate(bodies)], "save_id long, saved_at timestamp, year int, targets string")
+    assert [(r.country, r.target_pct) for r in load_targets(saves).collect()] == [("A", 1.0)]
