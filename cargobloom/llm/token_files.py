@@ -5,7 +5,10 @@ of consecutive documents. Re-Pair compresses it: the most frequent pairs of neig
 by new symbols, again and again, and the shard stores the two sides of each rule with the number of ids that
 its symbol stands for. Adding up those lengths finds a document's symbols without expanding what precedes.
 
-Pairs are counted within words: a shard's distinct words are compressed once, weighted by their use.
+Pairs lie within a document, so every document begins with a symbol of its own.
+
+The tokenizer splits texts at white space, between letters, digits and punctuation, and handles what lies
+between on its own. So each distinct span of a shard is tokenized once.
 
 The shards are rows of a Parquet table, so Spark commits, replicates and reads them like any other data.
 """
@@ -16,6 +19,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,13 +29,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargobloom.llm.pieces import gather
+from cargobloom.llm.wordhash import WHITE_SPACE, slices
 from cargobloom.session import checkpoint_root
 
 END_ID = 1
 #: A shard is closed at about this many text bytes.
 SHARD_BYTES = 8 << 20
-#: Re-Pair passes over a shard, and the pairs that one pass replaces at most.
-PASSES, PAIRS = 12, 256
+#: Re-Pair passes over a shard, the pairs that one pass replaces at most, and how often a pair must occur.
+PASSES, PAIRS, PAIR_USES = 6, 1024, 8
+
+_CELL_BITS = 20
+_SPACE, _LETTER, _DIGIT, _MARK, _JOINED = range(5)
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, doc_symbols array<int>, rules array<int>, lengths array<int>, symbols binary"
 
@@ -49,39 +57,92 @@ def vocabulary_size(tokenizer_file: str) -> int:
     return _tokenizer(Path(tokenizer_file).read_text(encoding="utf-8")).get_vocab_size()
 
 
-def repair(ids: np.ndarray, first: np.ndarray, weight: np.ndarray, fresh: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols and bounds of weighted sequences after Re-Pair, and its rules; rule r makes the symbol fresh + r.
+def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each byte, and whether a span ends between two kinds.
 
-    Each pass replaces frequent pairs that share no symbol, so that their replacements can't overlap.
+    Apostrophes and bars may belong to a contraction or a special token, and other than ASCII bytes may
+    combine with their neighbours, so no span ends beside them unless at white space.
+    """
+    kinds = np.full(256, _JOINED, np.uint8)
+    for code in range(33, 127):
+        c = chr(code)
+        if c not in "'|":
+            kinds[code] = _LETTER if c.isalpha() else _DIGIT if c.isdigit() else _MARK
+    kinds[list(WHITE_SPACE)] = _SPACE
+    ends = np.zeros((5, 5), bool)
+    ends[_SPACE, 1:] = True
+    ends[_LETTER:_JOINED, _LETTER:_JOINED] = ~np.eye(3, dtype=bool)
+    ends[_DIGIT, _DIGIT] = True
+    return kinds, ends
+
+
+_KINDS, _ENDS = _byte_kinds()
+
+
+def spans(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The spans of all texts, without white space, and where each text's spans begin (texts + 1). No text may be null."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    kinds = _KINDS[data]
+    inside = kinds != _SPACE
+    begins = inside.copy()
+    begins[1:] &= _ENDS.ravel()[kinds[:-1] * np.uint8(5) + kinds[1:]]
+    first = offsets[:-1][offsets[:-1] < len(data)]
+    begins[first] = inside[first]
+    start = np.flatnonzero(begins)
+    places = np.append(np.cumsum(inside)[start] - 1, np.count_nonzero(inside)).astype(np.int64)
+    found = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(places), pa.py_buffer(data[inside]))
+    return found.dictionary_encode(), np.searchsorted(start, offsets)
+
+
+def span_ids(tokenizer, found: list[str]) -> list[list[int]]:
+    """Ids of each span. Plain ASCII ones only need lower case before the model's merges; others take all steps."""
+    merge = tokenizer.model.tokenize
+    plain = [s.isascii() and s.isprintable() and "'" not in s and "|" not in s for s in found]
+    others = iter(tokenizer.encode_batch_fast([s for s, p in zip(found, plain) if not p], add_special_tokens=False))
+    return [[t.id for t in merge(s.lower())] if p else next(others).ids for s, p in zip(found, plain)]
+
+
+def repair(ids: np.ndarray, last: np.ndarray, fresh: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols after Re-Pair, which of them end a document, and the rules; rule r makes the symbol fresh + r.
+
+    `last` marks the ids that end a document. Each pass replaces the most frequent pairs, chosen so that no
+    symbol is the left side of one and the right side of another: their replacements can't overlap.
     """
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    ids, rules = ids.astype(np.int64), []
+    ids, rules = ids.astype(np.int32), []
     for _ in range(PASSES):
-        inner = row[1:] == row[:-1]
-        pairs = np.where(inner, ids[:-1] << 32 | ids[1:], -1)
-        kinds, which = np.unique(pairs, return_inverse=True)
-        uses = np.bincount(which, weight[row[:-1]], minlength=len(kinds)) if len(pairs) else np.zeros(0)
-        uses[kinds < 0] = 0
-        taken, chosen = set(), []
-        for k in np.argsort(-uses, kind="stable")[: 4 * PAIRS]:
-            left, right = int(kinds[k] >> 32), int(kinds[k] & 0xFFFFFFFF)
-            if uses[k] < 4 or len(chosen) == PAIRS:
+        pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:].astype(np.uint64)
+        # All uses of a pair fall into one cell, so pairs in cells with few uses needn't be told apart.
+        cells = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _CELL_BITS)).astype(np.int32)
+        uses = np.bincount(cells, minlength=1 << _CELL_BITS)
+        enough = max(PAIR_USES, int(np.partition(uses, -2 * PAIRS)[-2 * PAIRS]))
+        at = np.flatnonzero((uses >= enough)[cells] & ~last[:-1])
+        kinds, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        lefts, rights, chosen = set(), set(), []
+        for k in np.argsort(-counts.astype(np.int64), kind="stable"):
+            left, right = int(kinds[k]) >> 32, int(kinds[k]) & 0xFFFFFFFF
+            if counts[k] < PAIR_USES or len(chosen) == PAIRS:
                 break
-            if left != right and left not in taken and right not in taken:
-                taken |= {left, right}
+            if left != right and left not in rights and right not in lefts:
+                lefts.add(left)
+                rights.add(right)
                 chosen.append(k)
         if not chosen:
             break
-        symbol = np.full(len(kinds), -1)
+        symbol = np.full(len(kinds), -1, np.int32)
         symbol[chosen] = fresh + len(rules) + np.arange(len(chosen))
-        rules += [(int(kinds[k] >> 32), int(kinds[k] & 0xFFFFFFFF)) for k in chosen]
+        rules += [(int(kinds[k]) >> 32, int(kinds[k]) & 0xFFFFFFFF) for k in chosen]
         new = symbol[which]
-        hit = np.flatnonzero(new >= 0)
-        ids[hit] = new[hit]
+        hit = at[new >= 0]
+        ids[hit] = new[new >= 0]
         keep = np.ones(len(ids), bool)
         keep[hit + 1] = False
-        ids, row = ids[keep], row[keep]
-    return ids.astype(np.int32), np.searchsorted(row, np.arange(len(first))), np.array(rules, np.int32).reshape(-1, 2)
+        last = last.copy()
+        last[hit] = last[hit + 1]
+        ids, last = ids[keep], last[keep]
+    return ids, last, np.array(rules, np.int32).reshape(-1, 2)
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, fresh: int) -> np.ndarray:
@@ -96,29 +157,29 @@ def expand(symbols: np.ndarray, rules: np.ndarray, fresh: int) -> np.ndarray:
     return symbols
 
 
-def _shard(definition: str, doc_ids: list, texts: list[str]) -> dict:
-    """One row of SHARDS."""
+def _shard(definition: str, parts: list[pa.RecordBatch]) -> dict:
+    """One row of SHARDS, from rows of doc_id and text."""
     tokenizer = _tokenizer(definition)
-    number: dict[str, int] = {}
-    words, counts = [], []
-    for text in texts:
-        found = text.split()
-        counts.append(len(found) + 1)
-        words += [number.setdefault(w, len(number) + 1) for w in found]
-        words.append(0)  # the end id
-    encoded = [[END_ID], *(e.ids for e in tokenizer.encode_batch(list(number), add_special_tokens=False))]
-    size = np.array([len(e) for e in encoded])
-    ids = np.concatenate([np.array(e, np.int32) for e in encoded])
-    words, fresh = np.array(words, np.int64), tokenizer.get_vocab_size()
-    symbols, first, rules = repair(ids, np.concatenate([[0], np.cumsum(size)]), np.bincount(words, minlength=len(size)), fresh)
+    texts = pa.concat_arrays([p.column("text").cast(pa.large_string()).fill_null("") for p in parts])
+    found, begin = spans(texts)
+    encoded = span_ids(tokenizer, found.dictionary.to_pylist())
+    first = np.cumsum([0, *map(len, encoded)])
+    known = np.fromiter(chain.from_iterable(encoded), np.int32, first[-1])
+    span = found.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(np.diff(first)[span])])[begin[1:]] + np.arange(len(texts))  # places of the end ids
+    ids = np.full(ends[-1] + 1, END_ID, np.int32)
+    last = np.zeros(len(ids), bool)
+    last[ends] = True
+    ids[~last] = gather(known, first[span], first[span + 1])
+    fresh = tokenizer.get_vocab_size()
+    symbols, last, rules = repair(ids, last, fresh)
     lengths = np.ones(fresh + len(rules), np.int32)
     for r, (a, b) in enumerate(rules):
         lengths[fresh + r] = lengths[a] + lengths[b]
-    begin = np.concatenate([[0], np.cumsum(first[words + 1] - first[words])])
-    ends = begin[np.cumsum(counts)]
     return {
-        "n_tokens": int(size[words].sum()), "doc_ids": doc_ids, "doc_symbols": np.diff(ends, prepend=0).tolist(),
-        "rules": rules.ravel().tolist(), "lengths": lengths[fresh:].tolist(), "symbols": gather(symbols, first[words], first[words + 1]).astype("<i4").tobytes(),
+        "n_tokens": len(ids), "doc_ids": pa.concat_arrays([p.column("doc_id") for p in parts]).to_pylist(),
+        "doc_symbols": np.diff(np.flatnonzero(last), prepend=-1).tolist(),
+        "rules": rules.ravel().tolist(), "lengths": lengths[fresh:].tolist(), "symbols": symbols.astype("<i4").tobytes(),
     }
 
 
@@ -131,18 +192,16 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     sent = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, held, ids, texts = TaskContext.get().partitionId(), 0, 0, [], []
+        part, shard, held, parts = TaskContext.get().partitionId(), 0, 0, []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py() or ""
-                ids.append(doc_id)
-                texts.append(text)
-                held += len(text)
+            for rows in slices(batch, "text"):
+                parts.append(rows)
+                held += rows.nbytes
                 if held >= SHARD_BYTES:
-                    yield pa.RecordBatch.from_pylist([{"part": part, "shard": shard, **_shard(sent.value, ids, texts)}], schema)
-                    shard, held, ids, texts = shard + 1, 0, [], []
-        if ids:
-            yield pa.RecordBatch.from_pylist([{"part": part, "shard": shard, **_shard(sent.value, ids, texts)}], schema)
+                    yield pa.RecordBatch.from_pylist([{"part": part, "shard": shard, **_shard(sent.value, parts)}], schema)
+                    shard, held, parts = shard + 1, 0, []
+        if parts:
+            yield pa.RecordBatch.from_pylist([{"part": part, "shard": shard, **_shard(sent.value, parts)}], schema)
 
     whole, ints = pa.int64(), pa.list_(pa.int32())
     schema = pa.schema({"part": pa.int32(), "shard": pa.int32(), "n_tokens": whole, "doc_ids": pa.list_(whole), "doc_symbols": ints, "rules": ints, "lengths": ints, "symbols": pa.binary()})
