@@ -103,7 +103,7 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> dict:
             yield pa.record_batch({"machine": [i], "weights": [(w[:-1] * scale).tolist()], "bias": [float(w[-1])]})
 
     texts = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])  # at most `rows` ids a language
-    learned = texts.coalesce(1).sortWithinPartitions("doc_id", "text").mapInArrow(learn, "machine long, weights array<double>, bias double").collect()
+    learned = texts.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(learn, "machine long, weights array<double>, bias double").collect()
     learned.sort(key=lambda r: r.machine)
     return {
         "languages": languages, "families": families, "machines": machines,

@@ -83,7 +83,7 @@ def train(labelled: DataFrame) -> np.ndarray:
         w = fit(examples)
         yield pa.record_batch({"feature": np.flatnonzero(w), "weight": w[w != 0]})
 
-    learned = labelled.coalesce(1).sortWithinPartitions("doc_id", "text").mapInArrow(learn, "feature long, weight double").toArrow()
+    learned = labelled.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(learn, "feature long, weight double").toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[learned.column("feature").to_numpy()] = learned.column("weight").to_numpy()
     return weights
