@@ -27,10 +27,11 @@ IDF_BAND = (3.0, 20.0)
 RANGES = 1 << 16
 RANGE_DOCUMENTS = 2000
 
-_TERMS = r"filter(split(lower({0}), '[^\\p{{L}}\\p{{M}}\\p{{N}}]+'), w -> w != '')"
-_HASHES = f"sort_array(array_distinct(transform({_TERMS}, w -> xxhash64(w) & 9223372036854775807)))"
-#: The lexicon part of a term (its highest bits) and how thin a subset may get and still hold it.
-_SUBSET = "(shiftright(x, 58) * 64 + length(bin(x & 288230376151711743)))"
+#: The distinct terms of a text, and their hashes in order.
+_TERMS = r"array_remove(array_distinct(split(lower({0}), '[^\\p{{L}}\\p{{M}}\\p{{N}}]+')), '')"
+_HASHES = f"sort_array(transform({_TERMS}, w -> xxhash64(w) & 9223372036854775807))"
+#: The lexicon part of a term (its highest bits) and how thin a subset may get and still hold it. Grows with the hash.
+_SUBSET = "shiftright(x, 58) * 64 + cast(log2((x & 288230376151711743) | 1) as int)"
 
 
 def lexicon_band(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> list[int]:
@@ -54,21 +55,21 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, band: list[int]) ->
     known = f"element_at(cast(split('{words}', ',') as array<bigint>), cast(shiftright(x & {(1 << LEXICON_BITS) - 1}, 6) as int) + 1)"  # folded to a constant
     steps = {
         "_all": _HASHES.format(text),
-        "_band": f"filter(_all, x -> (shiftright({known}, cast(x & 63 as int)) & 1) = 1)",
+        "_band": f"filter(_all, x -> getbit({known}, cast(x & 63 as int)) = 1)",
         "_terms": "if(size(_band) > 0, _band, _all)",
         "_keys": f"transform(_terms, x -> {_SUBSET})",
-        "_subsets": "array_distinct(_keys)",
-        "_thinnest": "filter(_subsets, (s, i) -> i = 0 or shiftright(_subsets[i - 1], 6) != shiftright(s, 6))",
-        "_kept": "filter(_terms, (x, i) -> array_contains(_thinnest, _keys[i]))",
-        "_of": "filter(_keys, k -> array_contains(_thinnest, k))",
+        # Keys are in order, so the terms of a subset lie side by side, from where its key starts to where the next one does.
+        "_starts": "if(size(_keys) > 0, filter(sequence(0, size(_keys) - 1), i -> i = 0 or _keys[i] != _keys[i - 1]), array())",
+        "_thinnest": "filter(sequence(0, size(_starts)), j -> j < size(_starts) and (j = 0 or shiftright(_keys[_starts[j]], 6) != shiftright(_keys[_starts[j - 1]], 6)))",
         name: f"""if(size(_all) > 0,
-            array_join(transform(_thinnest, s -> lpad(hex(shiftright(s, 6)), 2, '0') || lpad(hex(xxhash64(filter(_kept, (x, i) -> _of[i] = s)) & 4294967295), 8, '0')), '-'),
+            array_join(transform(_thinnest, j -> lpad(hex(shiftright(_keys[_starts[j]], 6)), 2, '0') || lpad(hex(xxhash64(
+                slice(_terms, _starts[j] + 1, coalesce(get(_starts, j + 1), size(_terms)) - _starts[j])) & 4294967295), 8, '0')), '-'),
             hex(xxhash64({text})))""",
     }
     for column, expression in steps.items():
         # A generated column is computed once for each row; a projected one may move into the lambdas that use it.
         docs = docs.select("*", F.explode(F.array(F.expr(expression))).alias(column))
-    return docs.drop("_all", "_band", "_terms", "_keys", "_subsets", "_thinnest", "_kept", "_of")
+    return docs.drop("_all", "_band", "_terms", "_keys", "_starts", "_thinnest")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -76,17 +77,21 @@ def likeness(a: str, b: str) -> Column:
     return F.expr(f"size(array_intersect(split({a}, '-'), split({b}, '-'))) / cast(greatest(size(split({a}, '-')), size(split({b}, '-'))) as double)")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], ids: DataFrame | None = None) -> DataFrame:
     """`docs` with next_<column> of the row that follows by doc_id; the first row follows the last.
 
+    `ids` names a plainer source of the same doc_id values, so that setting the ranges doesn't compute all of `docs`.
+
     Rows are dealt to ranges of ids, and the first of each range is also sent to the range before it. A null
     id comes first; rows with the same id are ordered by their text.
     """
-    span = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
+    ids = (docs if ids is None else ids).select("doc_id")
+    span = ids.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
     ranges = min(RANGES, max(1, span.n // RANGE_DOCUMENTS))
     width = ((span.high or 0) - (span.low or 0) + 1) / ranges
-    ranged = docs.withColumn("_range", F.coalesce(F.floor((F.col("doc_id").cast("double") - float(span.low or 0)) / width), F.lit(-1)))
-    firsts = ranged.groupBy("_range").agg(F.min("doc_id").alias("_first"))  # RANGES + 1 rows at most
+    place = F.coalesce(F.floor((F.col("doc_id").cast("double") - float(span.low or 0)) / width), F.lit(-1))
+    ranged = docs.withColumn("_range", place)
+    firsts = ids.groupBy(place.alias("_range")).agg(F.min("doc_id").alias("_first"))  # RANGES + 1 rows at most
     order = Window.orderBy("_range")
     last = firsts.agg(F.max("_range")).first()[0]
     firsts = firsts.select("_first", F.coalesce(F.lag("_range").over(order), F.lit(last)).alias("_before"))
@@ -104,7 +109,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document of a corpus folder, and how alike they stay when the last quarter is replaced."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     band = lexicon_band(docs)
-    pairs = with_next(with_fingerprint(docs, "text", "fingerprint", band), ["text", "fingerprint"])
+    pairs = with_next(with_fingerprint(docs, "text", "fingerprint", band), ["text", "fingerprint"], docs)
     pairs = pairs.withColumn("n_chars", F.char_length("text").cast("long")).withColumn(
         "edited", F.expr("left(text, cast(n_chars - n_chars div 4 as int)) || left(next_text, cast(n_chars div 4 as int))")
     )
