@@ -100,8 +100,7 @@ def with_next(docs: DataFrame, columns: list[str], ids: DataFrame | None = None)
     before = F.struct(F.col("_before").alias("range"), F.lit(True).alias("guest"))
     dealt = guests.withColumn("_place", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, before))))
     follows = Window.partitionBy("_place.range").orderBy("_place.guest", "doc_id", F.xxhash64("text"))
-    for c in columns:
-        dealt = dealt.withColumn(f"next_{c}", F.lead(c).over(follows))
+    dealt = dealt.select("*", *[F.lead(c).over(follows).alias(f"next_{c}") for c in columns])  # one select, one shuffle
     return dealt.where("not _place.guest").drop("_range", "_first", "_before", "_place")
 
 
