@@ -9,6 +9,8 @@ prunes partitions and pushes its filters and columns into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cargobloom.operators import alerts, backfill, calendar, commercial, custome
 from cargobloom.operators import scope as scope_ops
 from cargobloom.operators import seasonality, shipments, targets
 from cargobloom.plans import reports
-from cargobloom.plans.reports_sql import SAVED_TARGETS
+from cargobloom.plans.settings import SAVED_TARGETS
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.plans.warehouse import normalized_lines
 from cargobloom.session import checkpoint_root
@@ -427,12 +429,17 @@ def alert_backfill(spark, folder):
 
 
 def stream_order_lines(spark, folder):
-    """Ingest the folder's upload and line files as streams, then return the current lines."""
+    """Ingest the folder's new upload and line files as streams, then return the current lines.
+
+    The folder has one lasting sink and checkpoint, so a later call reads only the files that came since. Files
+    count by name: one that is rewritten in place is not read again.
+    """
     t = Tables(spark, folder)
-    run = f"{_root(spark, 'stream')}/run-{new_run_id()}"
+    run = f"{_root(spark, 'stream')}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()}"
     paths = streaming.StreamPaths(
-        lines_source=folder, uploads_source=folder, sink=f"{run}/sink", checkpoint=f"{run}/checkpoint",
-        lines_glob="order_lines.parquet", uploads_glob="upload_files.parquet",
+        # As patterns, the names match a single file as well as a folder of part files.
+        lines_source=f"{folder}/{{order_lines.parquet}}", uploads_source=f"{folder}/{{upload_files.parquet}}",
+        sink=f"{run}/sink", checkpoint=f"{run}/checkpoint",
     )
     streaming.run_until_caught_up(streaming.start_ingestion(
         spark, paths, t.order_lines.schema, t.upload_files.schema, t.airports

@@ -6,6 +6,7 @@ They are built from the statements of the individual reports.
 from cargobloom.operators import commercial_sql as c
 from cargobloom.operators import logistics_sql as lg
 from cargobloom.operators.logistics import HORIZON_STAGES
+from cargobloom.plans.settings import SAVED_TARGETS
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.sources.order_lines_sql import NORMALIZED_LINES_CTES
 
@@ -78,7 +79,6 @@ EXPORT_EXTRACTS_SQL = "\nUNION ALL\n".join([
 ])
 
 # The example target set saved by the packaged save job: year, then (country, percent) pairs.
-SAVED_TARGETS = (2027, (("United States", 12.0), ("Mexico", 0.0), ("Japan", -5.0), ("Peru", 500.0)))
 
 SAVE_TARGETS_SQL = (
     f"WITH {c.LOAD_TARGETS_CTE} SELECT CAST(year AS INTEGER) AS year, country, target_pct FROM stored "

@@ -30,3 +30,6 @@ class ReportSettings:
 
 
 STANDARD = ReportSettings()
+
+#: Year and percents by country that the packaged save job stores.
+SAVED_TARGETS = (2027, (("United States", 12.0), ("Mexico", 0.0), ("Japan", -5.0), ("Peru", 500.0)))

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cargobloom.plans import jobs
 from cargobloom.sources.order_lines import load_order_lines
 from cargobloom.sources.outputs import read_output
 from cargobloom.sources.tables import Tables
@@ -57,3 +58,19 @@ def test_restarts_converge_to_batch_load(spark, odd_folder):
 
     invalid = quarantined_lines(spark, paths)
     assert invalid.where(F.col("missing_columns") == "").count() == 0
+
+
+def test_job_reads_folder_tables_and_resumes(spark, odd_folder, tmp_path):
+    for name in ("order_lines", "upload_files", "airports"):
+        spark.read.parquet(f"{odd_folder}/{name}.parquet").repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    t = Tables(spark, str(tmp_path))
+    expected = load_order_lines(t.order_lines, t.upload_files, t.airports)
+    first = jobs.stream_order_lines(spark, str(tmp_path))
+    assert _rows(first.select(*expected.columns)) == _rows(expected)
+    # A call without new files reads nothing; one more part file adds its lines.
+    again = jobs.stream_order_lines(spark, str(tmp_path))
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    t.order_lines.limit(5).write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+    more = jobs.stream_order_lines(spark, str(tmp_path))
+    assert set(first.inputFiles()) < set(more.inputFiles())
+    assert _rows(more.select(*expected.columns)) == _rows(load_order_lines(Tables(spark, str(tmp_path)).order_lines, t.upload_files, t.airports))
