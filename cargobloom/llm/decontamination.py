@@ -1,7 +1,8 @@
 """Find benchmark items, verbatim or edited, in training documents.
 
-1. Of each run of SEED_RUN word n-grams of an item, the one that is rarest in the corpus is a seed. So
-   every part of an item has seeds, however often the item itself was copied.
+1. An alignment whose matches outnumber its edits by k leaves at least k - 1 word pairs of the item intact.
+   So if all but k - 2 pairs are seeds, every copy that reaches the wanted score holds one. The k - 2 pairs
+   left out are those most common in the corpus.
 2. Documents that hold a seed are candidates for its item, at the place where the seed puts it.
 3. A Smith-Waterman alignment of the item with the words around that place gives the score: matching words
    less edits, as a share of the item's words. A verbatim copy has 1.
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from cargobloom.llm.wordhash import LETTERS, read_words, slices
 
-SEED_WORDS = 3
-SEED_RUN = 4
+SEED_WORDS = 2
+MIN_WORDS = 3
 MIN_SCORE = 0.5
 BLOCK_ITEMS = 20_000
 
@@ -88,21 +89,22 @@ def _block_matches(docs: DataFrame, items: pa.Table, min_score: float) -> DataFr
     uses = np.zeros(len(every.value.hashes), np.int64)
     uses[counted.column("gram").to_numpy()] = counted.column("n").to_numpy()
 
+    least = np.ceil(min_score * words.counts() - 1e-9).astype(np.int64)  # matches less edits of a copy that counts
     seed_of = []
-    for item in range(len(item_ids)):
-        at = np.arange(words.first[item], max(words.first[item], words.first[item + 1] - SEED_WORDS + 1))
+    for item in np.flatnonzero(words.counts() >= MIN_WORDS):
+        at = np.arange(words.first[item], words.first[item + 1] - SEED_WORDS + 1)
         rarity = uses[np.searchsorted(every.value.hashes, grams[at])]
-        runs = max(1, len(at) - SEED_RUN + 1) if len(at) else 0
-        seed_of += [(item, p) for p in {i + int(rarity[i : i + SEED_RUN].argmin()) for i in range(runs)}]
+        spare = max(0, least[item] - 2)
+        seed_of += [(item, p) for p in np.argsort(rarity, kind="stable")[: len(at) - spare]]
     seeds = np.array(seed_of, np.int64).reshape(-1, 2)
     seed_hash = grams[words.first[seeds[:, 0]] + seeds[:, 1]]
     order = np.argsort(seed_hash, kind="stable")
     seeds, lookup = seeds[order], _Lookup(seed_hash)
     begins = np.searchsorted(seed_hash[order], lookup.hashes)
-    sent = docs.sparkSession.sparkContext.broadcast((lookup, seeds, np.append(begins, len(seeds)), words.hashes, words.first, item_ids))
+    sent = docs.sparkSession.sparkContext.broadcast((lookup, seeds, np.append(begins, len(seeds)), words.hashes, words.first, least, item_ids))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, seeds, begins, item_words, item_first, item_ids = sent.value
+        lookup, seeds, begins, item_words, item_first, least, item_ids = sent.value
         for batch in batches:
             for part in slices(batch, "text"):
                 text = read_words(part.column("text"), LETTERS)
@@ -120,8 +122,9 @@ def _block_matches(docs: DataFrame, items: pa.Table, min_score: float) -> DataFr
                 scores = np.zeros(places.shape[1])
                 length, row, item, begin = places
                 slack = np.maximum(4, length // 4)
-                lower = np.maximum(text.first[row], begin - slack)
-                upper = np.minimum(text.first[row + 1], begin + length + 2 * slack)
+                added = length - least[item]  # a copy with more words added scores too low
+                lower = np.maximum(text.first[row], begin - added)
+                upper = np.minimum(text.first[row + 1], begin + slack + length + added)
                 step = max(1, _CELLS // max(1, int((upper - lower).max(initial=1))))
                 for i in range(0, len(row), step):
                     some = slice(i, i + step)
@@ -145,7 +148,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     `docs` has doc_id and text, `benchmark` item_id and text; further columns are left out. One row for each
     document row and item at or over `min_score`. Null and empty texts match nothing, nor do items of fewer
-    than SEED_WORDS words or without an id. Rows that repeat are each reported.
+    than MIN_WORDS words or without an id. Rows that repeat are each reported. No match is missed as long as
+    `min_score` asks for two words or more of an item.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -42,6 +43,22 @@ def test_verbatim_and_edited_items_are_found(spark):
     assert decontamination.benchmark_matches(docs, items.limit(0)).isEmpty()
 
 
+def test_no_edited_copy_over_the_score_is_missed(spark):
+    """Copies of made-up items, edited at even distances and at random, beside verbatim ones."""
+    rng = random.Random(3)
+    items = {i: [f"w{rng.randrange(400)}" for _ in range(n)] for i, n in enumerate([3, 4, 5, 8, 15, 15, 15, 20, 31, 50])}
+    texts = [list(words) for words in items.values()]
+    for words in items.values():
+        texts += [[f"new{i}" if i % n == n - 1 else w for i, w in enumerate(words)] for n in (4, 5, 6)]
+        texts += [[x for i, w in enumerate(words) for x in ([w, "more"] if i % n == n - 1 else [w])] for n in (2, 3)]
+        for _ in range(12):
+            texts.append([x for w in words for x in rng.choices([[w], ["new"], [], [w, "more"]], [80, 12, 4, 4])[0]])
+    wanted = {(d, i) for d, text in enumerate(texts) for i, words in items.items() if 2 * plain_alignment(words, text) >= len(words)}
+    docs = spark.createDataFrame([(d, " ".join(["before"] * 40 + t + ["after"] * 40)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()} == wanted
+
+
 @pytest.fixture(scope="module")
 def corpus():
     rng = np.random.default_rng(2)
