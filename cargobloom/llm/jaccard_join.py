@@ -1,17 +1,15 @@
 """Link documents whose sets of word shingles have a given Jaccard similarity, and group what is linked.
 
-From a threshold of 90 percent on the result is exact: every pair at or over it is linked, none below it.
-Under 90 percent no wrong pair is linked either, but a set with more than MANY_GROUPS * GROUP_SHINGLES
-shingles uses groups of GROUP_SHINGLES. Smaller ones would also be equal in texts that merely share a
-passage. A pair right at 80 percent then fails to meet in any of its groups about once in a hundred times,
-and practically never from 85 percent on.
+The result is exact: every pair at or over the threshold is linked, none below it.
 
 1. Each text becomes the set of its distinct shingle hashes. Equal sets share a signature and are one node
    from here on, so exact copies cost nothing further, however many there are.
 2. Two sets of similarity t with s shingles in the smaller one differ in at most s * (1 - t) / t shingles.
    A set's shingles are hashed into more groups than that. If more groups than may differ hold shingles,
    one of them is equal in both; the few sets whose shingles crowd in fewer groups use as many of their
-   smallest shingles instead. Sets that share a group's hash are candidates, connected candidates a cluster.
+   smallest shingles instead. Groups that no other set has come first in a fixed order of all groups. Two
+   similar sets also share one of their first groups in that order, one more than may differ. So texts that
+   merely share a passage rarely meet. Sets that share such a group are candidates, connected ones a cluster.
    Group numbers depend on the size; a set that may match one of the next size class is keyed for both.
 3. Inside a cluster, shingles are hashed into COORDINATES groups. The group counts of a set are a point in a
    packed R-tree. The summed minima of two points' coordinates bound the shingles that two sets share, and
@@ -41,8 +39,6 @@ PERCENT = 80
 COORDINATES = 32
 LEAF_SETS = 32
 SLICE_SETS = 1000
-GROUP_SHINGLES = 6
-MANY_GROUPS = 8
 
 _NO_ID = -(2**63)
 
@@ -85,21 +81,22 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the groups of each set, and the row of each key. Sets that can only match equal sets have none."""
+def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> pa.ListArray:
+    """Per set and size class it is keyed for: the keys of its groups, and how many of the first ones are enough.
+
+    Sets that can only match equal sets have none.
+    """
     size = np.diff(first)
     bounds = _size_classes(percent, int(size.max(initial=1)) * 100 // percent + 1)
     own = np.searchsorted(bounds, size, side="right") - 1
-    keys, rows = [], []
+    keys, entries, rows, enough = [], [], [], []
     for step in (0, 1):
         kind = np.maximum(own, 0) + step
         differ = (bounds[np.minimum(kind + 1, len(bounds) - 1)] - 1) * (100 - percent) // percent
         wanted = (own >= 0) & (differ > 0) & ((step == 0) | (size * 100 // percent >= bounds[np.minimum(kind, len(bounds) - 1)]))
         row = np.flatnonzero(wanted)
         kind, differ = kind[row], differ[row]
-        exact = differ + 3 + differ * (100 - percent) * 4 // (3 * percent)
-        roomy = bounds[kind] // GROUP_SHINGLES
-        groups = np.where((percent < 90) & (roomy > MANY_GROUPS), np.minimum(exact, roomy), exact)
+        groups = differ + 3 + differ * (100 - percent) * 4 // (3 * percent)
         begin = np.concatenate([[0], np.cumsum(groups)])
         member = hashes[np.repeat(wanted, size)]
         at = np.repeat(np.arange(len(row)), size[row])
@@ -108,14 +105,19 @@ def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         of = np.repeat(np.arange(len(row)), groups)
         place = kind[of] << 32 | (np.arange(begin[-1]) - begin[of])
         content = _sums(mix(member), np.cumsum(sizes)) ^ mix(place.astype(np.uint64))
-        keys.append(mix(content[sizes > 0]))
-        rows.append(row[of][sizes > 0])
-        few = (groups == exact) & (np.bincount(of[sizes > 0], minlength=len(row)) <= differ)
+        filled = np.bincount(of[sizes > 0], minlength=len(row))
+        few = filled <= differ
         rank = np.arange(len(member)) - np.concatenate([[0], np.cumsum(size[row])])[at]
         least = few[at] & (rank <= differ[at])
-        keys.append(mix(member[least] ^ mix((~kind[at][least]).view(np.uint64))))
-        rows.append(row[at][least])
-    return np.concatenate(keys), np.concatenate(rows)
+        keys += [mix(content[sizes > 0]), mix(member[least] ^ mix((~kind[at][least]).view(np.uint64)))]
+        entries += [2 * row[of][sizes > 0] + step, 2 * row[at][least] + step]
+        rows.append(2 * row + step)
+        enough.append(differ + 1 + np.where(few, filled, 0))  # all keys of a crowded set
+    keys, entries, rows, enough = (np.concatenate(x) for x in (keys, entries, rows, enough))
+    order, by_row = np.argsort(entries, kind="stable"), np.argsort(rows)
+    ends = np.append(np.searchsorted(entries[order], rows[by_row]), len(keys)).astype(np.int32)
+    lists = pa.StructArray.from_arrays([pa.array(enough[by_row]), pa.ListArray.from_arrays(ends, keys[order].view(np.int64))], ["enough", "keys"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[by_row], 2 * np.arange(len(size) + 1)).astype(np.int32), lists)
 
 
 class Points:
@@ -173,17 +175,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = shingle_sets(part.column("text"), shingle_words)
-                keys, row = group_keys(hashes, first, percent)
-                order = np.argsort(row, kind="stable")
-                ends = np.searchsorted(row[order], np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.record_batch({
                     "doc_key": part.column("doc_key"),
                     "n_shingles": pa.array(np.diff(first)),
                     "node": signatures(hashes, first).view(np.int64),
-                    "keys": pa.ListArray.from_arrays(ends, keys[order].view(np.int64)),
+                    "groups": group_keys(hashes, first, percent),
                 })
 
-    sets = materialize(keyed.mapInArrow(describe, "doc_key long, n_shingles long, node long, keys array<long>"), "shingle-sets")
+    sets = materialize(keyed.mapInArrow(describe, "doc_key long, n_shingles long, node long, groups array<struct<enough:long,keys:array<long>>>"), "shingle-sets")
     firsts = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_key").alias("doc_key"))
     clusters = _clusters(sets)
     joined = components(_links(keyed, clusters.join(firsts, "node"), shingle_words, percent))
@@ -201,6 +200,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 
 def _clusters(sets: DataFrame) -> DataFrame:
     """Nodes that may be linked with others: node, cluster, shared (number of groups shared)."""
+    sets = sets.select("node", F.inline("groups"))
     keys = sets.select(F.explode("keys").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("key", "hub")
     shared = materialize(shared, "shared-groups")
@@ -208,13 +208,18 @@ def _clusters(sets: DataFrame) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("keys")
-            node = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), keys.value_lengths().to_numpy(zero_copy_only=False))
-            keys = keys.flatten().to_numpy(zero_copy_only=False)
+            keys, enough = batch.column("keys"), batch.column("enough").to_numpy()
+            row = np.repeat(np.arange(len(batch)), keys.value_lengths().to_numpy())
+            keys = keys.flatten().to_numpy()
             hit = may_hold(seen.value, keys.view(np.uint64))
-            yield pa.record_batch({"key": keys[hit], "node": node[hit]})
-
-    edges = sets.select("node", "keys").mapInArrow(candidates, "key long, node long").distinct().join(shared, "key")
+            enough = enough - np.bincount(row[~hit], minlength=len(batch))  # what no other set has comes first
+            keys, row = keys[hit], row[hit]
+            order = np.lexsort((keys, row))
+            keys, row = keys[order], row[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < enough[row]
+            yield pa.record_batch({"key": keys[kept], "node": batch.column("node").to_numpy()[row[kept]]})
+
+    edges = sets.mapInArrow(candidates, "key long, node long").distinct().join(shared, "key")
     edges = materialize(edges.groupBy("node", "hub").agg(F.count("key").alias("shared")), "candidates")
     found = components(edges.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     return found.select("node", F.col("component").alias("cluster")).join(edges.groupBy("node").agg(F.sum("shared").alias("shared")), "node")

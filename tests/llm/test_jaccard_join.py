@@ -53,6 +53,15 @@ def test_equals_brute_force(spark, monkeypatch, width, percent, slice_sets):
     assert result(spark, rows, width, percent) == by_brute_force(rows, width, percent)
 
 
+def test_every_pair_right_at_the_threshold_is_linked(spark):
+    """Made-up pairs of 72 shingles each that share 64 of 80."""
+    rng, rows = random.Random(4), []
+    for i in range(200):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(76)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:2], "x", *words[3:30], "y", *words[31:]]))]
+    assert result(spark, rows, 5, 80) == {i: (72, i - i % 2) for i in range(400)}
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (5, "a b c d"), (5, "a b c d"), (9, "other words here")], "doc_id long, text string")
     got = sorted(((r.doc_id, r.component_id) for r in similar_documents(docs, 3, 90).collect()), key=str)
