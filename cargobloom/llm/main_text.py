@@ -4,6 +4,7 @@ Text nodes are grouped by their path of tags from the root. A path's ratio is th
 its punctuation per node; both are smoothed over neighbouring paths in page order, multiplied, and compared
 with a threshold. Running text stands out against menus and link lists. The selected nodes vote for the
 innermost section around them, and the text of that section is the page's, short paragraphs and headings included.
+So is the text right inside any other section with selected nodes, as an article can lie in several parts.
 
 Menus, footers, adverts, forms, comments and the like inside that section are left out by what their tags,
 classes and ids call them.
@@ -114,10 +115,12 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     chosen = content_paths(page.nodes)
-    held = [0] * len(page.tags)
+    held, parts = [0] * len(page.tags), set()
     for data, path, section, _ in page.nodes:
         if path in chosen:
             held[section] += len(data.strip())
+            if data.strip():
+                parts.add(section)
     for s in range(len(held) - 1, 0, -1):  # a section's text is in all sections around it
         held[page.around[s]] += held[s]
     root = max((s for s in range(len(held)) if held[s] >= 0.6 * held[0]), default=0)
@@ -130,7 +133,7 @@ def main_text(html: str | None) -> str:
         inside[s] = inside[page.around[s]]
     blocks: dict[int, list[str]] = defaultdict(list)
     for data, _, section, block in page.nodes:
-        if inside[section]:
+        if inside[section] or section in parts:
             blocks[block].append(data)
     texts = (_SPACE.sub(" ", "".join(parts)).strip() for parts in blocks.values())
     return "\n".join(t for t in texts if t)

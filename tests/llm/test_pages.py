@@ -15,6 +15,8 @@ TEMPLATE = (
 @pytest.mark.parametrize("body, text", [
     ("<article><h1>Head &amp; line</h1><p><b>First, one.<br><p>Second\n  two.</p><p>x</p></article>", "Head & line\nFirst, one.\nSecond two.\nx"),
     ('<div id="content"><h2>T</h2><p>A long paragraph, with text.</p><div class="comments"><p>Reader, says a lot of things here.</p></div></div>', "T\nA long paragraph, with text."),
+    ("<div><h2>A</h2><p>The first part, which is longer, holds most of the text.</p></div><div><h2>B</h2><p>The second, shorter part.</p></div>",
+     "A\nThe first part, which is longer, holds most of the text.\nB\nThe second, shorter part."),
     ("<main><ul><li>one<li>two</ul><p>Some text, here.</main>", "one\ntwo\nSome text, here."),
 ])
 def test_main_text(body, text):
