@@ -7,7 +7,7 @@ innermost section around them, and the text of that section is the page's, short
 So is the text right inside any other section with selected nodes, as an article can lie in several parts.
 
 Menus, footers, adverts, forms, comments and the like inside that section are left out by what their tags,
-classes and ids call them.
+classes and ids call them. Forms and names are no reason to leave out an article, or what holds the page's text.
 """
 
 from __future__ import annotations
@@ -31,12 +31,14 @@ BLOCK = set(
 #: Elements that can be the section around a page's text.
 SECTION = set("article body div html main section td".split())
 #: Elements that never hold a page's text.
-LEFT_OUT = set("aside button dialog footer form head iframe input menu nav noscript object option script select style svg template textarea title".split())
+LEFT_OUT = set("aside button dialog footer head iframe input menu nav noscript object option script select style svg template textarea title".split())
 #: Words in a class, id or role that name what isn't a page's text.
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|hidden|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+#: Classes that tell what an element has or is about, not what it is.
+DESCRIBING = re.compile(r"(?:^|(?<=\s))(?:category|has|no|non|not|tag|with|without)[_-]\S*")
 PUNCTUATION = re.compile(r"[.,;:!?…。，]")
 _SPACE = re.compile(r"\s+")
 #: Closed by the start of another block, or by one of their own kind.
@@ -48,9 +50,11 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, left out, section number
+        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, left out, section number, doubtful element
         self.nodes: list[tuple[str, str, int, int]] = []
         self.around, self.tags, self.block = [0], [""], 0
+        self.doubtful, self.leading = [0], set()  # the doubtful element around each, those with the page's heading
+        self.within: list[int] = []  # the doubtful element around each node
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK or tag == "hr":
@@ -63,15 +67,22 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        within = any(t in ("article", "main") for t, _, _ in self.open)
+        within = any(t in ("article", "main") for t, *_ in self.open)
         out = self.open[-1][1] or tag in LEFT_OUT or (tag == "header" and not within) or any(k == "hidden" for k, _ in attrs)
-        out = out or (tag not in ("html", "body", "main") and bool(LEFT_OUT_NAMES.search(named)))
-        section = self.open[-1][2]
+        section, doubt = self.open[-1][2:]
+        if tag == "form" or (tag not in ("html", "body", "main", "article") and LEFT_OUT_NAMES.search(DESCRIBING.sub("", named))):
+            self.doubtful.append(doubt)
+            doubt = len(self.doubtful) - 1
+        if tag in ("h1", "main") and not out:
+            at = doubt
+            while at:
+                self.leading.add(at)
+                at = self.doubtful[at]
         if tag in SECTION:
             self.around.append(section)
             self.tags.append(tag)
             section = len(self.tags) - 1
-        self.open.append((tag, out, section))
+        self.open.append((tag, out, section, doubt))
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
         """Close the innermost open element of these tags, unless one of `stop` lies between."""
@@ -89,7 +100,27 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.nodes.append((data, "/".join(t for t, _, _ in self.open), self.open[-1][2], self.block))
+            self.nodes.append((data, "/".join(t for t, *_ in self.open), self.open[-1][2], self.block))
+            self.within.append(self.open[-1][3])
+
+    def kept_nodes(self) -> list[tuple[str, str, int, int]]:
+        """Nodes outside doubtful elements, and in those without which little text would be left.
+
+        That is half of the text for an element with the page's heading, and a tenth for others, such as long comments.
+        """
+        own = [0] * len(self.doubtful)
+        for (data, *_), e in zip(self.nodes, self.within):
+            own[e] += len(data.strip())
+        held = own.copy()
+        for e in range(len(held) - 1, 0, -1):
+            held[self.doubtful[e]] += held[e]
+        kept, sure = [True] + [False] * (len(own) - 1), own[0]
+        for e in sorted(range(1, len(own)), key=lambda e: (e not in self.leading, -held[e])):
+            if held[e] and held[e] >= (0.5 if e in self.leading else 0.9) * (sure + held[e]):
+                kept[e], sure = True, sure + own[e]
+        for e in range(1, len(own)):
+            kept[e] = kept[e] and kept[self.doubtful[e]]
+        return [node for node, e in zip(self.nodes, self.within) if kept[e]]
 
 
 def content_paths(nodes: list[tuple[str, str, int, int]]) -> set[str]:
@@ -114,9 +145,10 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    chosen = content_paths(page.nodes)
+    nodes = page.kept_nodes()
+    chosen = content_paths(nodes)
     held, parts = [0] * len(page.tags), set()
-    for data, path, section, _ in page.nodes:
+    for data, path, section, _ in nodes:
         if path in chosen:
             held[section] += len(data.strip())
             if data.strip():
@@ -132,7 +164,7 @@ def main_text(html: str | None) -> str:
     for s in range(root + 1, len(held)):
         inside[s] = inside[page.around[s]]
     blocks: dict[int, list[str]] = defaultdict(list)
-    for data, _, section, block in page.nodes:
+    for data, _, section, block in nodes:
         if inside[section] or section in parts:
             blocks[block].append(data)
     texts = (_SPACE.sub(" ", "".join(parts)).strip() for parts in blocks.values())

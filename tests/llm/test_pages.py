@@ -17,6 +17,9 @@ TEMPLATE = (
     ('<div id="content"><h2>T</h2><p>A long paragraph, with text.</p><div class="comments"><p>Reader, says a lot of things here.</p></div></div>', "T\nA long paragraph, with text."),
     ("<div><h2>A</h2><p>The first part, which is longer, holds most of the text.</p></div><div><h2>B</h2><p>The second, shorter part.</p></div>",
      "A\nThe first part, which is longer, holds most of the text.\nB\nThe second, shorter part."),
+    ('<article class="post category-social social"><p>Some text, here.</p></article>', "Some text, here."),
+    ('<div class="content no-sidebar"><p>Some text, here.</p></div>', "Some text, here."),
+    ('<form><div class="page social"><h1>T</h1><p>Some text, here.</p><div class="comments"><p>Reader, says a lot.</p></div></div></form>', "T\nSome text, here."),
     ("<main><ul><li>one<li>two</ul><p>Some text, here.</main>", "one\ntwo\nSome text, here."),
 ])
 def test_main_text(body, text):
