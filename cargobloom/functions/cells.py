@@ -17,6 +17,9 @@ from cargobloom.schema import LINE_AMOUNT
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+#: Cells that can be cast as they stand. Most are; only the others go through the rules below.
+_PLAIN_INTEGER, _PLAIN_AMOUNT = "^[0-9]{1,9}$", r"^-?[0-9]{1,13}(\.[0-9]{1,4})?$"
+
 
 def is_integral_text(text: Column) -> Column:
     """Whether a number's text (already known to read as a number) has an integral value.
@@ -60,14 +63,16 @@ def coerce_cells(
     "1,250", hexadecimal or too large -> 0; negatives stay).
     """
     cols = list(int_cols) + list(dec_cols)
-    s = df.withColumns({f"_s_{c}": strip_ws(F.col(c)) for c in cols})
+    plain = {c: F.coalesce(F.col(c).rlike(_PLAIN_INTEGER if c in int_cols else _PLAIN_AMOUNT), F.lit(False)) for c in cols}
+    s = df.withColumns({f"_s_{c}": F.when(~plain[c], strip_ws(F.col(c))) for c in cols})
     n = s.withColumns({
         f"_n_{c}": F.when(F.col(f"_s_{c}").rlike(NUMBER_PATTERN), F.col(f"_s_{c}")) for c in cols
     })
     d = n.withColumns({f"_d_{c}": F.col(f"_n_{c}").try_cast("decimal(38,18)") for c in int_cols})
     out = d.withColumns({
-        **{f"{c}{suffix}": integral_value(F.col(f"_d_{c}"), F.col(f"_n_{c}")) for c in int_cols},
-        **{f"{c}{suffix}": F.coalesce(F.col(f"_n_{c}").try_cast(LINE_AMOUNT), F.lit(0).cast(LINE_AMOUNT))
-           for c in dec_cols},
+        **{f"{c}{suffix}": F.when(plain[c], F.col(c).try_cast("int"))
+           .otherwise(integral_value(F.col(f"_d_{c}"), F.col(f"_n_{c}"))) for c in int_cols},
+        **{f"{c}{suffix}": F.when(plain[c], F.col(c).try_cast(LINE_AMOUNT))
+           .otherwise(F.coalesce(F.col(f"_n_{c}").try_cast(LINE_AMOUNT), F.lit(0).cast(LINE_AMOUNT))) for c in dec_cols},
     })
     return out.drop(*[f"_{p}_{c}" for c in cols for p in "sn"], *[f"_d_{c}" for c in int_cols])

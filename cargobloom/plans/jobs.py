@@ -2,9 +2,9 @@
 
 Each reads the raw tables of the folder and runs one operator with the
 standard settings (`cargobloom.plans.settings`). Order lines are normalized
-once per session into a Parquet table partitioned by delivery_year
-(`cargobloom.plans.warehouse`); every report reads that table, so Catalyst
-prunes partitions and pushes its filters and columns into the scan.
+once, as their uploads arrive, into a Parquet table partitioned by
+delivery_year (`cargobloom.plans.warehouse`); every report reads that table, so
+Catalyst prunes partitions and pushes its filters and columns into the scan.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from cargobloom.session import checkpoint_root
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources import targets as target_store
 from cargobloom.sources import uploads
+from cargobloom.sources.files import source_version, table_files
 from cargobloom.sources.outputs import new_run_id, read_output
 from cargobloom.sources.tables import Tables
 from cargobloom.sources.targets import load_targets as _load_targets
@@ -32,7 +33,7 @@ from cargobloom.streaming import order_lines as streaming
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized order lines of the folder's raw tables (materialized once per session)."""
+    """Normalized order lines of the folder's raw tables (stored as uploads arrive)."""
     return normalized_lines(spark, folder)
 
 
@@ -431,15 +432,19 @@ def alert_backfill(spark, folder):
 def stream_order_lines(spark, folder):
     """Ingest the folder's new upload and line files as streams, then return the current lines.
 
-    The folder has one lasting sink and checkpoint, so a later call reads only the files that came since. Files
-    count by name: one that is rewritten in place is not read again.
+    The folder has lasting sinks and checkpoints, so a later call reads only the files that came since. Once a file
+    of a table was rewritten or removed, its stream starts anew with a sink of its own.
     """
-    t = Tables(spark, folder)
-    run = f"{_root(spark, 'stream')}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()}"
+    t, folder = Tables(spark, folder), folder.rstrip("/")
+    run = f"{_root(spark, 'stream')}/{hashlib.sha1(folder.encode()).hexdigest()}"
+
+    def name(table: str) -> str:
+        return f"{table}-{source_version(spark, f'{run}/files/{table}', table_files(spark, f'{folder}/{table}.parquet'))}"
+
     paths = streaming.StreamPaths(
         # As patterns, the names match a single file as well as a folder of part files.
         lines_source=f"{folder}/{{order_lines.parquet}}", uploads_source=f"{folder}/{{upload_files.parquet}}",
-        sink=f"{run}/sink", checkpoint=f"{run}/checkpoint",
+        sink=f"{run}/sink", checkpoint=f"{run}/checkpoint", lines_name=name("order_lines"), uploads_name=name("upload_files"),
     )
     streaming.run_until_caught_up(streaming.start_ingestion(
         spark, paths, t.order_lines.schema, t.upload_files.schema, t.airports

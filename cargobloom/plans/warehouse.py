@@ -1,95 +1,167 @@
-"""The normalized order-line table, materialized once per version of the inputs.
-
-Reports filter on coerced year and week. Run against the raw text, every such
-filter would be pushed below the normalization and repeat the regex
-coercion; against the written table, Parquet partition pruning on
-delivery_year and pushed filters do that work. The table is written below the
-shared checkpoint folder, which also cuts the normalization out of every
-report's lineage, so a lost executor recomputes from Parquet files, not from
-the raw workbook text.
-
-The table is keyed by a fingerprint of the input files (path, size and
-modification time of every file of the order-line, upload and airport tables)
-and of the normalization code, and committed through the run log of
-`cargobloom.sources.outputs`. Sessions that see the same inputs reuse it; a
-changed input or a changed rule builds a new one, and nothing is deleted.
+"""The normalized order-line table of a data folder, extended as uploads arrive.
+
+Reports filter on coerced years and weeks. Against the raw text, every such
+filter would repeat the coercion; against the stored table, partition pruning
+on delivery_year and pushed filters do that work.
+
+Lines are stored per load, for every valid upload, replaced ones included.
+Which uploads count is decided when reading, so a re-upload retracts the
+earlier copy without rewriting a file, and the table can be read as it stood at
+an earlier time. Lines of uploads without a required column go to a quarantine
+table instead, as typed.
+
+A load normalizes only what is new:
+
+* if files were only added to the raw table, the lines of those files;
+* if files were rewritten or removed, or an upload's header changed, the lines of the uploads
+  whose content differs from what is stored, found by a digest of their raw lines.
+
+Below the shared folder a store has `lines` and `quarantine` (a folder for each load), `files` (the raw files that
+a load had seen) and `log` (the uploads of each load). The log entry is written last and makes a load count, so one that fails leaves the
+table as it was. Loads are numbered, and a second session that writes the same number fails instead of storing
+lines twice. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
-import inspect
 import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-import cargobloom
-
-from cargobloom.functions import airports as airport_rules
-from cargobloom.functions import cells, isoweek, text
-from cargobloom.session import checkpoint_root
+from cargobloom.session import checkpoint_root, materialize
 from cargobloom.sources import order_lines as ol
-from cargobloom.sources import uploads
-from cargobloom.sources.outputs import current_run, output_path, write_outputs
+from cargobloom.sources.files import fingerprint, missing_files, table_files
+from cargobloom.sources.outputs import exists, new_run_id
 from cargobloom.sources.tables import Tables
+from cargobloom.sources.uploads import current_files, upload_periods, validate_upload_headers
 
 INPUT_TABLES = ("order_lines", "upload_files", "airports")
-_RULE_MODULES = (ol, uploads, cells, text, airport_rules, isoweek)
-_OUTPUT, _SCOPE = "order_lines", "all"
+#: Raise this when a rule of the normalization changes what is stored; each store belongs to one version.
+RULES_VERSION = 1
+
+LOG_SCHEMA = "file_id long, valid boolean, lines long, digest decimal(38,0), replaces boolean, run string, load int"
+
+
+@dataclass(frozen=True)
+class LineStore:
+    """The stored lines of one data folder."""
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+
+    def log(self) -> DataFrame:
+        """One row for each upload of each load."""
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
 
-# (application id, folder) -> (table path, schema) resolved in this session.
-_RESOLVED: dict = {}
+    def live(self) -> DataFrame:
+        """The log rows that still hold: an upload's last full load and what was added to it since."""
+        log = self.log()
+        since = log.groupBy("file_id").agg(F.max(F.when(F.col("replaces"), F.col("load"))).alias("since"))
+        return log.join(since, "file_id").where("lines > 0 and load >= coalesce(since, 0)").drop("since")
+
+    def lines(self, uploads: DataFrame) -> DataFrame:
+        """The stored lines of `uploads` (run, file_id and possibly further columns, which each line then has too)."""
+        stored = self.spark.read.schema(StructType([*self.schema, StructField("run", StringType())])).parquet(f"{self.root}/lines")
+        extra = [c for c in uploads.columns if c not in ("run", "file_id")]
+        joined = stored.join(uploads, ["run", "file_id"], "inner" if extra else "left_semi")
+        return joined.select(*self.schema.fieldNames(), *extra)
+
+    def quarantine(self) -> DataFrame:
+        """Raw lines of the uploads without a required column, with the names of the missing columns."""
+        held = self.live().where("not valid").select("run", "file_id")
+        stored = self.spark.read.parquet(f"{self.root}/quarantine")
+        return stored.join(held, ["run", "file_id"], "left_semi").drop("run")
+
+
+def _digests(raw: DataFrame) -> DataFrame:
+    """Number and digest of each upload's raw lines; both add up over parts of an upload."""
+    cells = F.xxhash64(*sorted(c for c in raw.columns if c != "file_id")).cast("decimal(20,0)")
+    return raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(cells).cast("decimal(38,0)").alias("digest"))
+
+
+def _store(spark: SparkSession, folder: str) -> LineStore:
+    """The store of a folder. Lines hold their country, so another airport table means another store."""
+    t = Tables(spark, folder)
+    codes = t.airports.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("iata_code", "country"))).first()
+    columns = t.order_lines.columns
+    key = hashlib.sha1(repr((folder.rstrip("/"), RULES_VERSION, tuple(codes), columns)).encode()).hexdigest()
+    return LineStore(spark, f"{checkpoint_root(spark)}/cargobloom/lines/{key}", ol.normalized_schema(t.order_lines.schema))
+
+
+def load_new_lines(spark: SparkSession, folder: str) -> LineStore:
+    """Bring the store of a folder up to date and return it."""
+    t, store = Tables(spark, folder), _store(spark, folder)
+    raw, run = t.order_lines, new_run_id()
+    files = table_files(spark, f"{folder.rstrip('/')}/order_lines.parquet")
+    # Lines may come before the row of their upload; until then the upload counts as valid, and stays out of every result.
+    checked = validate_upload_headers(t.upload_files).select("file_id", "valid")
+    number, arrived, replaces = 1, raw, False
+    if exists(spark, f"{store.root}/log"):
+        last = store.log().agg(F.max(F.struct("load", "run")).alias("last")).first().last
+        seen = spark.read.parquet(f"{store.root}/files/run={last.run}")
+        live, number = store.live(), last.load + 1
+        turned = live.join(checked.withColumnRenamed("valid", "now_valid"), "file_id").where("valid != now_valid")
+        if missing_files(seen, files).isEmpty() and turned.isEmpty():
+            added = [r.path for r in missing_files(files, seen).select("path").collect()]
+            if not added:
+                return store
+            arrived = spark.read.schema(raw.schema).parquet(*added)
+        else:
+            replaces = True
+            before = live.groupBy("file_id").agg(*[F.first(F.col("valid")).alias("was_valid"), F.sum("lines").alias("had"), F.sum("digest").alias("old")])
+            now = _digests(raw).join(checked, "file_id", "left").withColumn("valid", F.coalesce("valid", F.lit(True)))
+            same = "lines <=> had and digest <=> old and valid <=> was_valid"
+            changed = materialize(now.join(before, "file_id", "full").where(f"not ({same})").select(*now.columns), "changed-uploads")
+            arrived = raw.join(changed.select("file_id"), "file_id", "left_semi")
+    if not replaces:
+        changed = _digests(arrived).join(checked, "file_id", "left")
+    files.write.parquet(f"{store.root}/files/run={run}")
+    valid = arrived.join(checked.where("not valid"), "file_id", "left_anti")
+    by_year = ol.normalize_lines(valid, t.airports).hint("rebalance", F.col("delivery_year"))
+    by_year.write.partitionBy("delivery_year").parquet(f"{store.root}/lines/run={run}")
+    ol.quarantined_lines(arrived, t.upload_files).write.parquet(f"{store.root}/quarantine/run={run}")
+    entries = changed.select(
+        "file_id", F.coalesce("valid", F.lit(True)).alias("valid"), F.coalesce("lines", F.lit(0)).alias("lines"), "digest",
+        F.lit(replaces).alias("replaces"), F.lit(run).alias("run"),
+    )
+    mark = spark.createDataFrame([(None, None, 0, None, False, run)], LOG_SCHEMA.rsplit(",", 1)[0])  # a load may hold no lines at all
+    entries.unionByName(mark).coalesce(1).write.mode("errorifexists").parquet(f"{store.root}/log/load={number}")
+    return store
+
+
+# (application id, folder) -> fingerprint of the inputs, store, and the uploads that count.
+_CURRENT: dict[tuple[str, str], tuple[str, LineStore, DataFrame]] = {}
 _LOCK = threading.Lock()
 
 
-def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Digest of the input files' listing and of the normalization rules."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for module in _RULE_MODULES:
-        try:
-            digest.update(inspect.getsource(module).encode())
-        except (OSError, TypeError):
-            # Deployed without sources: the package version stands for the rules.
-            digest.update(f"{module.__name__}@{cargobloom.__version__}".encode())
-    for name in INPUT_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        files = []
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        for entry in sorted(files):
-            digest.update(repr(entry).encode())
-    return digest.hexdigest()[:24]
-
-
-def normalized_table_root(spark: SparkSession, folder: str) -> str:
-    return f"{checkpoint_root(spark)}/cargobloom/normalized/{input_fingerprint(spark, folder)}"
+def _current(spark: SparkSession, folder: str) -> tuple[str, LineStore, DataFrame]:
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    inputs = fingerprint(table_files(spark, *(f"{key[1]}/{name}.parquet" for name in INPUT_TABLES)))
+    with _LOCK:
+        if key not in _CURRENT or _CURRENT[key][0] != inputs:
+            store = load_new_lines(spark, folder)
+            uploads = current_files(Tables(spark, folder).upload_files).select("file_id")
+            counting = store.live().where("valid").join(uploads, "file_id", "left_semi").select("run", "file_id").distinct()
+            _CURRENT[key] = (inputs, store, materialize(counting, "current-uploads"))
+        return _CURRENT[key]
 
 
 def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized order lines of `folder`: the committed table for the current inputs,
-    built first if no session has built it yet. The inputs are checked on every
-    call, so a changed upload shows in the same session."""
-    key = (spark.sparkContext.applicationId, normalized_table_root(spark, folder))
-    with _LOCK:
-        if key not in _RESOLVED:
-            _RESOLVED[key] = _materialize(spark, folder)
-    path, schema = _RESOLVED[key]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Normalized lines of the current uploads of a folder.
 
+    The inputs are checked on every call, so new uploads show in the same session.
+    """
+    _, store, uploads = _current(spark, folder)
+    return store.lines(uploads)
 
-def _materialize(spark: SparkSession, folder: str):
-    t = Tables(spark, folder)
-    raw = t.order_lines
-    plan = ol.load_order_lines(raw, t.upload_files, t.airports)
-    root = normalized_table_root(spark, folder)
-    run = current_run(spark, root, _OUTPUT, _SCOPE)
-    if run is None:
-        write_outputs(spark, {_OUTPUT: plan}, root, _SCOPE, partition_by={_OUTPUT: ["delivery_year"]},
-                      count_rows=False)
-        run = current_run(spark, root, _OUTPUT, _SCOPE)
-    return output_path(root, _OUTPUT, _SCOPE, run), plan.schema
+
+def lines_with_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized lines of all valid uploads, with the time from which each counted and that of its replacement."""
+    _, store, _ = _current(spark, folder)
+    periods = upload_periods(Tables(spark, folder).upload_files)
+    return store.lines(store.live().where("valid").select("run", "file_id").distinct().join(periods, "file_id"))

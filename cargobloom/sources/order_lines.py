@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cargobloom.functions.airports import airport_code
 from cargobloom.functions.cells import coerce_cells
 from cargobloom.schema import (
     DEFAULT_FLAG,
     DERIVED_COLUMNS,
+    LINE_AMOUNT,
     OPTIONAL_COLUMNS,
     REQUIRED_COLUMNS,
     UNKNOWN_COUNTRY,
@@ -55,6 +57,15 @@ def shipment_id(customer: Column, year: Column, week: Column, origin: Column, ia
     )
 
 
+def normalized_schema(raw: StructType) -> StructType:
+    """Columns and types that `normalize_lines` gives for raw lines of this schema."""
+    typed = {"file_id": LongType(), "delivery_year": IntegerType(), "delivery_week": IntegerType(), "total_quantity": LINE_AMOUNT, "total_price": LINE_AMOUNT}
+    core = ("file_id", *REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
+    extras = [f for f in raw if f.name not in (*core, *DERIVED_COLUMNS)]
+    text = lambda names: [StructField(c, typed.get(c, StringType())) for c in names]
+    return StructType([*text(core), *extras, *text(DERIVED_COLUMNS)])
+
+
 def normalize_lines(raw_lines: DataFrame, airports: DataFrame) -> DataFrame:
     """Coerce, fill and enrich raw lines (no file selection).
 

@@ -77,7 +77,7 @@ def write_outputs(
     return spark.createDataFrame([(n, r) for n, _, _, r in log], "output string, rows bigint")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -86,7 +86,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def current_run(spark: SparkSession, root: str, output: str, scope: str) -> str | None:
     """Run id of the current output of a scope, or None if it was never written."""
     log = f"{root.rstrip('/')}/_runs"
-    if not _exists(spark, log):
+    if not exists(spark, log):
         return None
     runs = spark.read.schema(RUN_LOG_SCHEMA).parquet(log)
     row = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargobloom.functions.text import strip_ws
@@ -62,6 +62,20 @@ def current_files(upload_files: DataFrame) -> DataFrame:
     )
 
 
+def upload_periods(upload_files: DataFrame) -> DataFrame:
+    """When each valid upload counted: file_id, uploaded_at and replaced_at.
+
+    replaced_at is the time of the next valid upload of the same file name, null while the upload is current. At a time t the
+    lines of an upload count if uploaded_at <= t and it wasn't replaced by then; of several uploads of one instant
+    only the one with the largest file_id ever does.
+    """
+    valid = validate_upload_headers(upload_files).where("valid").select("file_id", "file_name")
+    order = Window.partitionBy("file_name").orderBy("uploaded_at", "file_id")
+    return valid.join(upload_files.select("file_id", "uploaded_at"), "file_id").select(
+        "file_id", "uploaded_at", F.lead("uploaded_at").over(order).alias("replaced_at")
+    )
+
+
 def dataset_profile(order_lines: DataFrame, upload_files: DataFrame) -> DataFrame:
     """One row per upload: name, line count, upload time and status.
 

@@ -40,14 +40,17 @@ class StreamPaths:
     checkpoint: str
     lines_glob: str = "*.parquet"
     uploads_glob: str = "*.parquet"
+    #: Names of the two streams below sink and checkpoint; under a new name a stream reads its source from the start.
+    lines_name: str = "lines"
+    uploads_name: str = "uploads"
 
     @property
     def lines_sink(self) -> str:
-        return f"{self.sink.rstrip('/')}/lines"
+        return f"{self.sink.rstrip('/')}/{self.lines_name}"
 
     @property
     def uploads_sink(self) -> str:
-        return f"{self.sink.rstrip('/')}/uploads"
+        return f"{self.sink.rstrip('/')}/{self.uploads_name}"
 
 
 def start_ingestion(
@@ -74,7 +77,7 @@ def start_ingestion(
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
         return w.start(path)
 
-    return [sink(uploads, paths.uploads_sink, "uploads"), sink(lines, paths.lines_sink, "lines")]
+    return [sink(uploads, paths.uploads_sink, paths.uploads_name), sink(lines, paths.lines_sink, paths.lines_name)]
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
