@@ -9,18 +9,20 @@ Catalyst prunes partitions and pushes its filters and columns into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargobloom.operators import alerts, backfill, calendar, commercial, customers, logistics, products
+from cargobloom.operators import restatement
 from cargobloom.operators import scope as scope_ops
 from cargobloom.operators import seasonality, shipments, targets
 from cargobloom.plans import reports
 from cargobloom.plans.settings import SAVED_TARGETS
 from cargobloom.plans.settings import STANDARD as S
-from cargobloom.plans.warehouse import normalized_lines
+from cargobloom.plans.warehouse import lines_with_periods, normalized_lines
 from cargobloom.session import checkpoint_root
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources import targets as target_store
@@ -70,6 +72,21 @@ def dataset_profile(spark, folder):
     return uploads.dataset_profile(t.order_lines, t.upload_files)
 
 
+def _last_upload(spark, folder):
+    """Time of the last upload; without any, no line counts at any time."""
+    return Tables(spark, folder).upload_files.agg(F.max("uploaded_at")).first()[0] or dt.datetime(1970, 1, 1)
+
+
+def week_restatement(spark, folder):
+    """FOB per delivery week and market, as known when the week ended and as known now."""
+    return restatement.week_restatement(lines_with_periods(spark, folder), _last_upload(spark, folder))
+
+
+def booking_pace(spark, folder):
+    """Orders for the weeks ahead per market, beside last year's at the same date."""
+    return restatement.booking_pace(lines_with_periods(spark, folder), _last_upload(spark, folder))
+
+
 def airport_country(spark, folder):
     t = Tables(spark, folder)
     return ol.airport_country(t.order_lines, t.airports, t.country_flags)

@@ -77,7 +77,9 @@ SELECT file_id, file_name, len(missing) = 0 AS valid,
 FROM header_check
 """
 
-NORMALIZED_LINES_CTES = f"""{UPLOAD_CHECK_CTES},
+def _line_ctes(files: str) -> str:
+    """Normalized lines of the uploads that the expression `files` lists."""
+    return f"""
 typed AS (
   SELECT file_id,
          {int_cell_sql('delivery_year')} AS delivery_year,
@@ -92,7 +94,7 @@ typed AS (
          COALESCE(product, '') AS product,
          awb_number, notes,
          {airport_code_sql('destination')} AS iata_code
-  FROM order_lines WHERE file_id IN (SELECT file_id FROM current_file)
+  FROM order_lines WHERE file_id IN (SELECT file_id FROM {files})
 ),
 lines AS (
   SELECT t.*, COALESCE(a.country, 'Unknown') AS country,
@@ -102,6 +104,9 @@ lines AS (
   FROM typed t LEFT JOIN airports a ON a.iata_code = t.iata_code
 )"""
 
+
+NORMALIZED_LINES_CTES = f"{UPLOAD_CHECK_CTES}, {_line_ctes('current_file')}"
+
 LOAD_ORDER_LINES_SQL = f"WITH {NORMALIZED_LINES_CTES} SELECT * FROM lines"
 
 COERCE_ORDER_VALUES_SQL = f"""
@@ -139,3 +144,61 @@ WITH {UPLOAD_CHECK_CTES}
 SELECT o.*, array_to_string(h.missing, ', ') AS missing_columns
 FROM order_lines o JOIN header_check h USING (file_id) WHERE len(h.missing) > 0
 """
+
+# All valid uploads' lines, each with the Monday of its week; books(t) states which uploads counted at a time by looking
+# for the last one of each name until then.
+_ALL_LINES_CTES = f"""{UPLOAD_CHECK_CTES},
+valid_file AS (SELECT file_id, file_name, uploaded_at FROM header_check WHERE len(missing) = 0), {_line_ctes('valid_file')},
+weeks AS (
+  SELECT isoyear(d) AS delivery_year, weekofyear(d) AS delivery_week, CAST(d AS TIMESTAMP) AS monday
+  FROM (SELECT unnest(generate_series(DATE '1990-01-01', DATE '2060-12-27', INTERVAL 7 DAY)) AS d)
+),
+latest AS (SELECT max(uploaded_at) AS t FROM upload_files),
+dated AS (SELECT l.*, w.monday FROM lines l JOIN weeks w USING (delivery_year, delivery_week))"""
+
+WEEK_RESTATEMENT_SQL = f"""
+WITH {_ALL_LINES_CTES},
+ended AS (SELECT *, monday + INTERVAL 7 DAY AS week_end FROM weeks WHERE monday + INTERVAL 7 DAY <= (SELECT t FROM latest)),
+book AS (
+  SELECT week_end, arg_max(file_id, (uploaded_at, file_id)) AS file_id
+  FROM ended JOIN valid_file ON uploaded_at < week_end GROUP BY week_end, file_name
+),
+known AS (
+  SELECT d.delivery_year, d.delivery_week, d.country, count(*) AS n, sum(d.total_price) AS fob
+  FROM dated d JOIN book b ON b.file_id = d.file_id AND b.week_end = d.monday + INTERVAL 7 DAY GROUP BY ALL
+),
+present AS (
+  SELECT d.delivery_year, d.delivery_week, d.country, count(*) AS n, sum(d.total_price) AS fob
+  FROM dated d JOIN ended e USING (delivery_year, delivery_week) WHERE d.file_id IN (SELECT file_id FROM current_file) GROUP BY ALL
+)
+SELECT CAST(delivery_year AS INTEGER) AS delivery_year, CAST(delivery_week AS INTEGER) AS delivery_week, country,
+       COALESCE(k.n, 0) AS lines_then, COALESCE(p.n, 0) AS lines_now,
+       COALESCE(k.fob, 0) AS fob_then, COALESCE(p.fob, 0) AS fob_now,
+       COALESCE(p.fob, 0) - COALESCE(k.fob, 0) AS fob_change, k.n IS NULL AS unseen
+FROM known k FULL JOIN present p USING (delivery_year, delivery_week, country)
+"""
+
+BOOKING_PACE_SQL = f"""
+WITH {_ALL_LINES_CTES},
+book_then AS (
+  SELECT arg_max(file_id, (uploaded_at, file_id)) AS file_id FROM valid_file
+  WHERE uploaded_at <= (SELECT t - INTERVAL 364 DAY FROM latest) GROUP BY file_name
+),
+ahead AS (
+  SELECT monday, country, sum(total_price) AS fob FROM dated
+  WHERE file_id IN (SELECT file_id FROM current_file) GROUP BY ALL
+),
+before AS (
+  SELECT monday + INTERVAL 364 DAY AS monday, country, sum(total_price) AS fob FROM dated
+  WHERE file_id IN (SELECT file_id FROM book_then) GROUP BY ALL
+),
+listed AS (SELECT monday, country FROM ahead UNION SELECT monday, country FROM before)
+SELECT CAST(isoyear(l.monday) AS INTEGER) AS delivery_year, CAST(weekofyear(l.monday) AS INTEGER) AS delivery_week, l.country,
+       COALESCE(a.fob, 0) AS fob_booked, COALESCE(b.fob, 0) AS fob_booked_year_ago, COALESCE(f.fob, 0) AS fob_final_year_ago,
+       CASE WHEN b.fob <> 0 THEN CAST(COALESCE(a.fob, 0) - b.fob AS DOUBLE) / CAST(b.fob AS DOUBLE) * 100 END AS pct_change
+FROM listed l
+LEFT JOIN ahead a ON a.monday = l.monday AND a.country = l.country
+LEFT JOIN before b ON b.monday = l.monday AND b.country = l.country
+LEFT JOIN ahead f ON f.monday = l.monday - INTERVAL 364 DAY AND f.country = l.country
+WHERE l.monday > (SELECT t FROM latest)
+"""
