@@ -246,7 +246,7 @@ LOAD_TARGETS_CTE = rf"""stored AS (
 
 LOAD_TARGETS_SQL = f"WITH {LOAD_TARGETS_CTE} SELECT CAST(year AS INTEGER) AS year, country, target_pct, save_id FROM stored"
 
-_TY = S.target_year
+_TY = S.year
 RESOLVED_CTE = f"""resolved AS (
   SELECT c.country, COALESCE(st.target_pct, pr.target_pct, 0.0) AS target_pct,
          CASE WHEN st.target_pct IS NOT NULL THEN 'stored' WHEN pr.target_pct IS NOT NULL THEN 'preset'

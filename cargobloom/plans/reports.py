@@ -23,8 +23,8 @@ def _digest(values) -> str:
     return hashlib.sha1("\x1f".join(sorted(values)).encode()).hexdigest()[:12]
 
 
-def commercial_scope_key(scope: Scope) -> str:
-    """A stable folder-safe key of the scope's parameters."""
+def commercial_scope_key(scope: Scope, crops: tuple[str, ...] = ()) -> str:
+    """A stable folder-safe key of the parameters of a commercial report."""
     years = "-".join(str(y) for y in sorted(scope.years))
     mode = "ytd" if scope.ytd else "full"
     parts = [f"y{years}", f"w{scope.week}", mode]
@@ -32,6 +32,8 @@ def commercial_scope_key(scope: Scope) -> str:
         parts.append(f"c{_digest(scope.customers)}")
     if scope.countries:
         parts.append(f"m{_digest(scope.countries)}")
+    if crops:
+        parts.append(f"p{_digest(crops)}")
     if tuple(scope.excluded) != DEFAULT_EXCLUDED_MARKETS:
         parts.append(f"x{_digest(scope.excluded)}")
     return "_".join(parts)
@@ -44,33 +46,36 @@ COMMERCIAL_GRAIN = (
 )
 
 
-def commercial_base(lines: DataFrame, scope: Scope) -> DataFrame:
-    """Scoped lines reduced to FOB and units per shipment and crop, written once.
+def commercial_grain(lines: DataFrame) -> DataFrame:
+    """Lines reduced to FOB and units per shipment and crop, written once.
 
     The commercial reports only sum FOB and units and count distinct
     shipments, customers, countries and weeks, all of which this grain keeps
     exactly; it carries the line columns they read under the same names. So
-    the report set scans the scope once and its 22 outputs read a table a
-    fraction of the size of the lines.
+    a report set scans the lines once and its outputs read a table a
+    fraction of their size. Any scope can be cut from it.
     """
     return materialize(
-        commercial_scope(lines, scope)
-        .groupBy(*COMMERCIAL_GRAIN)
-        .agg(F.sum("total_price").alias("total_price"), F.sum("total_quantity").alias("total_quantity")),
+        lines.groupBy(*COMMERCIAL_GRAIN).agg(F.sum("total_price").alias("total_price"), F.sum("total_quantity").alias("total_quantity")),
         "commercial-grain",
     )
 
 
-def commercial_reports(lines: DataFrame, resolved_targets: DataFrame, scope: Scope) -> dict[str, DataFrame]:
-    """All commercial reports of one scope, by name."""
+def commercial_reports(
+    lines: DataFrame, resolved_targets: DataFrame, scope: Scope, crops: tuple[str, ...] = ()
+) -> dict[str, DataFrame]:
+    """All commercial reports of one scope, by name, from lines or their `commercial_grain`.
+
+    `crops` limits the product trends only; empty means all.
+    """
     y, w = scope.current_year, scope.week
-    sc = commercial_base(lines, scope)
+    sc = commercial_scope(lines, scope)
     status = commercial.country_status(sc, y)
     base = targets.target_base(sc, y)
     attain = targets.target_attainment(base, resolved_targets, w, scope.ytd)
     pareto = customers.customer_pareto_detail(sc, y)
     new_lines = customers.new_customer_lines(sc, y)
-    trend = products.product_trend(crop_lines(sc), scope.years, y)
+    trend = products.product_trend(crop_lines(sc, crops), scope.years, y)
     return {
         "yoy_kpis": commercial.yoy_kpis(sc, y),
         "weekly_trend": commercial.weekly_trend(sc),
@@ -98,11 +103,11 @@ def commercial_reports(lines: DataFrame, resolved_targets: DataFrame, scope: Sco
 
 
 def write_commercial_report(
-    spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, scope: Scope, root: str
+    spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, scope: Scope, root: str, crops: tuple[str, ...] = ()
 ) -> DataFrame:
     """Write every commercial report of the scope; returns (output, rows)."""
-    return write_outputs(spark, commercial_reports(lines, resolved_targets, scope), root,
-                         commercial_scope_key(scope))
+    grain = commercial_grain(commercial_scope(lines, scope))
+    return write_outputs(spark, commercial_reports(grain, resolved_targets, scope, crops), root, commercial_scope_key(scope, crops))
 
 
 def logistics_reports(lines: DataFrame, year: int, week: int) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargobloom.functions.text import numeric_text
+from cargobloom.sources.outputs import exists
 
 # The range the target form accepts, in percent.
 TARGET_MIN_PCT, TARGET_MAX_PCT = -100.0, 500.0
@@ -68,33 +69,37 @@ def invalid_targets(pairs: Iterable[tuple[str, float]]) -> list[str]:
     return bad
 
 
+def with_own_saves(log: DataFrame, path: str) -> DataFrame:
+    """A log of saves together with those kept at `path`, if any were made."""
+    spark = log.sparkSession
+    return log.unionByName(spark.read.schema(log.schema).parquet(path)) if exists(spark, path) else log
+
+
 def save_targets(
-    spark: SparkSession, log_path: str, year: int, pairs: list[tuple[str, float]], saved_by: str = "cargobloom"
+    spark: SparkSession, path: str, year: int, pairs: list[tuple[str, float]], saved_by: str = "cargobloom",
+    log: DataFrame | None = None,
 ) -> None:
-    """Store one year's complete set of targets by appending a save to the target log.
+    """Store one year's complete set of targets by appending a save to those at `path`.
 
     The set is validated first (every value within -100..500, countries present
     and distinct); an invalid set raises ValueError naming the offending
     countries and nothing is written. Zeros are stored like any other value.
-    The new save gets the next save_id and a saved_at after every earlier save,
-    so load_targets makes it replace that year and leaves the other years as
-    they were. The log is only appended to; no earlier save is rewritten.
+    `log` holds saves made elsewhere that the new one has to follow. It gets the next save_id and a saved_at after every
+    earlier save, so load_targets over all of them makes it replace that year and leaves the other years as
+    they were. No earlier save is rewritten.
     """
     bad = invalid_targets(pairs)
     if bad:
         raise ValueError(f"invalid targets for {year}: {', '.join(bad)}")
     body = json.dumps({c: float(p) for c, p in pairs}, ensure_ascii=False)
-    log = spark.read.parquet(log_path)
+    log = spark.read.parquet(path) if log is None else with_own_saves(log, path)
+    time = log.schema["saved_at"].dataType
     new = log.agg(
         (F.coalesce(F.max("save_id"), F.lit(0)) + 1).cast("bigint").alias("save_id"),
-        F.greatest(
-            F.current_timestamp().cast(log.schema["saved_at"].dataType),
-            F.coalesce(F.max("saved_at") + F.expr("INTERVAL 1 MICROSECOND"),
-                       F.current_timestamp().cast(log.schema["saved_at"].dataType)),
-        ).alias("saved_at"),
+        F.greatest(F.current_timestamp().cast(time), F.max("saved_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("saved_at"),
         F.lit(saved_by).alias("saved_by"),
         F.lit(int(year)).cast("int").alias("year"),
         F.lit(body).alias("targets"),
     ).select(*log.columns)
     rows = new.collect()
-    spark.createDataFrame(rows, log.schema).write.mode("append").parquet(log_path)
+    spark.createDataFrame(rows, log.schema).write.mode("append").parquet(path)

@@ -49,7 +49,7 @@ def test_extracts_read_back_equal_sources(spark, small_folder):
 def test_save_targets_replaces_one_year_and_keeps_zeros(spark, small_folder):
     before = {(r.year, r.country): r.target_pct for r in jobs.load_targets(spark, small_folder).collect()}
     after = {(r.year, r.country): r.target_pct for r in jobs.save_targets(spark, small_folder).collect()}
-    year, pairs = jobs.EXAMPLE_TARGETS
+    year, pairs = jobs.SAVED_TARGETS
     assert {k: v for k, v in after.items() if k[0] == year} == {(year, c): p for c, p in pairs}
     assert {k: v for k, v in after.items() if k[0] != year} == {k: v for k, v in before.items() if k[0] != year}
 
@@ -86,14 +86,11 @@ def test_ingest_job_writes_lines_by_year(spark, small_folder):
     assert out["profile"] == jobs.dataset_profile(spark, small_folder).count()
 
 
-def test_commercial_grain_gives_the_same_reports_as_lines(spark, odd_folder, monkeypatch):
-    from cargobloom.operators.scope import commercial_scope
-
+def test_commercial_grain_gives_the_same_reports_as_lines(spark, odd_folder):
     lines = jobs.lines(spark, odd_folder)
     tg = jobs.resolve_targets(spark, odd_folder)
     scope = jobs.S.scope()
-    reduced = reports.commercial_reports(lines, tg, scope)
-    monkeypatch.setattr(reports, "commercial_base", lambda ln, sc: commercial_scope(ln, sc))
+    reduced = reports.commercial_reports(reports.commercial_grain(lines), tg, scope)
     direct = reports.commercial_reports(lines, tg, scope)
 
     def rows(df):
