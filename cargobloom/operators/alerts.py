@@ -21,6 +21,16 @@ from cargobloom.schema import DEFAULT_EXCLUDED_MARKETS
 Markets = Sequence[str]
 
 
+def alert_grain(lines: DataFrame) -> DataFrame:
+    """Lines reduced to FOB per shipment, which is all that the detectors read.
+
+    They give the same alerts as on the lines, from a table a fraction of the size in which no customer
+    has more rows than shipments.
+    """
+    keys = ("customer_name", "country", "delivery_year", "delivery_week", "shipment_id")
+    return lines.groupBy(*keys).agg(F.sum("total_price").alias("total_price"))
+
+
 def _ytd(years: Sequence[int], week: int) -> Column:
     return F.col("delivery_year").isin(list(years)) & (F.col("delivery_week") <= week)
 
@@ -138,29 +148,27 @@ def alert_missing_week(
 
 def alert_new_no_repeat(
     lines: DataFrame, year: int, week: int, weeks_window: int = 8, quiet_weeks: int = 2,
-    excluded: Markets = DEFAULT_EXCLUDED_MARKETS, history: DataFrame | None = None,
+    excluded: Markets = DEFAULT_EXCLUDED_MARKETS,
 ) -> DataFrame:
     """Recent first-time customers with a single active week and no reorder since.
 
-    New means no line before `year` in any market, excluded ones included
-    (looked up in `history`, by default `lines`). Fires when the YTD lines
-    span one week, at least max(1, W - window) and at most W - quiet_weeks.
+    New means no line before `year` in any market, excluded ones included.
+    Fires when the YTD lines span one week, at least max(1, W - window) and at
+    most W - quiet_weeks. One aggregate finds both, so lines are never joined by customer.
     """
-    history = lines if history is None else history
-    earlier = (
-        history.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull())
-        .select("customer_name").distinct()
-    )
+    counts = market_filter(excluded) & _ytd((year,), week)
+    recent = lambda column: F.when(counts, F.col(column))
     per = (
-        lines.where(market_filter(excluded) & _ytd((year,), week) & F.col("customer_name").isNotNull())
-        .join(earlier, "customer_name", "left_anti")
+        lines.where(F.col("customer_name").isNotNull() & ((F.col("delivery_year") < year) | counts))
         .groupBy("customer_name")
         .agg(
-            F.min("delivery_week").alias("first_week"),
-            F.max("delivery_week").alias("last_week"),
-            amount(F.sum("total_price")).alias("fob"),
-            _sorted_join(F.col("country")).alias("countries"),
+            F.min("delivery_year").alias("first_year"),
+            F.min(recent("delivery_week")).alias("first_week"),
+            F.max(recent("delivery_week")).alias("last_week"),
+            amount(F.sum(recent("total_price"))).alias("fob"),
+            _sorted_join(recent("country")).alias("countries"),
         )
+        .where(F.col("first_year") == year)
     )
     lower = max(1, week - weeks_window)
     return per.where(
@@ -242,3 +250,20 @@ def alert_summary(feed: DataFrame) -> DataFrame:
         F.when(F.count_if(conc) > 0, "RISE").otherwise("OK").alias("concentration_status"),
         F.max(F.when(conc, F.col("metric"))).alias("concentration_delta"),
     )
+
+
+def alert_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """What changed between two alert feeds: each alert as new, ongoing or resolved.
+
+    Alerts pair by category and subject. The concentration alert names the largest customers, who may change while it lasts; as a
+    feed has one at most, it pairs by category alone, under the subject it has now.
+    """
+    def side(feed: DataFrame, name: str) -> DataFrame:
+        key = F.when(F.col("category") != "concentration", F.col("subject")).otherwise("")
+        return feed.select("category", key.alias("key"), *[F.col(c).alias(f"{c}_{name}") for c in ("subject", "severity", "metric")])
+
+    change = F.when(F.col("subject_before").isNull(), "new").when(F.col("subject_now").isNull(), "resolved").otherwise("ongoing")
+    return side(before, "before").join(side(now, "now"), ["category", "key"], "full").select(
+        "category", F.coalesce("subject_now", "subject_before").alias("subject"), change.alias("change"),
+        "severity_before", "severity_now", "metric_before", "metric_now",
+    )

@@ -89,16 +89,12 @@ def _missing_week(lines, year, weeks_last, excluded=()):
 
 
 def _new_no_repeat(lines, year, weeks_last, weeks_window=8, quiet_weeks=2, excluded=()):
-    earlier = (
-        lines.where((F.col("delivery_year") < year) & F.col("customer_name").isNotNull())
-        .select("customer_name").distinct()
-    )
+    active = market_filter(excluded) & (F.col("delivery_year") == year) & F.col("delivery_week").isNotNull()
     weeks = (
-        lines.where(market_filter(excluded) & (F.col("delivery_year") == year)
-                    & F.col("delivery_week").isNotNull() & F.col("customer_name").isNotNull())
-        .join(earlier, "customer_name", "left_anti")
-        .groupBy("customer_name", "delivery_week").agg(F.lit(1).alias("_"))
-        .groupBy("customer_name").agg(F.array_sort(F.collect_list("delivery_week")).alias("ws"))
+        lines.where(F.col("customer_name").isNotNull() & ((F.col("delivery_year") < year) | active))
+        .groupBy("customer_name")
+        .agg(F.min("delivery_year").alias("first_year"), F.array_sort(F.collect_set(F.when(active, F.col("delivery_week")))).alias("ws"))
+        .where(F.col("first_year") == year)
     )
     w1 = F.col("ws")[0]
     w2 = F.get(F.col("ws"), 1)

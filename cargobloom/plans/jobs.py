@@ -16,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargobloom.functions.isoweek import shift_week
 from cargobloom.operators import alerts, backfill, calendar, commercial, customers, logistics, products
 from cargobloom.operators import restatement
 from cargobloom.operators import scope as scope_ops
@@ -24,7 +25,7 @@ from cargobloom.plans import reports
 from cargobloom.plans.settings import PLANNED_TARGETS, REQUESTS, SAVED_TARGETS, ReportSettings
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.plans.warehouse import lines_with_periods, normalized_lines
-from cargobloom.session import checkpoint_root
+from cargobloom.session import checkpoint_root, materialize
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources import targets as target_store
 from cargobloom.sources import uploads
@@ -45,6 +46,11 @@ def scoped(spark: SparkSession, folder: str, s: ReportSettings = S) -> DataFrame
     return scope_ops.commercial_scope(lines(spark, folder), s.scope())
 
 
+def _grain(spark, folder, s):
+    """The scope reduced to shipments and crops and written once, for reports that read it several times."""
+    return reports.commercial_grain(scoped(spark, folder, s))
+
+
 # Sources and normalization
 
 def load_order_lines(spark, folder, s=S):
@@ -213,11 +219,11 @@ def new_customer_lines(spark, folder, s=S):
 
 
 def new_customer_summary(spark, folder, s=S):
-    return customers.new_customer_summary(new_customer_lines(spark, folder, s))
+    return customers.new_customer_summary(customers.new_customer_lines(_grain(spark, folder, s), s.year))
 
 
 def new_customer_trajectory(spark, folder, s=S):
-    return customers.new_customer_trajectory(new_customer_lines(spark, folder, s))
+    return customers.new_customer_trajectory(customers.new_customer_lines(_grain(spark, folder, s), s.year))
 
 
 def top_member_lines(spark, folder, s=S):
@@ -241,14 +247,13 @@ def load_targets(spark, folder, s=S):
     return _load_targets(_target_saves(spark, folder, s))
 
 
-def _resolved_targets(spark, folder, s, year):
-    return targets.resolve_targets(
-        lines(spark, folder), load_targets(spark, folder, s), Tables(spark, folder).target_presets, year, s.excluded
-    )
+def _targets_for(spark, folder, s, markets, year):
+    """Targets of the markets that have lines in `markets` in the year or the one before."""
+    return targets.resolve_targets(markets, load_targets(spark, folder, s), Tables(spark, folder).target_presets, year, s.excluded)
 
 
 def resolve_targets(spark, folder, s=S):
-    return _resolved_targets(spark, folder, s, s.year)
+    return _targets_for(spark, folder, s, lines(spark, folder), s.year)
 
 
 def target_base(spark, folder, s=S):
@@ -266,9 +271,11 @@ def target_summary(spark, folder, s=S):
 
 
 def cumulative_pace(spark, folder, s=S):
-    return targets.cumulative_pace(
-        scoped(spark, folder, s), target_attainment(spark, folder, s), s.year, s.commercial_week, s.ytd
+    grain = _grain(spark, folder, s)
+    attainment = targets.target_attainment(
+        targets.target_base(grain, s.year), resolve_targets(spark, folder, s), s.commercial_week, s.ytd
     )
+    return targets.cumulative_pace(grain, attainment, s.year, s.commercial_week, s.ytd)
 
 
 # Products and seasonality
@@ -290,7 +297,7 @@ def seasonality_matrix(spark, folder, s=S):
 
 
 def seasonality_shift(spark, folder, s=S):
-    return seasonality.seasonality_shift(scoped(spark, folder, s), s.year)
+    return seasonality.seasonality_shift(_grain(spark, folder, s), s.year)
 
 
 def strongest_weeks(spark, folder, s=S):
@@ -300,7 +307,14 @@ def strongest_weeks(spark, folder, s=S):
 # Alerts
 
 def _alert_targets(spark, folder, s=S):
-    return _resolved_targets(spark, folder, s, s.alert_year)
+    return _targets_for(spark, folder, s, lines(spark, folder), s.alert_year)
+
+
+def _alert_inputs(spark, folder, s):
+    """Shipments of all lines up to the alert year, written once for all detectors, and the year's targets."""
+    known = lines(spark, folder).where(F.col("delivery_year") <= s.alert_year)
+    grain = materialize(alerts.alert_grain(known), "alert-grain")
+    return grain, _targets_for(spark, folder, s, grain, s.alert_year)
 
 
 def alert_customer_decline(spark, folder, s=S):
@@ -326,23 +340,28 @@ def alert_concentration(spark, folder, s=S):
 
 
 def alert_feed(spark, folder, s=S):
-    """Run the five detectors for the standard as-of week, write the feed and its summary as
+    """Run the five detectors for one as-of week, write the feed and its summary as
     tables, and return the written feed."""
     root = _root(spark, "alerts")
     reports.write_alert_feed(
-        spark, lines(spark, folder), _alert_targets(spark, folder, s), s.alert_year, s.alert_week, root,
-        count_rows=False,
+        spark, *_alert_inputs(spark, folder, s), s.alert_year, s.alert_week, root, excluded=s.excluded, count_rows=False,
     )
     return read_output(spark, root, "alert_feed", f"asof={s.alert_year}-W{s.alert_week:02d}")
 
 
 def alert_summary(spark, folder, s=S):
-    feed = alerts.alert_feed(
-        lines(spark, folder), _alert_targets(spark, folder, s), s.alert_year, s.alert_week, excluded=s.excluded
-    )
+    feed = alerts.alert_feed(*_alert_inputs(spark, folder, s), s.alert_year, s.alert_week, excluded=s.excluded)
     return alerts.alert_summary(feed)
 
 
+def alert_changes(spark, folder, s=S):
+    """Alerts of the as-of week against those of the week before: new, ongoing or resolved."""
+    grain, of_year = _alert_inputs(spark, folder, s)
+    year, week = shift_week(s.alert_year, s.alert_week, -1)
+    before = alerts.alert_feed(grain, _targets_for(spark, folder, s, grain, year), year, week, excluded=s.excluded)
+    return alerts.alert_changes(before, alerts.alert_feed(grain, of_year, s.alert_year, s.alert_week, excluded=s.excluded))
+
+
 # Logistics
 
 def _logistics_lines(spark, folder, s=S):
@@ -482,7 +501,7 @@ def plan_targets(spark, folder, s=S, planned=PLANNED_TARGETS):
 
 def alert_backfill(spark, folder, s=S):
     """Alert counts per category for every as-of week 1..52 of the alert year."""
-    return backfill.alert_backfill(lines(spark, folder), _alert_targets(spark, folder, s), s.alert_year, 52, s.excluded)
+    return backfill.alert_backfill(*_alert_inputs(spark, folder, s), s.alert_year, 52, s.excluded)
 
 
 def stream_order_lines(spark, folder, s=S):
