@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,17 +121,24 @@ def load_new_lines(spark: SparkSession, folder: str) -> LineStore:
             arrived = raw.join(changed.select("file_id"), "file_id", "left_semi")
     if not replaces:
         changed = _digests(arrived).join(checked, "file_id", "left")
-    files.write.parquet(f"{store.root}/files/run={run}")
     valid = arrived.join(checked.where("not valid"), "file_id", "left_anti")
     by_year = ol.normalize_lines(valid, t.airports).hint("rebalance", F.col("delivery_year"))
-    by_year.write.partitionBy("delivery_year").parquet(f"{store.root}/lines/run={run}")
-    ol.quarantined_lines(arrived, t.upload_files).write.parquet(f"{store.root}/quarantine/run={run}")
+    invalid = ol.quarantined_lines(arrived, t.upload_files)
     entries = changed.select(
         "file_id", F.coalesce("valid", F.lit(True)).alias("valid"), F.coalesce("lines", F.lit(0)).alias("lines"), "digest",
         F.lit(replaces).alias("replaces"), F.lit(run).alias("run"),
     )
     mark = spark.createDataFrame([(None, None, 0, None, False, run)], LOG_SCHEMA.rsplit(",", 1)[0])  # a load may hold no lines at all
-    entries.unionByName(mark).coalesce(1).write.mode("errorifexists").parquet(f"{store.root}/log/load={number}")
+    with ThreadPoolExecutor() as jobs:  # none of these depends on another
+        writes = [
+            jobs.submit(by_year.write.partitionBy("delivery_year").parquet, f"{store.root}/lines/run={run}"),
+            jobs.submit(invalid.write.parquet, f"{store.root}/quarantine/run={run}"),
+            jobs.submit(files.write.parquet, f"{store.root}/files/run={run}"),
+        ]
+        entries = materialize(entries.unionByName(mark), "load-entries")
+    for write in writes:
+        write.result()
+    entries.coalesce(1).write.mode("errorifexists").parquet(f"{store.root}/log/load={number}")
     return store
 
 

@@ -13,11 +13,15 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Outputs written at a time. Most are small, so one alone leaves the cluster idle.
+PARALLEL_WRITES = 6
+
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("output", T.StringType()),
     T.StructField("scope", T.StringType()),
@@ -55,22 +59,21 @@ def write_outputs(
     are read back from the written files.
     """
     run_id = new_run_id()
-    log = []
     partition_by = partition_by or {}
-    for name, df in outputs.items():
-        path = output_path(root, name, scope, run_id)
-        parts = partition_by.get(name, [])
+
+    def write(name: str) -> tuple[str, str, str, int]:
+        df, path, parts = outputs[name], output_path(root, name, scope, run_id), partition_by.get(name, [])
         writer = (df.sortWithinPartitions(*parts) if parts else df).write.format(fmt).options(**_options(fmt))
         if parts:
             writer = writer.partitionBy(*parts)
         writer.save(path)
-        rows = -1
-        if count_rows:
-            reader = spark.read.format(fmt).options(**_options(fmt))
-            if fmt != "parquet":
-                reader = reader.schema(df.schema)
-            rows = reader.load(path).count()
-        log.append((name, scope, run_id, rows))
+        if not count_rows:
+            return name, scope, run_id, -1
+        reader = spark.read.format(fmt).options(**_options(fmt))
+        return name, scope, run_id, (reader if fmt == "parquet" else reader.schema(df.schema)).load(path).count()
+
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        log = list(pool.map(write, outputs))
     spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_runs"
     )
