@@ -119,10 +119,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each capture: record_id, response (a response or revisit), request and metadata.
 
     Request and metadata are joined through the record they are concurrent to, and null where there is none.
-    Captures that were archived twice are given once.
+    Captures that were archived twice are given once. Without a column payload in `records`, responses have none.
     """
+    described = [c for c in ("record_type", "refers_to", "target_uri", "payload_digest", "payload_bytes", "payload") if c in records.columns]
     main = records.where("record_type in ('response', 'revisit')").select(
-        "record_id", F.struct("record_type", "refers_to", "target_uri", "payload_digest", "payload_bytes", "payload").alias("response")
+        "record_id", F.struct(*described).alias("response")
     )
     request = records.where("record_type = 'request'").select(F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id").alias("id"), "target_uri").alias("request"))
     metadata = records.where("record_type = 'metadata'").select(F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id").alias("id"), "fields").alias("metadata"))
@@ -134,7 +135,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages of a corpus folder below the shared folder, and list the captures read back."""
     path = f"{checkpoint_root(spark)}/cargobloom/warc/{uuid.uuid4().hex}"
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    return assemble_captures(read_archives(spark, path)).select(
+    records = read_archives(spark, path).drop("payload")  # only their digests and lengths are asked for
+    return assemble_captures(records).select(
         F.regexp_extract("metadata.fields", r"page: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "response.payload_bytes", "response.payload_digest", "response.record_type",
         F.split("response.refers_to", ":")[2].try_cast("long").alias("refers_to"),
