@@ -4,13 +4,14 @@ A capture is a request, a response or revisit, and a metadata record. Request an
 they are concurrent to. A page whose payload equals that of another is a revisit, without a payload of its own,
 of the one with the smallest page_id.
 
-Spark's text writer makes the archives: a record ends in two line breaks, and so does a written line. Any store
+Spark's text writer makes the archives, compressed with gzip: a record ends in two line breaks, and so does a written line. Any store
 that Spark can write to will do.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobloom.session import checkpoint_root
+from cargobloom.session import checkpoint_root, materialize
 
 #: An archive file is read as a whole, so it holds this many captures at most.
 FILE_CAPTURES = 2000
 
 RECORDS = "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, payload_bytes long, fields string, payload binary"
 
+_GZIP = b"\x1f\x8b"
 #: The digits of base 32 as Spark's conv() writes them, and as RFC 4648 does.
 _DIGITS, _LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -45,6 +47,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     )
     place = F.struct(F.col("page_id").isNull().alias("nameless"), "page_id", "id")
     shared = keyed.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
+    shared = materialize(shared, "shared-payloads")  # while this is small, pages need no shuffle to meet it
     captures = keyed.join(shared, "digest", "left").withColumn("origin", F.when(F.col("first.id") != F.col("id"), F.col("first.id")))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html"), F.lit("\r\n\r\n"))
     uri = F.regexp_replace("url", r"[\r\n]", "")
@@ -58,7 +61,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
             _record("metadata", F.concat("id", F.lit(":metadata")), uri, F.concat(F.lit("page: "), F.coalesce(F.col("page_id").cast("string"), F.lit(""))), concurrent=F.col("id")),
         ).alias("value")
     )
-    captures.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_CAPTURES).text(path)
+    captures.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_CAPTURES).option("compression", "gzip").text(path)
 
 
 def _record(kind, record_id, uri, block, concurrent=None, digest=None, refers=None):
@@ -103,14 +106,16 @@ def parse_archive(content: bytes) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a folder of archives, with the columns of RECORDS."""
+    """All records of a folder of archives, compressed or not, with the columns of RECORDS."""
     text = ("record_id", "record_type", "concurrent_to", "refers_to", "target_uri", "payload_digest")
     schema = pa.schema([*((c, pa.string()) for c in text), ("payload_bytes", pa.int64()), ("fields", pa.string()), ("payload", pa.binary())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                yield pa.RecordBatch.from_pylist(list(parse_archive(content.as_py())), schema)
+                archive = content.as_py()
+                archive = gzip.decompress(archive) if archive[:2] == _GZIP else archive
+                yield pa.RecordBatch.from_pylist(list(parse_archive(archive)), schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORDS)
 
