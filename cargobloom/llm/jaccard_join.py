@@ -172,19 +172,23 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     keyed = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = shingle_sets(part.column("text"), shingle_words)
+                node = signatures(hashes, first).view(np.int64)
+                fresh = [n not in seen and not seen.add(n) for n in node.tolist()]
                 yield pa.record_batch({
                     "doc_key": part.column("doc_key"),
                     "n_shingles": pa.array(np.diff(first)),
-                    "node": signatures(hashes, first).view(np.int64),
+                    "node": node,
+                    "fresh": pa.array(fresh, pa.bool_()),
                     "groups": group_keys(hashes, first, percent),
                 })
 
-    sets = materialize(keyed.mapInArrow(describe, "doc_key long, n_shingles long, node long, groups array<struct<enough:long,keys:array<long>>>"), "shingle-sets")
+    sets = materialize(keyed.mapInArrow(describe, "doc_key long, n_shingles long, node long, fresh boolean, groups array<struct<enough:long,keys:array<long>>>"), "shingle-sets")
     firsts = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_key").alias("doc_key"))
-    clusters = _clusters(sets)
+    clusters = _clusters(sets.where("fresh"))  # of equal sets in one task, one is enough
     joined = components(_links(keyed, clusters.join(firsts, "node"), shingle_words, percent))
     named = (
         firsts.join(joined, "node", "left")
@@ -201,7 +205,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 def _clusters(sets: DataFrame) -> DataFrame:
     """Nodes that may be linked with others: node, cluster, shared (number of groups shared)."""
     sets = sets.select("node", F.inline("groups"))
-    keys = sets.select(F.explode("keys").alias("key"), "node")
+    # Nearly all keys are distinct, so they are dealt out before they are counted: hash tables stay small.
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = sets.select(F.explode("keys").alias("key"), "node").repartition(parts, "key")
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("key", "hub")
     shared = materialize(shared, "shared-groups")
     seen = broadcast_filter(shared, "key", shared.count())
