@@ -205,10 +205,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 def _clusters(sets: DataFrame) -> DataFrame:
     """Nodes that may be linked with others: node, cluster, shared (number of groups shared)."""
     sets = sets.select("node", F.inline("groups"))
-    # Nearly all keys are distinct, so they are dealt out before they are counted: hash tables stay small.
+    # Nearly all keys are distinct, so they are dealt out before they are counted: hash tables stay small. Copies of one
+    # set from several tasks count here too, and drop out with the hubs.
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = sets.select(F.explode("keys").alias("key"), "node").repartition(parts, "key")
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("key", "hub")
+    shared = sets.select(F.explode("keys").alias("key")).repartition(parts, "key").groupBy("key").count().where("count > 1").select("key")
     shared = materialize(shared, "shared-groups")
     seen = broadcast_filter(shared, "key", shared.count())
 
@@ -225,8 +225,9 @@ def _clusters(sets: DataFrame) -> DataFrame:
             kept = np.arange(len(row)) - np.searchsorted(row, row) < enough[row]
             yield pa.record_batch({"key": keys[kept], "node": batch.column("node").to_numpy()[row[kept]]})
 
-    edges = sets.mapInArrow(candidates, "key long, node long").distinct().join(shared, "key")
-    edges = materialize(edges.groupBy("node", "hub").agg(F.count("key").alias("shared")), "candidates")
+    pairs = materialize(sets.mapInArrow(candidates, "key long, node long").distinct(), "kept-groups")
+    hubs = pairs.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("key", "hub")
+    edges = materialize(pairs.join(hubs, "key").groupBy("node", "hub").agg(F.count("key").alias("shared")), "candidates")
     found = components(edges.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     return found.select("node", F.col("component").alias("cluster")).join(edges.groupBy("node").agg(F.sum("shared").alias("shared")), "node")
 
