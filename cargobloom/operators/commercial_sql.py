@@ -394,3 +394,20 @@ FROM (SELECT delivery_week, CAST(SUM(total_price) AS DECIMAL(28,4)) AS fob,
         CAST(COUNT(DISTINCT customer_name) AS BIGINT) AS customers
       FROM scoped WHERE delivery_year = {Y} AND delivery_week IS NOT NULL GROUP BY 1)
 ORDER BY rank LIMIT 10""")
+
+FOB_CHANGE_DRIVERS_SQL = _q(f"""
+SELECT country, CAST(sum(v1) AS DECIMAL(28,4)) AS fob_cur, CAST(sum(v0) AS DECIMAL(28,4)) AS fob_prev,
+       round(COALESCE(sum(v1 - q1 * p0) FILTER (both_years), 0), 2) AS price_effect,
+       round(COALESCE((sum(q1) FILTER (both_years) - sum(q0) FILTER (both_years)) * any_value(average), 0), 2) AS volume_effect,
+       round(COALESCE(sum(q1 * (p0 - average)) FILTER (both_years), 0), 2) AS mix_effect,
+       round(CAST(COALESCE(sum(v1 - v0) FILTER (NOT both_years), 0) AS DOUBLE), 2) AS range_effect
+FROM (
+  SELECT *, CASE WHEN both_years THEN CAST(v0 AS DOUBLE) / CAST(q0 AS DOUBLE) END AS p0,
+         CAST(sum(v0) FILTER (both_years) OVER (PARTITION BY country) AS DOUBLE)
+         / CAST(sum(q0) FILTER (both_years) OVER (PARTITION BY country) AS DOUBLE) AS average
+  FROM (SELECT *, q1 > 0 AND q0 > 0 AS both_years FROM crops)
+) GROUP BY country""", f"""crops AS (
+  SELECT country, {strip_sql('crop_name')} AS crop, {_sum(f'delivery_year = {Y}')} AS v1, {_sum(f'delivery_year = {Y - 1}')} AS v0,
+         {_sum(f'delivery_year = {Y}', 'total_quantity')} AS q1, {_sum(f'delivery_year = {Y - 1}', 'total_quantity')} AS q0
+  FROM scoped WHERE delivery_year IN ({Y}, {Y - 1}) GROUP BY ALL
+)""")

@@ -18,19 +18,19 @@ from pyspark.sql import functions as F
 
 from cargobloom.functions.isoweek import shift_week
 from cargobloom.operators import alerts, backfill, calendar, commercial, customers, logistics, products
-from cargobloom.operators import restatement
+from cargobloom.operators import customer_names, drivers, restatement
 from cargobloom.operators import scope as scope_ops
 from cargobloom.operators import seasonality, shipments, targets
 from cargobloom.plans import reports
-from cargobloom.plans.settings import PLANNED_TARGETS, REQUESTS, SAVED_TARGETS, ReportSettings
+from cargobloom.plans.settings import PLANNED_TARGETS, REPORT_RUNS, REQUESTS, SAVED_TARGETS, ReportSettings
 from cargobloom.plans.settings import STANDARD as S
 from cargobloom.plans.warehouse import lines_with_periods, normalized_lines
 from cargobloom.session import checkpoint_root, materialize
 from cargobloom.sources import order_lines as ol
 from cargobloom.sources import targets as target_store
-from cargobloom.sources import uploads
+from cargobloom.sources import cell_checks, uploads, waybills
 from cargobloom.sources.files import source_version, table_files
-from cargobloom.sources.outputs import read_output, write_outputs
+from cargobloom.sources.outputs import committed_runs, new_run_id, read_output, write_outputs
 from cargobloom.sources.tables import Tables
 from cargobloom.sources.targets import load_targets as _load_targets
 from cargobloom.streaming import order_lines as streaming
@@ -71,6 +71,40 @@ def quarantined_order_lines(spark, folder, s=S):
     return ol.quarantined_lines(t.order_lines, t.upload_files)
 
 
+def unusable_cells(spark, folder, s=S):
+    """Cells of current workbooks that reports read as zero, null or Unknown."""
+    t = Tables(spark, folder)
+    return cell_checks.unusable_cells(t.order_lines, t.upload_files, t.airports)
+
+
+def waybill_repair(spark, folder, s=S):
+    """Write the order lines with missing facts filled from their waybill as a table, and return it."""
+    repaired = waybills.repair_lines(lines(spark, folder))
+    path = f"{_root(spark, 'repaired')}/{new_run_id()}"
+    ol.write_order_lines(repaired, path)
+    return spark.read.schema(repaired.schema).parquet(path).select(repaired.columns)
+
+
+def customer_directory(spark, folder, s=S):
+    """Every spelling of a customer name with the customer it stands for."""
+    return customer_names.customer_directory(lines(spark, folder))
+
+
+def lapsed_customers(spark, folder, s=S):
+    """Customers who have stayed away longer than ever before, as of the logistics week."""
+    return customer_names.lapsed_customers(lines(spark, folder), s.logistics_year, s.logistics_week)
+
+
+def customer_retention(spark, folder, s=S):
+    """Customers won per year who still order, quarter by quarter, as of the logistics week."""
+    return customer_names.customer_retention(lines(spark, folder), s.logistics_year, s.logistics_week)
+
+
+def fob_change_drivers(spark, folder, s=S):
+    """Each market's change on last year, split into price, volume, mix and range."""
+    return drivers.fob_change_drivers(scoped(spark, folder, s), s.year)
+
+
 def dataset_profile(spark, folder, s=S):
     t = Tables(spark, folder)
     return uploads.dataset_profile(t.order_lines, t.upload_files)
@@ -427,10 +461,10 @@ def _root(spark, family: str) -> str:
     return f"{checkpoint_root(spark)}/cargobloom/{family}"
 
 
-def commercial_report(spark, folder, s=S):
-    """Write every commercial report of the scope; (output, rows)."""
+def commercial_report(spark, folder, s=S, root=None):
+    """Write every commercial report of the scope below `root` or the lasting folder of these reports; (output, rows)."""
     return reports.write_commercial_report(
-        spark, lines(spark, folder), resolve_targets(spark, folder, s), s.scope(), _root(spark, "commercial"), s.crops
+        spark, lines(spark, folder), resolve_targets(spark, folder, s), s.scope(), root or _root(spark, "commercial"), s.crops, s.target_store
     )
 
 
@@ -453,13 +487,22 @@ def requested_reports(spark, folder, requests=REQUESTS):
     return spark.createDataFrame(found, "request string, output string, rows bigint, scope_fob decimal(28,4)")
 
 
-def logistics_report(spark, folder, s=S):
-    """Write every logistics view of the standard as-of week; (output, rows)."""
+def logistics_report(spark, folder, s=S, root=None):
+    """Write every logistics view of the as-of week below `root` or the lasting folder of these reports; (output, rows)."""
     return reports.write_logistics_report(
-        spark, _logistics_lines(spark, folder, s), s.logistics_year, s.logistics_week, _root(spark, "logistics")
+        spark, _logistics_lines(spark, folder, s), s.logistics_year, s.logistics_week, root or _root(spark, "logistics")
     )
 
 
+def report_runs(spark, folder, runs=REPORT_RUNS):
+    """Write report sets, one run after another, to a new store, and list its committed runs with the rows of each output."""
+    store, jobs = f"{_root(spark, 'runs')}/{new_run_id()}", {"commercial_report": commercial_report, "logistics_report": logistics_report}
+    roots = {name: f"{store}/{name}" for name in jobs}
+    for name, s in runs:
+        jobs[name](spark, folder, s, roots[name])
+    return committed_runs(spark, roots)
+
+
 def export_extracts(spark, folder, s=S):
     """Write the week, history, future and full product-trend extracts; (extract, rows, fob)."""
     ln = lines(spark, folder)

@@ -23,7 +23,7 @@ def _digest(values) -> str:
     return hashlib.sha1("\x1f".join(sorted(values)).encode()).hexdigest()[:12]
 
 
-def commercial_scope_key(scope: Scope, crops: tuple[str, ...] = ()) -> str:
+def commercial_scope_key(scope: Scope, crops: tuple[str, ...] = (), target_store: str = "") -> str:
     """A stable folder-safe key of the parameters of a commercial report."""
     years = "-".join(str(y) for y in sorted(scope.years))
     mode = "ytd" if scope.ytd else "full"
@@ -36,6 +36,8 @@ def commercial_scope_key(scope: Scope, crops: tuple[str, ...] = ()) -> str:
         parts.append(f"p{_digest(crops)}")
     if tuple(scope.excluded) != DEFAULT_EXCLUDED_MARKETS:
         parts.append(f"x{_digest(scope.excluded)}")
+    if target_store:
+        parts.append(f"t{_digest([target_store])}")
     return "_".join(parts)
 
 
@@ -103,11 +105,15 @@ def commercial_reports(
 
 
 def write_commercial_report(
-    spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, scope: Scope, root: str, crops: tuple[str, ...] = ()
+    spark: SparkSession, lines: DataFrame, resolved_targets: DataFrame, scope: Scope, root: str, crops: tuple[str, ...] = (),
+    target_store: str = "",
 ) -> DataFrame:
-    """Write every commercial report of the scope; returns (output, rows)."""
+    """Write every commercial report of the scope; returns (output, rows).
+
+    `target_store` names the store that the targets come from, so that reports with other targets are kept apart.
+    """
     grain = commercial_grain(commercial_scope(lines, scope))
-    return write_outputs(spark, commercial_reports(grain, resolved_targets, scope, crops), root, commercial_scope_key(scope, crops))
+    return write_outputs(spark, commercial_reports(grain, resolved_targets, scope, crops), root, commercial_scope_key(scope, crops, target_store))
 
 
 def logistics_reports(lines: DataFrame, year: int, week: int) -> dict[str, DataFrame]:

@@ -56,6 +56,14 @@ PLANNED_TARGETS = (
     (2027, (("United States", 12.0), ("Japan", -5.0), ("Peru", 500.0))),
 )
 
+#: Runs of the written report sets, in order, that the run history is made from.
+REPORT_RUNS = (
+    ("commercial_report", replace(STANDARD, commercial_week=39)),
+    ("commercial_report", STANDARD),
+    ("logistics_report", STANDARD),
+    ("commercial_report", STANDARD),
+)
+
 #: The commercial reports that users have asked for, by name.
 REQUESTS = {
     "next_week": replace(STANDARD, commercial_week=41),

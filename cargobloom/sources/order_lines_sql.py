@@ -45,6 +45,13 @@ def airport_code_sql(expr: str) -> str:
     return f"(CASE WHEN {found} <> '' THEN {found} ELSE substring({s}, 1, 3) END)"
 
 
+def monday_sql(year: str, week: str) -> str:
+    """Monday of an ISO week, null where the year has no such week. 28 December always lies in the last one."""
+    ok = f"{year} BETWEEN 1 AND 9999 AND {week} BETWEEN 1 AND weekofyear(make_date({year}, 12, 28))"
+    jan4 = f"make_date({year}, 1, 4)"
+    return f"(CASE WHEN {ok} THEN {jan4} - CAST(isodow({jan4}) - 1 - 7 * ({week} - 1) AS INTEGER) END)"
+
+
 _REQUIRED = "['delivery_year','delivery_week','customer_name','supply_source_name','destination','total_quantity','total_price']"
 _OPTIONAL = "['secondary_customer_name','crop_name','variety_name','order_type','product']"
 
@@ -202,3 +209,60 @@ LEFT JOIN before b ON b.monday = l.monday AND b.country = l.country
 LEFT JOIN ahead f ON f.monday = l.monday - INTERVAL 364 DAY AND f.country = l.country
 WHERE l.monday > (SELECT t FROM latest)
 """
+
+_UNUSABLE = {
+    "delivery_year": "NOT COALESCE(y BETWEEN 1 AND 9999, false)",
+    "delivery_week": f"CASE WHEN y BETWEEN 1 AND 9999 THEN {monday_sql('y', 'w')} IS NULL ELSE NOT COALESCE(w BETWEEN 1 AND 53, false) END",
+    "total_quantity": f"TRY_CAST({_num_text('total_quantity')} AS DECIMAL(18,4)) IS NULL",
+    "total_price": f"TRY_CAST({_num_text('total_price')} AS DECIMAL(18,4)) IS NULL",
+    "destination": f"{airport_code_sql('destination')} NOT IN (SELECT iata_code FROM airports)",
+    "customer_name": f"COALESCE({strip_sql('customer_name')}, '') = ''",
+    "supply_source_name": f"COALESCE({strip_sql('supply_source_name')}, '') = ''",
+}
+
+UNUSABLE_CELLS_SQL = f"""
+WITH {UPLOAD_CHECK_CTES},
+typed AS (
+  SELECT o.*, f.file_name, {int_cell_sql('delivery_year')} AS y, {int_cell_sql('delivery_week')} AS w
+  FROM order_lines o JOIN upload_files f USING (file_id) WHERE file_id IN (SELECT file_id FROM current_file)
+)
+""" + "UNION ALL".join(
+    f"""
+SELECT file_id, file_name, '{name}' AS column_name, {name} AS cell, count(*) AS lines FROM typed WHERE {wrong} GROUP BY ALL
+""" for name, wrong in _UNUSABLE.items()
+)
+
+_BLANK = {c: f"COALESCE({strip_sql(c)}, '') = ''" for c in ("customer_name", "supply_source_name")}
+
+
+def _shared(columns: str, known: str) -> str:
+    """The one value that the waybill's lines with this fact have."""
+    return f"(SELECT min(v) FROM (SELECT DISTINCT waybill, {columns} AS v FROM flown WHERE {known}) GROUP BY waybill HAVING count(*) = 1 AND waybill = f.waybill)"
+
+
+WAYBILL_REPAIR_SQL = f"""
+WITH {NORMALIZED_LINES_CTES},
+flown AS (SELECT *, nullif({strip_sql('awb_number')}, '') AS waybill, {monday_sql('delivery_year', 'delivery_week')} AS monday FROM lines),
+found AS (
+  SELECT *,
+         CASE WHEN country = 'Unknown' THEN {_shared("{'a': iata_code, 'b': country}", "country <> 'Unknown'")} END AS market,
+         CASE WHEN monday IS NULL THEN {_shared("{'a': delivery_year, 'b': delivery_week}", "monday IS NOT NULL")} END AS week,
+         CASE WHEN {_BLANK["customer_name"]} THEN {_shared("customer_name", f"NOT {_BLANK['customer_name']}")} END AS customer,
+         CASE WHEN {_BLANK["supply_source_name"]} THEN {_shared("supply_source_name", f"NOT {_BLANK['supply_source_name']}")} END AS origin
+  FROM flown f
+),
+repaired AS (
+  SELECT * REPLACE (
+    CASE WHEN market IS NULL THEN iata_code ELSE market.a END AS iata_code, CASE WHEN market IS NULL THEN country ELSE market.b END AS country,
+    CASE WHEN week IS NULL THEN delivery_year ELSE week.a END AS delivery_year, CASE WHEN week IS NULL THEN delivery_week ELSE week.b END AS delivery_week,
+    COALESCE(customer, customer_name) AS customer_name, COALESCE(origin, supply_source_name) AS supply_source_name)
+  FROM found
+)
+SELECT file_id, delivery_year, delivery_week, customer_name, supply_source_name, destination, total_quantity, total_price,
+       secondary_customer_name, crop_name, variety_name, order_type, product, awb_number, notes, iata_code, country,
+       COALESCE(customer_name, 'nan') || '|' || COALESCE(CAST(delivery_year AS VARCHAR), 'nan') || '-W' || COALESCE(printf('%02d', delivery_week), 'nan')
+       || '|' || COALESCE(supply_source_name, 'nan') || '→' || iata_code AS shipment_id,
+       concat_ws(', ', CASE WHEN market IS NOT NULL THEN 'market' END, CASE WHEN week IS NOT NULL THEN 'week' END,
+                 CASE WHEN customer IS NOT NULL THEN 'customer' END, CASE WHEN origin IS NOT NULL THEN 'origin' END) AS filled
+FROM repaired
+"""

@@ -2,10 +2,10 @@
 
 Each run writes every output into a new folder `<root>/<output>/scope=<key>/run=<id>`
 and then appends one row per output to the run log `<root>/_runs` in a single
-write. Readers take, per output and scope, the latest run in the log, so a
+write. Readers take, per output and scope, the run committed last, so a
 rerun replaces earlier outputs of the same scope, other scopes stay as they
 are, and a run that fails before its log write leaves the previous outputs
-current.
+current. `committed_runs` lists the runs of several such folders in one order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("scope", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("committed_at", T.LongType()),
 ])
 
 
@@ -74,7 +75,8 @@ def write_outputs(
 
     with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
         log = list(pool.map(write, outputs))
-    spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+    committed_at = time.time_ns()
+    spark.createDataFrame([(*row, committed_at) for row in log], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_runs"
     )
     return spark.createDataFrame([(n, r) for n, _, _, r in log], "output string, rows bigint")
@@ -86,18 +88,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _read_log(spark: SparkSession, log: str) -> DataFrame:
+    """The rows of a run log. Runs logged without a commit time count from their start, which the run id holds."""
+    started = F.substring("run_id", 1, 20).cast("bigint")
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log).withColumn("committed_at", F.coalesce("committed_at", started))
+
+
+def committed_runs(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """Every committed run below the root of each report set, replaced ones included, in the order of their commits.
+
+    `roots` maps a report set's name to the folder it writes to. A run is current until a later one of the same set and scope is committed.
+    There is one row per run, so the window over all of them stays small however large the outputs are.
+    """
+    found = spark.createDataFrame([], "report string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RUN_LOG_SCHEMA))
+    for report, root in roots.items():
+        log = f"{root.rstrip('/')}/_runs"
+        if exists(spark, log):
+            found = found.unionByName(_read_log(spark, log).withColumn("report", F.lit(report)))
+    runs = found.groupBy("report", "scope", "run_id", "committed_at").agg(F.sort_array(F.collect_list(F.struct("output", "rows"))).alias("outputs"))
+    commits = Window.orderBy("committed_at", "run_id")
+    later = F.lead("run_id").over(Window.partitionBy("report", "scope").orderBy("committed_at", "run_id"))
+    return runs.select(
+        F.row_number().over(commits).alias("run_no"), "report", F.concat_ws(" ", "report", "scope").alias("scope"), "run_id", "outputs",
+        later.isNull().alias("current"),
+    )
+
+
 def current_run(spark: SparkSession, root: str, output: str, scope: str) -> str | None:
     """Run id of the current output of a scope, or None if it was never written."""
     log = f"{root.rstrip('/')}/_runs"
     if not exists(spark, log):
         return None
-    runs = spark.read.schema(RUN_LOG_SCHEMA).parquet(log)
-    row = (
-        runs.where((F.col("output") == output) & (F.col("scope") == scope))
-        .agg(F.max("run_id"))
-        .first()
-    )
-    return row[0] if row else None
+    runs = _read_log(spark, log).where((F.col("output") == output) & (F.col("scope") == scope))
+    return runs.agg(F.max(F.struct("committed_at", "run_id"))["run_id"]).first()[0]
 
 
 def read_output(spark: SparkSession, root: str, output: str, scope: str, fmt: str = "parquet") -> DataFrame:

@@ -2,14 +2,14 @@
 
 import pytest
 
-from cargobloom.operators import commercial_sql, logistics_sql
+from cargobloom.operators import commercial_sql, customer_names_sql, logistics_sql
 from cargobloom.plans import jobs, reports_sql
 from cargobloom.sources import order_lines_sql
 from tests.oracle import assert_same_rows
 
 
 def _statements():
-    for module in (order_lines_sql, commercial_sql, logistics_sql, reports_sql):
+    for module in (order_lines_sql, commercial_sql, customer_names_sql, logistics_sql, reports_sql):
         for attr in dir(module):
             if attr.endswith("_SQL") and attr.isupper():
                 yield attr[: -len("_SQL")].lower(), getattr(module, attr)
