@@ -44,14 +44,23 @@ _SPACE = re.compile(r"\s+")
 #: Closed by the start of another block, or by one of their own kind.
 _OPEN_ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+#: Open elements that end the search for one to close: for a paragraph, an item of a list or table, an element within a line.
+_STOPS = {"paragraph": SECTION | {"li", "table"}, "item": {"ul", "ol", "dl", "table"}, "inline": BLOCK}
+
 
 class _Page(HTMLParser):
-    """Text nodes of a page: (text, tag path, sections around it, block number)."""
+    """Text nodes of a page: (text, number of the tag path, section around it, block number).
+
+    Each tag takes the same time however many elements are open: these know their path's number, and are listed by tag.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, left out, section number, doubtful element
-        self.nodes: list[tuple[str, str, int, int]] = []
+        # tag, left out, section number, doubtful element, path number, whether in an article
+        self.open: list[tuple[str, bool, int, int, int, bool]] = [("", False, 0, 0, 0, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # places in `open` by tag, and by the search that stops there
+        self.paths: dict[tuple[int, str], int] = {}  # path numbers by the path around and the tag
+        self.nodes: list[tuple[str, int, int, int]] = []
         self.around, self.tags, self.block = [0], [""], 0
         self.doubtful, self.leading = [0], set()  # the doubtful element around each, those with the page's heading
         self.within: list[int] = []  # the doubtful element around each node
@@ -59,51 +68,57 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK or tag == "hr":
             self.block += 1
-            self._close({"p"}, SECTION | {"li", "table"})
+            self._close({"p"}, "paragraph")
         if tag in _OPEN_ENDED:
-            self._close(_OPEN_ENDED[tag], {"ul", "ol", "dl", "table"})
+            self._close(_OPEN_ENDED[tag], "item")
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        within = any(t in ("article", "main") for t, *_ in self.open)
-        out = self.open[-1][1] or tag in LEFT_OUT or (tag == "header" and not within) or any(k == "hidden" for k, _ in attrs)
-        section, doubt = self.open[-1][2:]
+        _, out, section, doubt, path, within = self.open[-1]
+        out = out or tag in LEFT_OUT or (tag == "header" and not within) or any(k == "hidden" for k, _ in attrs)
         if tag == "form" or (tag not in ("html", "body", "main", "article") and LEFT_OUT_NAMES.search(DESCRIBING.sub("", named))):
             self.doubtful.append(doubt)
             doubt = len(self.doubtful) - 1
         if tag in ("h1", "main") and not out:
             at = doubt
-            while at:
+            while at and at not in self.leading:
                 self.leading.add(at)
                 at = self.doubtful[at]
         if tag in SECTION:
             self.around.append(section)
             self.tags.append(tag)
             section = len(self.tags) - 1
-        self.open.append((tag, out, section, doubt))
-
-    def _close(self, tags: set[str], stop: set[str]) -> None:
-        """Close the innermost open element of these tags, unless one of `stop` lies between."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                del self.open[i:]
-                return
-            if self.open[i][0] in stop:
-                return
+        path = self.paths.setdefault((path, tag), len(self.paths) + 1)
+        for name in self._listed(tag):
+            self.places[name].append(len(self.open))
+        self.open.append((tag, out, section, doubt, path, within or tag in ("article", "main")))
+
+    @staticmethod
+    def _listed(tag: str) -> list[str]:
+        return [f"<{tag}", *(search for search, stops in _STOPS.items() if tag in stops)]
+
+    def _close(self, tags: set[str], search: str = "") -> None:
+        """Close the innermost open element of these tags, unless one that stops the search lies between."""
+        last = max((self.places[f"<{tag}"][-1] for tag in tags if self.places[f"<{tag}"]), default=0)
+        if last and not (self.places[search] and self.places[search][-1] > last):
+            while len(self.open) > last:
+                for name in self._listed(self.open.pop()[0]):
+                    self.places[name].pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.block += 1
-        self._close({tag}, set() if tag in BLOCK else BLOCK)
+        self._close({tag}, "" if tag in BLOCK else "inline")
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.nodes.append((data, "/".join(t for t, *_ in self.open), self.open[-1][2], self.block))
-            self.within.append(self.open[-1][3])
+            _, _, section, doubt, path, _ = self.open[-1]
+            self.nodes.append((data, path, section, self.block))
+            self.within.append(doubt)
 
-    def kept_nodes(self) -> list[tuple[str, str, int, int]]:
+    def kept_nodes(self) -> list[tuple[str, int, int, int]]:
         """Nodes outside doubtful elements, and in those without which little text would be left.
 
         That is half of the text for an element with the page's heading, and a tenth for others, such as long comments.
@@ -123,7 +138,7 @@ class _Page(HTMLParser):
         return [node for node, e in zip(self.nodes, self.within) if kept[e]]
 
 
-def content_paths(nodes: list[tuple[str, str, int, int]]) -> set[str]:
+def content_paths(nodes: list[tuple[str, int, int, int]]) -> set[int]:
     """Tag paths whose fused text and punctuation ratios, smoothed in page order, reach the mean."""
     text, signs, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for data, path, _, _ in nodes:

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import time
 
 import pytest
 
@@ -27,6 +28,18 @@ def test_main_text(body, text):
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div>a" * 20_000, "\n".join("a" * 20_000)),
+    ("<p><table>" + "<ul>" * 20_000 + "x", "x"),
+    ("<b><p>" + "<i>" * 20_000 + "</b>" * 20_000 + "x", "x"),
+    ("<div class=menu>" * 10_000 + "<h1>x</h1>" * 10_000, "\n".join("x" * 10_000)),
+])
+def test_deep_pages_take_linear_time(html, text):
+    start = time.process_time()
+    assert main_text.main_text(html) == text
+    assert time.process_time() - start < 5  # minutes, if each tag looked at all open elements
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://a", "same é"), (2, "http://b", "same é"), (9, "http://c", "x\r\n\r\nWARC/1.1\r\n"), (1, None, None), (3, "http://d", ""), (None, "http://e", "same é"), (9, "http://c", "x\r\n\r\nWARC/1.1\r\n")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "warc"))
