@@ -1,15 +1,17 @@
 """I-Match fingerprints of documents, with DataFrame functions only.
 
 Terms are kept if their inverse document frequency lies in a band: very common terms say nothing about a text,
-and the rarest are often slips. The distinct terms that are left are sorted, and those that fall into a
-random subset of the lexicon are hashed together; SUBSETS such hashes make the fingerprint. An edit changes
+and the rarest are often slips. The distinct terms that are left are sorted, and all that fall into the same
+random subset of the lexicon are hashed together; these hashes make the fingerprint. An edit changes
 only the hashes of subsets that hold a changed term, so the share of equal hashes tells how alike two texts are.
 
-Each of the SUBSETS parts of the lexicon is thinned by halves, and a text takes the thinnest one that still
-holds any of its terms. So texts of any length have a few terms in each hash.
+The subsets are the same for all texts. The lexicon is dealt to 2**PART_BITS parts, and each of these to subsets that hold a half
+of its terms, a quarter, an eighth and so on. Every term lies in one subset, so any changed term changes the
+fingerprint, while texts of any length have subsets with so few of their terms that some outlast an edit.
 
 Document frequencies are kept for 2**LEXICON_BITS hashed terms, whatever the vocabulary, which makes the band
-a constant of a few kilobytes.
+a constant of a few kilobytes. Terms that share a place count together; as a text has far fewer terms than there
+are places, that seldom takes a term out of the band.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SUBSETS = 32
+#: The lexicon has 2**PART_BITS parts.
+PART_BITS = 4
 LEXICON_BITS = 16
 #: Natural logarithm of documents per document with the term: from one in 20 down to one in 500 million.
 IDF_BAND = (3.0, 20.0)
@@ -30,8 +33,8 @@ RANGE_DOCUMENTS = 2000
 #: The distinct terms of a text, and their hashes in order.
 _TERMS = r"array_remove(array_distinct(split(lower({0}), '[^\\p{{L}}\\p{{M}}\\p{{N}}]+')), '')"
 _HASHES = f"sort_array(transform({_TERMS}, w -> xxhash64(w) & 9223372036854775807))"
-#: The lexicon part of a term (its highest bits) and how thin a subset may get and still hold it. Grows with the hash.
-_SUBSET = "shiftright(x, 58) * 64 + cast(log2((x & 288230376151711743) | 1) as int)"
+#: The subset of a term: its part of the lexicon (the highest bits of the hash) and the whole logarithm of the rest. Grows with the hash.
+_SUBSET = f"shiftright(x, {63 - PART_BITS}) * 64 + cast(log2((x & {(1 << 63 - PART_BITS) - 1}) | 1) as int)"
 
 
 def lexicon_band(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> list[int]:
@@ -47,7 +50,7 @@ def lexicon_band(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> list[
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str, band: list[int]) -> DataFrame:
-    """`docs` with the fingerprint of a text column: SUBSETS hashes at most, joined by '-'.
+    """`docs` with the fingerprint of a text column: the number and hash of each subset with terms of the text, joined by '-'.
 
     A text without terms in the band uses all its terms; one without any has a hash of the text itself.
     """
@@ -60,16 +63,15 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, band: list[int]) ->
         "_keys": f"transform(_terms, x -> {_SUBSET})",
         # Keys are in order, so the terms of a subset lie side by side, from where its key starts to where the next one does.
         "_starts": "if(size(_keys) > 0, filter(sequence(0, size(_keys) - 1), i -> i = 0 or _keys[i] != _keys[i - 1]), array())",
-        "_thinnest": "filter(sequence(0, size(_starts)), j -> j < size(_starts) and (j = 0 or shiftright(_keys[_starts[j]], 6) != shiftright(_keys[_starts[j - 1]], 6)))",
         name: f"""if(size(_all) > 0,
-            array_join(transform(_thinnest, j -> lpad(hex(shiftright(_keys[_starts[j]], 6)), 2, '0') || lpad(hex(xxhash64(
-                slice(_terms, _starts[j] + 1, coalesce(get(_starts, j + 1), size(_terms)) - _starts[j])) & 4294967295), 8, '0')), '-'),
+            array_join(transform(_starts, (start, j) -> lpad(hex(_keys[start]), 3, '0') || lpad(hex(xxhash64(
+                slice(_terms, start + 1, coalesce(get(_starts, j + 1), size(_terms)) - start)) & 4294967295), 8, '0')), '-'),
             hex(xxhash64({text})))""",
     }
     for column, expression in steps.items():
         # A generated column is computed once for each row; a projected one may move into the lambdas that use it.
         docs = docs.select("*", F.explode(F.array(F.expr(expression))).alias(column))
-    return docs.drop("_all", "_band", "_terms", "_keys", "_starts", "_thinnest")
+    return docs.drop("_all", "_band", "_terms", "_keys", "_starts")
 
 
 def likeness(a: str, b: str) -> Column:

@@ -1,8 +1,12 @@
 import hashlib
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 
 from cargobloom.llm import decontamination, fingerprints
 
@@ -66,6 +70,40 @@ def corpus():
     return [*texts, texts[3], "", None, "漢字😀 ab", "?!", "x" * 50_000]
 
 
+def plain_fingerprints(texts):
+    """The fingerprints by their definition, one text and subset after the other."""
+    hashed = lambda data, seed=42: xxhash.xxh64(data, seed=seed).intdigest()
+    terms = [{hashed(w.encode()) & (1 << 63) - 1 for w in regex.split(r"[^\p{L}\p{M}\p{N}]+", (t or "").lower()) if w} for t in texts]
+    uses = Counter(place for found in terms for place in {x & (1 << fingerprints.LEXICON_BITS) - 1 for x in found})
+    (low, high), rest = fingerprints.IDF_BAND, 63 - fingerprints.PART_BITS
+    band = {place for place, n in uses.items() if low <= math.log(len(texts) / n) <= high}
+    for text, found in zip(texts, terms):
+        subsets = defaultdict(list)
+        for x in sorted({x for x in found if x & (1 << fingerprints.LEXICON_BITS) - 1 in band} or found):
+            subsets[x >> rest, int(math.log2(x & (1 << rest) - 1 | 1))].append(x)
+        hashes = []
+        for (part, size), members in sorted(subsets.items()):
+            seed = 42
+            for x in members:
+                seed = hashed(x.to_bytes(8, "little"), seed)
+            hashes.append(f"{part * 64 + size:03X}{seed & 0xFFFFFFFF:08X}")
+        yield "-".join(hashes) or f"{hashed((text or '').encode()):X}"
+
+
+def test_fingerprints_equal_the_plain_version(spark, corpus):
+    docs = spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string").selectExpr("doc_id", "coalesce(text, '') as text")
+    got = fingerprints.with_fingerprint(docs, "text", "fingerprint", fingerprints.lexicon_band(docs)).orderBy("doc_id").collect()
+    assert [r.fingerprint for r in got] == list(plain_fingerprints(corpus))
+
+
+def test_any_changed_term_changes_the_fingerprint(spark):
+    long = [f"word{i}" for i in range(2000)]
+    texts = [long] + [[*long[:i], "other", *long[i + 1 :]] for i in range(0, 2000, 50)]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string")
+    got = [r[0].split("-") for r in fingerprints.with_fingerprint(docs, "text", "f", [0] * (1 << fingerprints.LEXICON_BITS - 6)).select("f").collect()]
+    assert all(f != got[0] and len(set(f) & set(got[0])) > 0.9 * len(f) for f in got[1:])
+
+
 def test_fingerprints_of_whole_and_edited_texts(spark, corpus, tmp_path):
     spark.createDataFrame([(3 * i, t, "en") for i, t in enumerate(corpus)], "doc_id long, text string, fingerprint string").write.parquet(str(tmp_path / "documents.parquet"))
     got = fingerprints.document_fingerprints(spark, str(tmp_path)).orderBy("doc_id").collect()
