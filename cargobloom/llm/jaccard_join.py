@@ -39,6 +39,8 @@ PERCENT = 80
 COORDINATES = 32
 LEAF_SETS = 32
 SLICE_SETS = 1000
+#: Group keys that a task packs at a time.
+BLOCK_KEYS = 1 << 20
 
 _NO_ID = -(2**63)
 
@@ -81,9 +83,10 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> pa.ListArray:
-    """Per set and size class it is keyed for: the keys of its groups, and how many of the first ones are enough.
+def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of each set's groups, one list for each size class that it is keyed for.
 
+    Returns the set of each list, how many of its first keys are enough, its length, and the keys of all lists.
     Sets that can only match equal sets have none.
     """
     size = np.diff(first)
@@ -115,9 +118,26 @@ def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> pa.ListAr
         enough.append(differ + 1 + np.where(few, filled, 0))  # all keys of a crowded set
     keys, entries, rows, enough = (np.concatenate(x) for x in (keys, entries, rows, enough))
     order, by_row = np.argsort(entries, kind="stable"), np.argsort(rows)
-    ends = np.append(np.searchsorted(entries[order], rows[by_row]), len(keys)).astype(np.int32)
-    lists = pa.StructArray.from_arrays([pa.array(enough[by_row]), pa.ListArray.from_arrays(ends, keys[order].view(np.int64))], ["enough", "keys"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows[by_row], 2 * np.arange(len(size) + 1)).astype(np.int32), lists)
+    lengths = np.diff(np.append(np.searchsorted(entries[order], rows[by_row]), len(keys)))
+    return rows[by_row] // 2, enough[by_row], lengths, keys[order]
+
+
+def pack_keys(keys: np.ndarray) -> pa.RecordBatch:
+    """The first 44 bits of each key: 12 name a bucket, 32 are stored in it. What repeats is kept twice."""
+    short, times = np.unique(keys >> np.uint64(20), return_counts=True)
+    short = np.repeat(short, np.minimum(times, 2))
+    bucket = (short >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    offsets = (4 * np.append(starts, len(short))).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(short.astype(np.uint32))])
+    return pa.record_batch({"bucket": bucket[starts], "packed": packed})
+
+
+def repeated_keys(bucket: pa.Table) -> pa.Table:
+    """Keys that a bucket holds more than once, cut to the bits that were packed."""
+    keys = np.sort(np.frombuffer(b"".join(bucket.column("packed").to_pylist()), np.uint32))
+    twice = np.unique(keys[1:][keys[1:] == keys[:-1]]).astype(np.uint64)
+    return pa.table({"key": (np.uint64(bucket.column("bucket")[0].as_py()) << np.uint64(52) | twice << np.uint64(20)).view(np.int64)})
 
 
 class Points:
@@ -172,23 +192,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     keyed = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = shingle_sets(part.column("text"), shingle_words)
-                node = signatures(hashes, first).view(np.int64)
-                fresh = [n not in seen and not seen.add(n) for n in node.tolist()]
-                yield pa.record_batch({
-                    "doc_key": part.column("doc_key"),
-                    "n_shingles": pa.array(np.diff(first)),
-                    "node": node,
-                    "fresh": pa.array(fresh, pa.bool_()),
-                    "groups": group_keys(hashes, first, percent),
-                })
-
-    sets = materialize(keyed.mapInArrow(describe, "doc_key long, n_shingles long, node long, fresh boolean, groups array<struct<enough:long,keys:array<long>>>"), "shingle-sets")
+                yield pa.record_batch({"doc_key": part.column("doc_key"), "n_shingles": np.diff(first), "node": signatures(hashes, first).view(np.int64)})
+
+    sets = materialize(keyed.mapInArrow(describe, "doc_key long, n_shingles long, node long"), "shingle-sets")
     firsts = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_key").alias("doc_key"))
-    clusters = _clusters(sets.where("fresh"))  # of equal sets in one task, one is enough
+    clusters = _clusters(keyed.select("text"), shingle_words, percent)
     joined = components(_links(keyed, clusters.join(firsts, "node"), shingle_words, percent))
     named = (
         firsts.join(joined, "node", "left")
@@ -202,30 +213,51 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     ).withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
 
 
-def _clusters(sets: DataFrame) -> DataFrame:
-    """Nodes that may be linked with others: node, cluster, shared (number of groups shared)."""
-    sets = sets.select("node", F.inline("groups"))
-    # Nearly all keys are distinct, so they are dealt out before they are counted: hash tables stay small. Copies of one
-    # set from several tasks count here too, and drop out with the hubs.
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = sets.select(F.explode("keys").alias("key")).repartition(parts, "key").groupBy("key").count().where("count > 1").select("key")
+def _clusters(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Nodes that may be linked with others: node, cluster, shared (number of groups shared).
+
+    All keys together can take more space than the texts. So they are made anew from the text for each use, never stored,
+    and only some of their bits are shuffled to find those that several sets have.
+    """
+
+    def keyed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Nodes of the lists that `group_keys` gives, and these lists; of equal sets in one task, one is enough."""
+        seen: set[int] = set()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, first = shingle_sets(part.column("text"), shingle_words)
+                node, size = signatures(hashes, first).view(np.int64), np.diff(first)
+                fresh = np.array([n not in seen and not seen.add(n) for n in node.tolist()], bool)
+                of, *lists = group_keys(hashes[np.repeat(fresh, size)], np.concatenate([[0], np.cumsum(size[fresh])]), percent)
+                yield node[fresh][of], *lists
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for *_, keys in keyed_sets(batches):
+            held.append(keys)
+            if sum(map(len, held)) >= BLOCK_KEYS:
+                yield pack_keys(np.concatenate(held))
+                held = []
+        if held:
+            yield pack_keys(np.concatenate(held))
+
+    # Copies of one set from several tasks count here too, and drop out with the hubs.
+    shared = texts.mapInArrow(packed, "bucket int, packed binary").groupBy("bucket").applyInArrow(repeated_keys, "key long")
     shared = materialize(shared, "shared-groups")
-    seen = broadcast_filter(shared, "key", shared.count())
+    shared_keys = broadcast_filter(shared, "key", shared.count())
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, enough = batch.column("keys"), batch.column("enough").to_numpy()
-            row = np.repeat(np.arange(len(batch)), keys.value_lengths().to_numpy())
-            keys = keys.flatten().to_numpy()
-            hit = may_hold(seen.value, keys.view(np.uint64))
-            enough = enough - np.bincount(row[~hit], minlength=len(batch))  # what no other set has comes first
-            keys, row = keys[hit], row[hit]
+        for node, enough, lengths, keys in keyed_sets(batches):
+            row = np.repeat(np.arange(len(node)), lengths)
+            hit = may_hold(shared_keys.value, keys)
+            enough = enough - np.bincount(row[~hit], minlength=len(node))  # what no other set has comes first
+            keys, row = keys[hit].view(np.int64), row[hit]
             order = np.lexsort((keys, row))
             keys, row = keys[order], row[order]
             kept = np.arange(len(row)) - np.searchsorted(row, row) < enough[row]
-            yield pa.record_batch({"key": keys[kept], "node": batch.column("node").to_numpy()[row[kept]]})
+            yield pa.record_batch({"key": keys[kept], "node": node[row[kept]]})
 
-    pairs = materialize(sets.mapInArrow(candidates, "key long, node long").distinct(), "kept-groups")
+    pairs = materialize(texts.mapInArrow(candidates, "key long, node long").distinct(), "kept-groups")
     hubs = pairs.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("key", "hub")
     edges = materialize(pairs.join(hubs, "key").groupBy("node", "hub").agg(F.count("key").alias("shared")), "candidates")
     found = components(edges.select(F.col("node").alias("a"), F.col("hub").alias("b")))

@@ -2,6 +2,9 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cargobloom.llm import jaccard_join
@@ -67,3 +70,23 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     got = sorted(((r.doc_id, r.component_id) for r in similar_documents(docs, 3, 90).collect()), key=str)
     assert got == [(5, None), (5, None), (9, 9), (None, None)]
     assert result(spark, [], 3, 90) == {}
+
+
+def test_keys_that_several_tasks_hold_are_found_from_packed_bits():
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 2**64, 3000, np.uint64)
+    tables = [jaccard_join.pack_keys(part) for part in (keys[:2000], keys[1500:], np.repeat(keys[:1], 5))]
+    packed = pa.Table.from_batches(tables)
+    assert packed.nbytes < 8 * 3505 * 2
+    found = [jaccard_join.repeated_keys(packed.filter(pc.field("bucket") == b)) for b in packed.column("bucket").unique().to_pylist()]
+    found = np.concatenate([t.column("key").to_numpy() for t in found]).view(np.uint64)
+    assert set(found.tolist()) == {int(k) >> 20 << 20 for k in [*keys[1500:2000], keys[0]]}
+
+
+def test_group_keys_are_not_stored(spark, monkeypatch):
+    """They take more space than the texts."""
+    written = {}
+    materialize = jaccard_join.materialize
+    monkeypatch.setattr(jaccard_join, "materialize", lambda df, label: written.setdefault(label, df.columns) and materialize(df, label))
+    result(spark, [(1, "a b c d e f g"), (2, "a b c d e f g h")], 3, 80)
+    assert written["shingle-sets"] == ["doc_key", "n_shingles", "node"]
