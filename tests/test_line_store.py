@@ -110,3 +110,28 @@ def test_stream_follows_added_rewritten_and_overwritten_files(spark, tmp_path):
     pq.write_table(cells, f"{table}/{part}")
     _check(spark, folder, jobs.stream_order_lines)
     _check(spark, folder)
+
+
+def test_lines_are_stored_without_a_shuffle_or_their_shipment_id(spark, tmp_path):
+    folder = str(tmp_path)
+    _write(spark, folder, [{"file_id": 1, **builders.line(year=str(2015 + i % 12))} for i in range(40)], [(1, "a.xlsx", dt.datetime(2026, 1, 1), HEADER)])
+    _check(spark, folder)
+    store = warehouse.load_new_lines(spark, folder)
+    assert "shipment_id" not in spark.read.parquet(f"{store.root}/lines").columns
+
+    spark.sparkContext.setJobGroup("store-lines", "lines by year")
+    warehouse._write_by_year(jobs.lines(spark, folder).repartition(1).drop("shipment_id").localCheckpoint(), f"{folder}/years")
+    jobs_run = spark.sparkContext.statusTracker()
+    last = max(jobs_run.getJobIdsForGroup("store-lines"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs_run.getJobInfo(last).stageIds) == 1
+    assert spark.read.parquet(f"{folder}/years").groupBy("delivery_year").count().count() == 12
+
+
+def test_year_to_date_lines_have_their_shipment_id(spark, tmp_path):
+    folder = str(tmp_path)
+    _write(spark, folder, [{"file_id": 1, **builders.line(year="2026", week="5")}], [(1, "a.xlsx", dt.datetime(2026, 1, 1), HEADER)])
+    row = jobs.ytd_lines(spark, folder).first()
+    assert row.shipment_id == f"{row.customer_name}|2026-W05|{row.supply_source_name}→{row.iata_code}"
+    plan = jobs.ytd_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "shipment_id" not in next(p for p in plan.split("\n") if "Scan parquet" in p and "delivery_year" in p)
