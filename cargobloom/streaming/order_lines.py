@@ -5,7 +5,8 @@ checkpoint and the sink's commit log:
 
 * upload rows (one per workbook) go to `<sink>/uploads` unchanged;
 * raw lines are normalized row by row (coercion, airport code and country
-  via a broadcast of the airport table, shipment id) and go to `<sink>/lines`.
+  via a broadcast of the airport table) and go to `<sink>/lines`. The shipment
+  id, the widest column, follows from others and is added when reading.
 
 Neither stream keeps state: which upload of a file name counts is decided
 when reading, by `current_lines`, which semi-joins the stored lines to the
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cargobloom.sources.order_lines import normalize_lines
+from cargobloom.sources.order_lines import normalize_lines, with_shipment_id
 from cargobloom.sources.outputs import write_outputs
 from cargobloom.sources.uploads import current_files, validate_upload_headers
 
@@ -70,10 +71,10 @@ def start_ingestion(
         return r
 
     uploads = reader(uploads_schema, paths.uploads_glob).parquet(paths.uploads_source)
-    lines = normalize_lines(reader(lines_schema, paths.lines_glob).parquet(paths.lines_source), airports)
+    lines = normalize_lines(reader(lines_schema, paths.lines_glob).parquet(paths.lines_source), airports).drop("shipment_id")
 
     def sink(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        w = df.writeStream.format("parquet").option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/{name}")
+        w = df.writeStream.format("parquet").option("compression", "zstd").option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/{name}")
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
         return w.start(path)
 
@@ -88,7 +89,7 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 
 def _stored(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(paths.lines_sink), spark.read.parquet(paths.uploads_sink)
+    return with_shipment_id(spark.read.parquet(paths.lines_sink)), spark.read.parquet(paths.uploads_sink)
 
 
 def current_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:

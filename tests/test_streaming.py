@@ -74,3 +74,11 @@ def test_job_reads_folder_tables_and_resumes(spark, odd_folder, tmp_path):
     more = jobs.stream_order_lines(spark, str(tmp_path))
     assert set(first.inputFiles()) < set(more.inputFiles())
     assert _rows(more.select(*expected.columns)) == _rows(load_order_lines(Tables(spark, str(tmp_path)).order_lines, t.upload_files, t.airports))
+
+
+def test_sink_leaves_out_the_shipment_id(spark, small_folder):
+    t, work = Tables(spark, small_folder), tempfile.mkdtemp(prefix="stream-test-")
+    paths = StreamPaths(small_folder, small_folder, f"{work}/sink", f"{work}/ck", "order_lines.parquet", "upload_files.parquet")
+    run_until_caught_up(start_ingestion(spark, paths, t.order_lines.schema, t.upload_files.schema, t.airports))
+    assert "shipment_id" not in spark.read.parquet(paths.lines_sink).columns
+    assert current_lines(spark, paths).where("shipment_id is null").isEmpty()
