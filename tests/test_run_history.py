@@ -1,9 +1,12 @@
 """The history of written report runs: commits in order, what is current, and runs that stopped."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from cargobloom.plans import reports
+from cargobloom.operators import shipments
+from cargobloom.plans import jobs, reports
 from cargobloom.sources import outputs
 from cargobloom.operators.scope import Scope
 
@@ -37,3 +40,18 @@ def test_reports_with_other_targets_are_kept_apart():
     scope = Scope(years=(2025, 2026), week=40)
     keys = {reports.commercial_scope_key(scope, target_store=store) for store in ("", "plan", "saved")}
     assert len(keys) == 3
+
+
+def test_outputs_are_written_compactly(spark, tmp_path):
+    outputs.write_outputs(spark, {"a": spark.range(5)}, str(tmp_path), "w1")
+    assert all(".zstd." in f for f in outputs.read_output(spark, str(tmp_path), "a", "w1").inputFiles())
+
+
+def test_aggregates_of_a_report_set_are_shuffled_without_the_shipment_id(spark, small_folder):
+    lines = jobs.lines(spark, small_folder)
+    for grain in (shipments.shipment_grain(lines), reports.commercial_grain(lines)):
+        assert grain.where("shipment_id is null").isEmpty()
+    plan = shipments.shipment_grain(lines)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(.*|keys=\[[^\]]*", plan)
+    assert keys and not any("shipment_id" in p for p in keys)
+    assert "shipment_id" not in reports.COMMERCIAL_GRAIN
