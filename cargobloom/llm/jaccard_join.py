@@ -64,6 +64,13 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
 
 
+def table_sets(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_sets` of a table's texts. They are taken apart a slice at a time, as that needs many times their size."""
+    parts = [shingle_sets(part.column("text"), width) for batch in table.select(["text"]).to_batches() for part in slices(batch, "text")]
+    sizes = np.concatenate([np.diff(first) for _, first in parts])
+    return np.concatenate([hashes for hashes, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum modulo 2**64 of each run of values, given where the runs end."""
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])[np.concatenate([[0], ends])]
@@ -276,7 +283,7 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
         """Component within the slice of each of its sets; the hub's component has the hub as its name."""
         table = _one_row_each(table)
         node = table.column("node").to_numpy()
-        points = Points(*shingle_sets(table.column("text").combine_chunks(), shingle_words), percent)
+        points = Points(*table_sets(table, shingle_words), percent)
         label, every = np.arange(len(node)), np.arange(len(node))
         hub = np.flatnonzero(node == table.column("hub")[0].as_py())
         for _ in points.connect(np.concatenate([hub, np.setdiff1d(every, hub)]), every, label):
@@ -300,7 +307,7 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
         """Links between the sets of one slice and a chunk of those that no slice connected to the hub."""
         table = _one_row_each(table)
         node, root, asks = (table.column(c).to_numpy() for c in ("node", "root", "asks"))
-        points = Points(*shingle_sets(table.column("text").combine_chunks(), shingle_words), percent)
+        points = Points(*table_sets(table, shingle_words), percent)
         label = np.unique(root, return_inverse=True)[1]
         found = np.array(list(points.connect(np.flatnonzero(asks), np.flatnonzero(~asks), label)), np.int64).reshape(-1, 2)
         return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})

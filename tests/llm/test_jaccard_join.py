@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -90,3 +91,17 @@ def test_group_keys_are_not_stored(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "materialize", lambda df, label: written.setdefault(label, df.columns) and materialize(df, label))
     result(spark, [(1, "a b c d e f g"), (2, "a b c d e f g h")], 3, 80)
     assert written["shingle-sets"] == ["doc_key", "n_shingles", "node"]
+
+
+def test_memory_of_many_texts_stays_near_their_size():
+    """A group's texts are taken apart in slices; all at once would need over forty times their size."""
+    numbers = np.random.default_rng(5).integers(0, 1 << 20, (2000, 500))
+    table = pa.table({"text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+    jaccard_join.table_sets(table.slice(0, 300), 5)
+    tracemalloc.start()
+    hashes, first = jaccard_join.table_sets(table, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * table.nbytes
+    whole = jaccard_join.shingle_sets(table.column("text").combine_chunks(), 5)
+    assert np.array_equal(hashes, whole[0]) and np.array_equal(first, whole[1])
