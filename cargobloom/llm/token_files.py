@@ -8,7 +8,7 @@ its symbol stands for. Adding up those lengths finds a document's symbols withou
 Pairs lie within a document, so every document begins with a symbol of its own.
 
 The tokenizer splits texts at white space, between letters, digits and punctuation, and handles what lies
-between on its own. So each distinct span of a shard is tokenized once.
+between on its own. So each distinct span of a shard is tokenized once, and not again for the shards that follow.
 
 The shards are rows of a Parquet table, so Spark commits, replicates and reads them like any other data.
 """
@@ -16,7 +16,9 @@ The shards are rows of a Parquet table, so Spark commits, replicates and reads t
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,6 +26,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +40,8 @@ END_ID = 1
 SHARD_BYTES = 8 << 20
 #: Re-Pair passes over a shard, the pairs that one pass replaces at most, and how often a pair must occur.
 PASSES, PAIRS, PAIR_USES = 6, 1024, 8
+#: Spans whose ids are remembered from shard to shard, about; they take some 40 bytes each.
+KEPT_SPANS = 1 << 19
 
 _CELL_BITS = 20
 _SPACE, _LETTER, _DIGIT, _MARK, _JOINED = range(5)
@@ -97,12 +102,56 @@ def spans(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     return found.dictionary_encode(), np.searchsorted(start, offsets)
 
 
+def _byte_alphabet() -> str:
+    """The character that byte-level models have for each byte: itself if it is visible, else one of those from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
+
+
+_BYTES = _byte_alphabet()
+#: Words of letters that have one lower-case form each and are no parts of composed ones.
+_LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
+
+
 def span_ids(tokenizer, found: list[str]) -> list[list[int]]:
-    """Ids of each span. Plain ASCII ones only need lower case before the model's merges; others take all steps."""
+    """Ids of each span. Plain ASCII and Latin words only need lower case before the model's merges; others take all steps."""
     merge = tokenizer.model.tokenize
-    plain = [s.isascii() and s.isprintable() and "'" not in s and "|" not in s for s in found]
-    others = iter(tokenizer.encode_batch_fast([s for s, p in zip(found, plain) if not p], add_special_tokens=False))
-    return [[t.id for t in merge(s.lower())] if p else next(others).ids for s, p in zip(found, plain)]
+    lower = [
+        s.lower() if s.isascii() and s.isprintable() and "'" not in s and "|" not in s
+        else charmap_decode(s.lower().encode(), "strict", _BYTES)[0] if _LATIN.fullmatch(s) else None
+        for s in found
+    ]
+    others = iter(tokenizer.encode_batch_fast([s for s, w in zip(found, lower) if w is None], add_special_tokens=False))
+    return [next(others).ids if w is None else [t.id for t in merge(w)] for w in lower]
+
+
+class SpanIds:
+    """Ids of spans, remembered for the next shards. Beyond KEPT_SPANS, only those of the last shard stay."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.spans, self.ids, self.first = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def find(self, spans: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where those of each of these distinct spans begin and end in it."""
+        at = pc.index_in(spans, value_set=self.spans)
+        new = spans.filter(at.is_null())
+        encoded = span_ids(self.tokenizer, new.to_pylist())
+        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(self.spans) + np.arange(len(new))
+        ends = self.first[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.spans, self.first = pa.concat_arrays([self.spans, new]), np.concatenate([self.first, ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
+        ids, begin, end = self.ids, self.first[at], self.first[at + 1]
+        if len(self.spans) > KEPT_SPANS:
+            self.spans, self.ids, self.first = spans, gather(ids, begin, end), np.concatenate([[0], np.cumsum(end - begin)])
+        return ids, begin, end
+
+
+@lru_cache(maxsize=1)
+def _span_ids(definition: str) -> SpanIds:
+    return SpanIds(_tokenizer(definition))
 
 
 def repair(ids: np.ndarray, last: np.ndarray, fresh: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,15 +162,27 @@ def repair(ids: np.ndarray, last: np.ndarray, fresh: int) -> tuple[np.ndarray, n
     """
     ids, rules = ids.astype(np.int32), []
     for _ in range(PASSES):
-        pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:].astype(np.uint64)
+        left, right = ids[:-1].view(np.uint32), ids[1:].view(np.uint32)
         # All uses of a pair fall into one cell, so pairs in cells with few uses needn't be told apart.
-        cells = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _CELL_BITS)).astype(np.int32)
+        cells = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _CELL_BITS)
         uses = np.bincount(cells, minlength=1 << _CELL_BITS)
         enough = max(PAIR_USES, int(np.partition(uses, -2 * PAIRS)[-2 * PAIRS]))
-        at = np.flatnonzero((uses >= enough)[cells] & ~last[:-1])
-        kinds, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        full = np.flatnonzero(uses >= enough)
+        number = np.full(1 << _CELL_BITS, -1, np.int32)
+        number[full] = np.arange(len(full))
+        which = number[cells]
+        at = np.flatnonzero((which >= 0) & ~last[:-1])
+        which, pairs = which[at], left[at].astype(np.uint64) << np.uint64(32) | right[at]
+        # Most cells hold one frequent pair, so only what differs from one pair of its cell has to be sorted.
+        kinds = np.zeros(len(full), np.uint64)
+        kinds[which] = pairs
+        rare = np.flatnonzero(kinds[which] != pairs)
+        more, place = np.unique(pairs[rare], return_inverse=True)
+        which[rare] = len(full) + place
+        kinds = np.concatenate([kinds, more])
+        counts = np.bincount(which, minlength=len(kinds))
         lefts, rights, chosen = set(), set(), []
-        for k in np.argsort(-counts.astype(np.int64), kind="stable"):
+        for k in np.argsort(-counts, kind="stable"):
             left, right = int(kinds[k]) >> 32, int(kinds[k]) & 0xFFFFFFFF
             if counts[k] < PAIR_USES or len(chosen) == PAIRS:
                 break
@@ -162,15 +223,14 @@ def _shard(definition: str, parts: list[pa.RecordBatch]) -> dict:
     tokenizer = _tokenizer(definition)
     texts = pa.concat_arrays([p.column("text").cast(pa.large_string()).fill_null("") for p in parts])
     found, begin = spans(texts)
-    encoded = span_ids(tokenizer, found.dictionary.to_pylist())
-    first = np.cumsum([0, *map(len, encoded)])
-    known = np.fromiter(chain.from_iterable(encoded), np.int32, first[-1])
+    known, first, end = _span_ids(definition).find(found.dictionary)
     span = found.indices.to_numpy()
-    ends = np.concatenate([[0], np.cumsum(np.diff(first)[span])])[begin[1:]] + np.arange(len(texts))  # places of the end ids
+    first, end = first[span], end[span]
+    ends = np.concatenate([[0], np.cumsum(end - first)])[begin[1:]] + np.arange(len(texts))  # places of the end ids
     ids = np.full(ends[-1] + 1, END_ID, np.int32)
     last = np.zeros(len(ids), bool)
     last[ends] = True
-    ids[~last] = gather(known, first[span], first[span + 1])
+    ids[~last] = gather(known, first, end)
     fresh = tokenizer.get_vocab_size()
     symbols, last, rules = repair(ids, last, fresh)
     lengths = np.ones(fresh + len(rules), np.int32)

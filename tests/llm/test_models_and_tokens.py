@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,6 +53,24 @@ def test_token_files_equal_the_tokenizer(spark, odd_docs, tmp_path, monkeypatch)
         start += len(ids)
 
 
+def test_spans_are_tokenized_once_for_several_shards(monkeypatch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked, plain = [], token_files.span_ids
+    monkeypatch.setattr(token_files, "span_ids", lambda t, found: asked.append(found) or plain(t, found))
+    monkeypatch.setattr(token_files, "KEPT_SPANS", 6)
+    ids = token_files.SpanIds(tokenizer)
+    for found in (["flower", "Ñandú", "7"], ["rose", "flower"], [], ["Ñandú", "!!", "tulip"], ["rose", "tulip"], ["flower", "İzmir"], ["İzmir", "rose"]):
+        values, begin, end = ids.find(pa.array(found, pa.large_string()))
+        assert [values[a:b].tolist() for a, b in zip(begin, end)] == [tokenizer.encode(s, add_special_tokens=False).ids for s in found]
+    assert asked == [["flower", "Ñandú", "7"], ["rose"], [], ["!!", "tulip"], [], ["İzmir"], ["rose"]]
+
+
+def test_latin_words_have_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = [a + chr(c) + b for c in range(0xA1, 0x250) for a, b in (("", ""), ("A", "b"), ("é", "")) if not chr(c).isspace()]
+    assert token_files.span_ids(tokenizer, found) == [e.ids for e in tokenizer.encode_batch(found, add_special_tokens=False)]
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(data_root(), "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
