@@ -287,14 +287,17 @@ def read_token_files(spark: SparkSession, path: str, vocabulary: int) -> DataFra
                 ends = np.cumsum(value("doc_symbols").values.to_numpy(), dtype=np.int64)
                 tokens = np.concatenate([[0], np.cumsum(lengths[symbols], dtype=np.int64)])[np.concatenate([[0], ends])]
                 doc_ids = value("doc_ids").values
+                meaning = expand(np.arange(len(lengths), dtype=np.int32), rules, vocabulary).astype("<i4")  # ids of each symbol
+                after = np.cumsum(lengths, dtype=np.int64)
                 for at in range(0, len(ends), 1000):
                     some = slice(at, min(at + 1000, len(ends)))
                     begin = ends[at - 1] if at else 0
-                    ids = expand(symbols[begin : ends[some][-1]], rules, vocabulary).astype("<i4").tobytes()
+                    some_symbols = symbols[begin : ends[some][-1]]
+                    ids = gather(meaning, after[some_symbols] - lengths[some_symbols], after[some_symbols])
                     edge = 4 * (tokens[some.start : some.stop + 1] - tokens[at])
                     yield pa.RecordBatch.from_arrays([
                         doc_ids[some], pa.array(value("start").as_py() + tokens[some]), pa.array(np.diff(edge) // 4),
-                        pa.array([ids[a:b] for a, b in zip(edge[:-1], edge[1:])], pa.binary()),
+                        pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edge) - 1, [None, pa.py_buffer(edge), pa.py_buffer(ids)]).cast(pa.binary()),
                     ], ["doc_id", "start", "n_tokens", "ids"])
 
     return shards.join(starts, ["part", "shard"]).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
