@@ -7,14 +7,16 @@ The result is exact: every pair at or over the threshold is linked, none below i
 2. Two sets of similarity t with s shingles in the smaller one differ in at most s * (1 - t) / t shingles.
    A set's shingles are hashed into more groups than that. If more groups than may differ hold shingles,
    one of them is equal in both; the few sets whose shingles crowd in fewer groups use as many of their
-   smallest shingles instead. Groups that no other set has come first in a fixed order of all groups. Two
+   smallest shingles instead. All groups have a fixed order, those that the fewest sets have first. Two
    similar sets also share one of their first groups in that order, one more than may differ. So texts that
-   merely share a passage rarely meet. Sets that share such a group are candidates, connected ones a cluster.
+   merely share a passage rarely meet. Sets that share such a group are candidates.
    Group numbers depend on the size; a set that may match one of the next size class is keyed for both.
-3. Inside a cluster, shingles are hashed into COORDINATES groups. The group counts of a set are a point in a
-   packed R-tree. The summed minima of two points' coordinates bound the shingles that two sets share, and
-   the same sum over a leaf's upper corner bounds all its points. What passes is verified on the sets.
-4. Only what tells components apart is verified: two sets that are connected already aren't compared.
+3. Shingles are also hashed into COORDINATES counts. The counts of a set are a point in a packed R-tree. The
+   summed minima of two points' coordinates bound the shingles that two sets share, and the same sum over a
+   leaf's upper corner bounds all its points. Candidates that pass are connected; what is connected is a cluster.
+   This needs no texts, and groups that the same sets share are looked at once.
+4. Inside a cluster, what passes is verified on the sets. Only what tells components apart is verified: two
+   sets that are connected already aren't compared.
 
 A cluster with more than SLICE_SETS sets is dealt to many tasks. Each gets one slice and the cluster's hub,
 the set that shares most groups. What isn't connected to the hub in its slice then meets all other slices.
@@ -41,6 +43,11 @@ LEAF_SETS = 32
 SLICE_SETS = 1000
 #: Group keys that a task packs at a time.
 BLOCK_KEYS = 1 << 20
+BLOCK_REPEATS = 16
+#: Rows of sets with their groups that a task connects at a time; a group is not taken apart.
+PART_ROWS = 20_000
+#: Groups are ordered by how many of these numbers of sets have them.
+COMMON = (2, 3, 5, 9, 17, 33, 65, 129, 257, 513, 1025)
 
 _NO_ID = -(2**63)
 
@@ -130,9 +137,9 @@ def group_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
 
 
 def pack_keys(keys: np.ndarray) -> pa.RecordBatch:
-    """The first 44 bits of each key: 12 name a bucket, 32 are stored in it. What repeats is kept twice."""
+    """The first 44 bits of each key: 12 name a bucket, 32 are stored in it. What repeats is kept up to BLOCK_REPEATS times."""
     short, times = np.unique(keys >> np.uint64(20), return_counts=True)
-    short = np.repeat(short, np.minimum(times, 2))
+    short = np.repeat(short, np.minimum(times, BLOCK_REPEATS))
     bucket = (short >> np.uint64(32)).astype(np.int32)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     offsets = (4 * np.append(starts, len(short))).astype(np.int32)
@@ -141,21 +148,28 @@ def pack_keys(keys: np.ndarray) -> pa.RecordBatch:
 
 
 def repeated_keys(bucket: pa.Table) -> pa.Table:
-    """Keys that a bucket holds more than once, cut to the bits that were packed."""
-    keys = np.sort(np.frombuffer(b"".join(bucket.column("packed").to_pylist()), np.uint32))
-    twice = np.unique(keys[1:][keys[1:] == keys[:-1]]).astype(np.uint64)
-    return pa.table({"key": (np.uint64(bucket.column("bucket")[0].as_py()) << np.uint64(52) | twice << np.uint64(20)).view(np.int64)})
+    """Keys that a bucket holds more than once, cut to the bits that were packed, and how often it holds them."""
+    keys, times = np.unique(np.frombuffer(b"".join(bucket.column("packed").to_pylist()), np.uint32), return_counts=True)
+    keys, times = keys[times > 1].astype(np.uint64), times[times > 1]
+    return pa.table({"key": (np.uint64(bucket.column("bucket")[0].as_py()) << np.uint64(52) | keys << np.uint64(20)).view(np.int64), "times": times})
+
+
+def coordinates(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall on each of COORDINATES places."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = (hashes & np.uint64(COORDINATES - 1)).astype(np.int64)
+    return np.bincount(row * COORDINATES + place, minlength=(len(first) - 1) * COORDINATES).reshape(-1, COORDINATES)
 
 
 class Points:
-    """Sets with their group counts in a packed R-tree of one level of leaves."""
+    """Sets known by their coordinates, in a packed R-tree of one level of leaves. All that may be linked is."""
 
-    def __init__(self, hashes: np.ndarray, first: np.ndarray, percent: int):
-        self.sets = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
-        self.size, self.percent = np.diff(first), percent
-        row = np.repeat(np.arange(len(self.sets)), self.size)
-        coordinate = (hashes & np.uint64(COORDINATES - 1)).astype(np.int64)
-        self.counts = np.bincount(row * COORDINATES + coordinate, minlength=len(self.sets) * COORDINATES).reshape(-1, COORDINATES)
+    def __init__(self, counts: np.ndarray, percent: int):
+        self.counts, self.size, self.percent = counts, counts.sum(axis=1), percent
+
+    def linked(self, q: int, other: int) -> bool:
+        """Whether two sets are linked whose coordinates allow it."""
+        return True
 
     def pack(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Leaves over some of the sets: members, upper corners and smallest sizes."""
@@ -167,12 +181,17 @@ class Points:
         """Shared shingles from which sets of these sizes are linked."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def connect(self, queries: np.ndarray, others: np.ndarray, label: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Links between queries and others that join components; `label` holds each set's component and follows."""
+    def connect(self, queries: np.ndarray, others: np.ndarray, label: np.ndarray, hub: int | None = None) -> Iterator[tuple[int, int]]:
+        """Links between queries and others that join components; `label` holds each set's component and follows.
+
+        If all others are queries too, one of them can be the hub: what is connected to it needn't ask, as all that isn't does.
+        """
         if not len(queries) or not len(others):
             return
         members, corners, smallest = self.pack(others)
         for q in queries:
+            if hub is not None and q != hub and label[q] == label[hub]:
+                continue
             leaves = np.flatnonzero(np.minimum(self.counts[q], corners).sum(axis=1) >= self.needed(self.size[q], smallest))
             near = members[(leaves[:, None] * LEAF_SETS + np.arange(LEAF_SETS)).ravel().clip(max=len(members) - 1)]
             near = near[label[near] != label[q]]
@@ -181,13 +200,39 @@ class Points:
             near = near[kept][np.argsort(-bound[kept], kind="stable")]
             while len(near):
                 other, near = near[0], near[1:]
-                shared = np.isin(self.sets[q], self.sets[other], assume_unique=True, kind="sort").sum()
-                if shared >= self.needed(self.size[q], self.size[other]):
+                if self.linked(q, other):
                     label[label == label[other]] = label[q]
                     near = near[label[near] != label[q]]
                     yield q, other
 
 
+class Sets(Points):
+    """Points that are linked only if their sets are."""
+
+    def __init__(self, hashes: np.ndarray, first: np.ndarray, percent: int):
+        super().__init__(coordinates(hashes, first), percent)
+        self.sets = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
+
+    def linked(self, q: int, other: int) -> bool:
+        shared = np.isin(self.sets[q], self.sets[other], assume_unique=True, kind="sort").sum()
+        return shared >= self.needed(self.size[q], self.size[other])
+
+
+def possible_links(key: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of rows that connect all sets with a common key whose coordinates allow a link."""
+    order = np.argsort(key, kind="stable")
+    begins = np.flatnonzero(np.diff(key[order], prepend=key[order[:1]] - 1))
+    sizes = np.diff(np.append(begins, len(key)))
+    a, b = order[begins[sizes == 2]], order[begins[sizes == 2] + 1]
+    two = Points(counts, percent)
+    near = np.minimum(counts[a], counts[b]).sum(axis=1) >= two.needed(two.size[a], two.size[b])
+    found = [np.stack([a[near], b[near]], axis=1)]
+    for begin, size in zip(begins[sizes > 2], sizes[sizes > 2]):
+        rows, every = order[begin : begin + size], np.arange(size)
+        found.append(rows[np.array(list(Points(counts[rows], percent).connect(every, every, every.copy(), hub=0)), np.int64).reshape(-1, 2)])
+    return np.concatenate(found)
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, n_shingles and component_id, the smallest id reachable by links.
 
@@ -227,48 +272,64 @@ def _clusters(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     and only some of their bits are shuffled to find those that several sets have.
     """
 
-    def keyed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Nodes of the lists that `group_keys` gives, and these lists; of equal sets in one task, one is enough."""
+    def distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Nodes, hashes and where each set begins; of equal sets in one task, one is enough."""
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = shingle_sets(part.column("text"), shingle_words)
                 node, size = signatures(hashes, first).view(np.int64), np.diff(first)
                 fresh = np.array([n not in seen and not seen.add(n) for n in node.tolist()], bool)
-                of, *lists = group_keys(hashes[np.repeat(fresh, size)], np.concatenate([[0], np.cumsum(size[fresh])]), percent)
-                yield node[fresh][of], *lists
+                yield node[fresh], hashes[np.repeat(fresh, size)], np.concatenate([[0], np.cumsum(size[fresh])])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for *_, keys in keyed_sets(batches):
-            held.append(keys)
+        for _, hashes, first in distinct_sets(batches):
+            held.append(group_keys(hashes, first, percent)[-1])
             if sum(map(len, held)) >= BLOCK_KEYS:
                 yield pack_keys(np.concatenate(held))
                 held = []
         if held:
             yield pack_keys(np.concatenate(held))
 
-    # Copies of one set from several tasks count here too, and drop out with the hubs.
-    shared = texts.mapInArrow(packed, "bucket int, packed binary").groupBy("bucket").applyInArrow(repeated_keys, "key long")
+    # Copies of one set from several tasks count here too, and drop out with the groups that one set has.
+    shared = texts.mapInArrow(packed, "bucket int, packed binary").groupBy("bucket").applyInArrow(repeated_keys, "key long, times long")
     shared = materialize(shared, "shared-groups")
-    shared_keys = broadcast_filter(shared, "key", shared.count())
+    held = shared.agg(*(F.count_if(F.col("times") >= n) for n in COMMON)).first()
+    shared_keys = [broadcast_filter(shared.where(F.col("times") >= n), "key", rows) for n, rows in zip(COMMON, held) if rows or n == COMMON[0]]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, enough, lengths, keys in keyed_sets(batches):
-            row = np.repeat(np.arange(len(node)), lengths)
-            hit = may_hold(shared_keys.value, keys)
-            enough = enough - np.bincount(row[~hit], minlength=len(node))  # what no other set has comes first
-            keys, row = keys[hit].view(np.int64), row[hit]
-            order = np.lexsort((keys, row))
+        for node, hashes, first in distinct_sets(batches):
+            of, enough, lengths, keys = group_keys(hashes, first, percent)
+            row = np.repeat(np.arange(len(of)), lengths)
+            hit = may_hold(shared_keys[0].value, keys)
+            enough = enough - np.bincount(row[~hit], minlength=len(of))  # what no other set has comes first
+            keys, row = keys[hit], row[hit]
+            common = sum((may_hold(more.value, keys).astype(np.int8) for more in shared_keys[1:]), np.zeros(len(keys), np.int8))
+            keys = keys.view(np.int64)
+            order = np.lexsort((keys, common, row))
             keys, row = keys[order], row[order]
             kept = np.arange(len(row)) - np.searchsorted(row, row) < enough[row]
-            yield pa.record_batch({"key": keys[kept], "node": node[row[kept]]})
+            at = of[row[kept]]
+            yield pa.record_batch({"key": keys[kept], "node": node[at], "counts": pa.nulls(len(at), pa.binary())})
+            at = np.unique(at)
+            counts = [c.tobytes() for c in coordinates(hashes, first)[at].astype(np.uint32)]
+            yield pa.record_batch({"key": pa.nulls(len(at), pa.int64()), "node": pa.array(node[at]), "counts": pa.array(counts, pa.binary())})
+
+    kept = materialize(texts.mapInArrow(candidates, "key long, node long, counts binary").distinct(), "kept-groups")
+    pairs, points = kept.where("key is not null").select("key", "node"), kept.where("key is null").select("node", "counts")
+    members = pairs.groupBy("key").agg(F.count("node").alias("n"), F.min("node").alias("least"), F.expr("bit_xor(xxhash64(node))").alias("all")).where("n > 1")
+    once = members.groupBy("n", "least", "all").agg(F.min("key").alias("key"), F.count("key").alias("times")).select("key", "times")
+    met = materialize(pairs.join(once, "key"), "candidates")
+
+    def connect(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, COORDINATES).astype(np.int64)
+        node = table.column("node").to_numpy()
+        return pa.table(dict(zip("ab", node[possible_links(table.column("key").to_numpy(), counts, percent)].T)))
 
-    pairs = materialize(texts.mapInArrow(candidates, "key long, node long").distinct(), "kept-groups")
-    hubs = pairs.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("key", "hub")
-    edges = materialize(pairs.join(hubs, "key").groupBy("node", "hub").agg(F.count("key").alias("shared")), "candidates")
-    found = components(edges.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    return found.select("node", F.col("component").alias("cluster")).join(edges.groupBy("node").agg(F.sum("shared").alias("shared")), "node")
+    part = F.pmod("key", F.lit(max(1, -(-met.count() // PART_ROWS))))
+    edges = met.join(points, "node").select("key", "node", "counts", part.alias("part")).groupBy("part").applyInArrow(connect, "a long, b long")
+    return components(edges).withColumnRenamed("component", "cluster").join(met.groupBy("node").agg(F.sum("times").alias("shared")), "node")
 
 
 def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -283,10 +344,10 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
         """Component within the slice of each of its sets; the hub's component has the hub as its name."""
         table = _one_row_each(table)
         node = table.column("node").to_numpy()
-        points = Points(*table_sets(table, shingle_words), percent)
+        points = Sets(*table_sets(table, shingle_words), percent)
         label, every = np.arange(len(node)), np.arange(len(node))
         hub = np.flatnonzero(node == table.column("hub")[0].as_py())
-        for _ in points.connect(np.concatenate([hub, np.setdiff1d(every, hub)]), every, label):
+        for _ in points.connect(np.concatenate([hub, np.setdiff1d(every, hub)]), every, label, hub[0]):
             pass
         root = node[label]
         root[label == label[hub[0]]] = node[hub[0]]
@@ -307,7 +368,7 @@ def _links(keyed: DataFrame, clusters: DataFrame, shingle_words: int, percent: i
         """Links between the sets of one slice and a chunk of those that no slice connected to the hub."""
         table = _one_row_each(table)
         node, root, asks = (table.column(c).to_numpy() for c in ("node", "root", "asks"))
-        points = Points(*table_sets(table, shingle_words), percent)
+        points = Sets(*table_sets(table, shingle_words), percent)
         label = np.unique(root, return_inverse=True)[1]
         found = np.array(list(points.connect(np.flatnonzero(asks), np.flatnonzero(~asks), label)), np.int64).reshape(-1, 2)
         return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})

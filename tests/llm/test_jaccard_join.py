@@ -93,6 +93,36 @@ def test_group_keys_are_not_stored(spark, monkeypatch):
     assert written["shingle-sets"] == ["doc_key", "n_shingles", "node"]
 
 
+def test_common_passages_do_not_join_clusters(spark, monkeypatch):
+    """Made-up texts in similar pairs, each with one of four passages that many others hold too."""
+    rng, rows, sizes = random.Random(6), [], []
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passages = [words(50) for _ in range(4)]
+    for i in range(0, 600, 2):
+        own = words(50)
+        rows += [(i, " ".join(own + passages[i % 8 // 2])), (i + 1, " ".join([*own[:20], "x", *own[21:], *passages[i % 8 // 2]]))]
+    materialize = jaccard_join.materialize
+
+    def spy(df, label):
+        table = materialize(df, label)
+        if label == "clusters":
+            sizes.extend(r["count"] for r in table.groupBy("cluster").count().collect())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "materialize", spy)
+    assert result(spark, rows, 5, 80) == {i: (96, i - i % 2) for i in range(600)}
+    assert sum(sizes) == 600 and max(sizes) < 10
+
+
+def test_sets_of_one_group_are_connected_if_their_coordinates_allow_it():
+    counts = np.zeros((7, jaccard_join.COORDINATES), np.int64)
+    counts[[0, 1, 2, 5], :10] = 1
+    counts[[3, 4, 6], 10:20] = 1
+    found = jaccard_join.possible_links(np.array([8, 8, 8, 8, 8, 9, 9]), counts, 80)
+    assert {frozenset(pair) for pair in found.tolist()} == {frozenset(p) for p in [(0, 1), (0, 2), (3, 4)]}
+    assert len(jaccard_join.possible_links(np.zeros(0, np.int64), counts[:0], 80)) == 0
+
+
 def test_memory_of_many_texts_stays_near_their_size():
     """A group's texts are taken apart in slices; all at once would need over forty times their size."""
     numbers = np.random.default_rng(5).integers(0, 1 << 20, (2000, 500))
